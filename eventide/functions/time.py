@@ -25,12 +25,18 @@ def epoch_to_utc_wall(epoch_seconds: Column) -> Column:
     return F.timestamp_add("SECOND", epoch_seconds, _epoch_ntz())
 
 
+# Epoch seconds of 0001-01-01 and 9999-12-31 23:59:59 UTC, the label range.
+_FIRST_LABEL, _LAST_LABEL = -62135596800, 253402300799
+
+
 def format_epoch(epoch_seconds: Column, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
     """Label epoch seconds with a datetime pattern, in UTC; null stays null.
 
-    Works for times beyond 2^31 as well.
+    Works for times beyond 2^31 as well; a time outside years 1 to 9999 has
+    no label and gives null rather than an overflow error.
     """
-    return F.date_format(epoch_to_utc_wall(epoch_seconds), pattern)
+    in_range = epoch_seconds.between(_FIRST_LABEL, _LAST_LABEL)
+    return F.when(in_range, F.date_format(epoch_to_utc_wall(epoch_seconds), pattern))
 
 
 def epoch_day(epoch_seconds: Column) -> Column:
