@@ -48,14 +48,15 @@ def value_at_position(df: DataFrame, order: Sequence[Column], position: int, col
 def distinct_records(records: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """One row per delivered record: copies share topic, partition and offset.
 
-    Rows sharing the record id are identical, so any one of them may stand for
-    the record. Pass ``cols`` to carry only the columns a caller needs through
-    the shuffle. Producer retries sit at other offsets and are all kept.
+    Rows sharing the record id are identical, so removing rows equal in the
+    id and the carried columns removes exactly the copies. That is a plain
+    hash aggregate on grouping keys; ``dropDuplicates`` would need ``first()``
+    of string columns, which falls back to sorting every row. Pass ``cols`` to
+    carry only the columns a caller needs through the shuffle. Producer
+    retries sit at other offsets and are all kept.
     """
-    if cols is None:
-        return records.dropDuplicates(list(RECORD_ID))
-    extra = [c for c in cols if c not in RECORD_ID]
-    return records.select(*RECORD_ID, *extra).dropDuplicates(list(RECORD_ID))
+    keep = records.columns if cols is None else [*RECORD_ID, *[c for c in cols if c not in RECORD_ID]]
+    return records.select(*keep).distinct()
 
 
 def row_count_by(df: DataFrame, col: str, out: str = "row_count") -> DataFrame:
