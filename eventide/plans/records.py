@@ -13,7 +13,10 @@ from eventide.functions.time import ntz_to_epoch_seconds
 from eventide.operators import quality
 from eventide.operators.relational import non_null_count, row_count_by
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records
+from eventide.sources.landed import register_table
 from eventide.sources.topics import publish_records
+
+QUARANTINE_TABLE = "meter_quarantine"
 from eventide import workspace
 
 
@@ -78,12 +81,15 @@ def validate_meter_records(spark: SparkSession, tables_dir: str, quarantine_path
 
     Invalid records are written with raw key, value and a reason to
     ``quarantine_path`` (a fresh folder under the checkpoint root by default),
-    and the valid and invalid counts are logged. The flagged rows are persisted
+    registered as the table ``meter_quarantine``, and the valid and invalid
+    counts are logged. The flagged rows are persisted
     so decoding runs once for the quarantine, the counts and the result.
     """
     flagged = quality.flag_meter_records(records(spark, tables_dir, METER_TOPIC_TABLE)).persist()
     path = quarantine_path or workspace.sub(workspace.run_folder(spark, "meter_quarantine"), "quarantine")
-    quality.quarantined_meter_records(flagged).write.mode("overwrite").parquet(path)
+    quarantine = quality.quarantined_meter_records(flagged)
+    quarantine.write.mode("overwrite").parquet(path)
+    register_table(spark, QUARANTINE_TABLE, path, quarantine.schema, fmt="parquet")
     counts = quality.validation_counts(flagged).first()
     _log(f"meter records: {counts['valid']} valid, {counts['invalid']} quarantined at {path}")
     return quality.valid_meter_records(flagged)

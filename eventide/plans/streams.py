@@ -27,6 +27,7 @@ from eventide.streaming.ingest import ingest, stop_after_batches
 VIEW_TABLE = "view_events"
 METER_TABLE = "energy_readings"
 WEATHER_TABLE = "weather_observations"
+DELIVERED_TABLE = "delivered_records"
 
 # Stage boundary used when landing the meter topic in two drops.
 STAGE_BOUNDARY = _dt.datetime(2024, 11, 16, tzinfo=_dt.timezone.utc)
@@ -216,10 +217,10 @@ def _metrics_snapshot(spark: SparkSession, stream: DataFrame, job: str) -> DataF
     return sinks.read_latest_snapshot(spark, root)
 
 
-def running_engagement_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+def running_engagement_metrics(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest") -> DataFrame:
     """Running per-viewer and category totals over the view stream; each
     trigger emits the whole sorted table. The newest one is returned."""
-    views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE))
+    views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE, starting_offsets=starting_offsets))
     snap = _metrics_snapshot(spark, state.running_engagement_metrics(views), "running_engagement_metrics")
     return engagement.sort_metrics(snap)
 
@@ -270,7 +271,7 @@ def dedupe_replayed_records(spark: SparkSession, tables_dir: str, watermark: str
     with state.state_store(spark, state.ROCKSDB_PROVIDER):
         q = sinks.start_file_sink(deduped, out, workspace.sub(run, "checkpoint"))
     sinks.await_all(q)
-    return spark.read.schema(RECORD_SCHEMA).parquet(out)
+    return register_table(spark, DELIVERED_TABLE, out, RECORD_SCHEMA, fmt="parquet")
 
 
 _RECENCY = ("localtime_epoch", "timestamp", "partition", "offset")

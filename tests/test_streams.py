@@ -131,3 +131,32 @@ def test_kafka_options():
     assert opts["startingOffsets"] == "latest" and opts["failOnDataLoss"] == "false"
     assert opts["kafka.sasl.mechanism"] == "PLAIN" and opts["kafka.security.protocol"] == "SASL_SSL"
     assert "org.apache.kafka.common.security.plain.PlainLoginModule required" in opts["kafka.sasl.jaas.config"]
+
+
+def test_running_totals_resume_after_restart(spark):
+    folder, topic = _topic_folder(spark, "view_records", 5)
+    root, ckpt = os.path.join(folder, "snap"), os.path.join(folder, "ckpt")
+
+    def start():
+        views = decode_views(read_topic_stream(spark, topic, max_files_per_trigger=1))
+        return sinks.start_snapshots(state.running_engagement_metrics(views), root, ckpt)
+
+    stop_after_batches(start(), 2)
+    partial = sinks.read_latest_snapshot(spark, root)
+    batch = decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet")))
+    assert partial.agg(F.sum("TotalViewed")).first()[0] < batch.count()
+    sinks.await_all(start())
+    expected = engagement.engagement_metrics(batch)
+    assert helpers.multiset(sinks.read_latest_snapshot(spark, root).collect()) == helpers.multiset(expected.collect())
+
+
+def test_quarantine_and_valid_records_cover_input(spark):
+    from eventide.plans.records import QUARANTINE_TABLE, validate_meter_records
+
+    valid = validate_meter_records(spark, ODD)
+    quarantined = spark.table(QUARANTINE_TABLE)
+    total = read_records(spark, os.path.join(ODD, "meter_records.parquet")).count()
+    assert valid.count() + quarantined.count() == total
+    assert quarantined.filter(F.col("reason").isNull()).count() == 0
+    assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {
+        "null value", "fewer than four fields", "unreadable time", "unreadable userId", "unreadable usage", "empty location"}
