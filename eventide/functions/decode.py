@@ -118,3 +118,9 @@ def flatten_weather_document(records: DataFrame, keep: Sequence[str] = ()) -> Da
         else:
             cols.append(F.col(f"_d.location.{name}").alias(name))
     return parsed.select("key", *cols, *keep)
+
+
+def flatten_structs(df: DataFrame, *paths: str, keep: Sequence[str] = ("key",)) -> DataFrame:
+    """Lift the fields of struct columns to the top level, without prefixes,
+    keeping the ``keep`` columns in front."""
+    return df.select(*keep, *[F.col(f"{p}.*") for p in paths])

@@ -42,6 +42,16 @@ def hash_split(df: DataFrame, train_share: float, seed: int, cols: Sequence[str]
     )
 
 
+def random_split(df: DataFrame, train_share: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Spark's seeded ``randomSplit`` into (train, test).
+
+    The same seed gives the same split only for the same partitioning and row
+    order; use :func:`hash_split` where a split must repeat across runs.
+    """
+    train, test = df.randomSplit([train_share, 1.0 - train_share], seed)
+    return train, test
+
+
 def split_sizes(split: DataFrame) -> DataFrame:
     """One row: rows on each side of a split and their total."""
     return split.agg(

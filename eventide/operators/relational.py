@@ -72,3 +72,23 @@ def non_null_count(df: DataFrame, col: str, out: str) -> DataFrame:
 def distinct_values(df: DataFrame, col: str) -> DataFrame:
     """Distinct values of one column, null included as one row."""
     return df.select(col).distinct()
+
+
+def row_count(df: DataFrame, out: str = "row_count") -> DataFrame:
+    """One row: the number of rows."""
+    return df.agg(F.count(F.lit(1)).alias(out))
+
+
+def distinct_rows(df: DataFrame) -> DataFrame:
+    """Rows equal in every column kept once."""
+    return df.distinct()
+
+
+def cast_measure(df: DataFrame, col: str, dtype: str = "double") -> DataFrame:
+    """Convert one column's type; unreadable values become null, never errors."""
+    return df.withColumn(col, F.col(col).try_cast(dtype))
+
+
+def align_time_column(df: DataFrame, old: str = "time", new: str = "localtime_epoch") -> DataFrame:
+    """Rename a reading's time column to match the observation table."""
+    return df.withColumnRenamed(old, new)

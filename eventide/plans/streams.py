@@ -18,7 +18,7 @@ from eventide.functions.decode import decode_meters, decode_views, decode_weathe
 from eventide.operators import engagement
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
 from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
-from eventide.sources.landed import drop_table, read_json, refresh_table, register_table
+from eventide.sources.landed import drop_table, land_json, read_json, refresh_table, register_table
 from eventide.sources.topics import read_topic_stream
 from eventide.streaming import sinks, state
 from eventide.streaming.ingest import ingest, stop_after_batches
@@ -200,13 +200,14 @@ def engagement_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = workspace.run_folder(spark, "engagement_fan_out")
     data = workspace.sub(run, "data")
-    archive = ingest(_topic(spark, tables_dir, VIEW_TOPIC_TABLE), decode_views, data, workspace.sub(run, "checkpoint"))
-    live = sinks.start_snapshots(
-        state.running_engagement_metrics(decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE))),
-        workspace.sub(run, "metrics"),
-        workspace.sub(run, "metrics_checkpoint"),
+    queries = sinks.fan_out(
+        lambda: decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE)),
+        lambda views: land_json(views, data, workspace.sub(run, "checkpoint")),
+        lambda views: sinks.start_snapshots(
+            state.running_engagement_metrics(views), workspace.sub(run, "metrics"), workspace.sub(run, "metrics_checkpoint")
+        ),
     )
-    sinks.await_all(archive, live)
+    sinks.await_all(*queries)
     return read_json(spark, data, VIEW_SCHEMA)
 
 

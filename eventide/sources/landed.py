@@ -88,6 +88,11 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     return spark.table(name)
 
 
+def read_table(spark: SparkSession, name: str) -> DataFrame:
+    """Full scan of a catalog table."""
+    return spark.table(name)
+
+
 def refresh_table(spark: SparkSession, name: str) -> None:
     """Make files appended since registration visible to the table."""
     spark.catalog.refreshTable(name)

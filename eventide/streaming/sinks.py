@@ -144,6 +144,19 @@ def show_stream(stream: DataFrame, output_mode: str = "append", rows: int = 20,
     return writer.start()
 
 
+def fan_out(
+    make_stream: Callable[[], DataFrame],
+    *starters: Callable[[DataFrame], StreamingQuery],
+) -> list[StreamingQuery]:
+    """Feed one decoded stream to several sinks as independent queries.
+
+    ``make_stream`` builds the stream afresh for each sink, so every query
+    reads the source on its own and keeps its own checkpoint and progress:
+    stopping or restarting one leaves the others untouched.
+    """
+    return [start(make_stream()) for start in starters]
+
+
 def await_all(*queries: StreamingQuery) -> None:
     """Wait for queries to finish and re-raise the first failure."""
     for q in queries:

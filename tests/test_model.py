@@ -103,3 +103,12 @@ def test_sample_meter_features(spark):
         assert r["split"] in ("train", "test")
     share = sum(r["split"] == "train" for r in rows) / len(rows)
     assert abs(share - 0.8) < 0.05
+
+
+def test_random_split_is_complete_and_disjoint(spark):
+    df = spark.range(2000).withColumn("x", F.col("id") * 2)
+    train, test = model.random_split(df, 0.8, 42)
+    a = {r["id"] for r in train.collect()}
+    b = {r["id"] for r in test.collect()}
+    assert not (a & b) and len(a | b) == 2000
+    assert abs(len(a) / 2000 - 0.8) < 0.05
