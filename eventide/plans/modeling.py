@@ -49,10 +49,11 @@ def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fitted_line(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> tuple[model.UsageLine, DataFrame]:
     """Fit the usage line over all model input and keep the model.
 
-    The input is persisted for the fit and the scoring that follows; the
-    model is saved under ``save_to`` (a fresh folder by default).
+    The input is written once under the checkpoint root and reused by the
+    fit and the scoring that follows; the model is saved under ``save_to``
+    (a fresh folder by default).
     """
-    rows = model_input(spark, tables_dir).persist()
+    rows = workspace.materialize(model_input(spark, tables_dir), spark, "usage_model_input")
     line = model.fit_line(rows)
     path = save_to or workspace.sub(workspace.run_folder(spark, "usage_model"), "model")
     line.model.write().overwrite().save(path)
@@ -83,7 +84,7 @@ def evaluate_usage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _held_out(spark: SparkSession, tables_dir: str, city: str) -> tuple[model.UsageLine, DataFrame]:
     split = model.hash_split(model_input(spark, tables_dir, city), TRAIN_SHARE, SPLIT_SEED, cols=PAIR_COLUMNS)
-    split = split.persist()
+    split = workspace.materialize(split, spark, "usage_model_split")
     line = model.fit_line(split.filter(F.col("split") == "train"))
     test = model.predict(line, split.filter(F.col("split") == "test"))
     return line, test.select("temp_f", F.col("usage").alias("label"), "prediction")
@@ -147,7 +148,9 @@ def sample_meter_features(
     split = model.hash_split(stamped, SAMPLE_TRAIN_SHARE, seed, cols=["meter_key", "time", "usage", "userId", "location"])
     split = split.withColumn("_stamp_s", F.unix_seconds("stamp").cast("double"))
     assembled = model.features_as_array(model.assemble_features(split, ["_stamp_s", "usage"]))
-    out = assembled.select("meter_key", "usage", "stamp", "split", "features").persist()
+    out = workspace.materialize(
+        assembled.select("meter_key", "usage", "stamp", "split", "features"), spark, "sample_meter_features"
+    )
     sizes = model.split_sizes(out).first()
     log.info("sampled meter rows: %s train, %s test", sizes["train_rows"], sizes["test_rows"])
     return out

@@ -82,16 +82,18 @@ def validate_meter_records(spark: SparkSession, tables_dir: str, quarantine_path
     Invalid records are written with raw key, value and a reason to
     ``quarantine_path`` (a fresh folder under the checkpoint root by default),
     registered as the table ``meter_quarantine``, and the valid and invalid
-    counts are logged. The flagged rows are persisted
-    so decoding runs once for the quarantine, the counts and the result.
+    counts are logged. The counts come from the written quarantine and the
+    record count in the Parquet footers, so decoding is not run again for
+    them.
     """
-    flagged = quality.flag_meter_records(records(spark, tables_dir, METER_TOPIC_TABLE)).persist()
+    raw = records(spark, tables_dir, METER_TOPIC_TABLE)
+    flagged = quality.flag_meter_records(raw)
     path = quarantine_path or workspace.sub(workspace.run_folder(spark, "meter_quarantine"), "quarantine")
     quarantine = quality.quarantined_meter_records(flagged)
     quarantine.write.mode("overwrite").parquet(path)
-    register_table(spark, QUARANTINE_TABLE, path, quarantine.schema, fmt="parquet")
-    counts = quality.validation_counts(flagged).first()
-    _log(f"meter records: {counts['valid']} valid, {counts['invalid']} quarantined at {path}")
+    invalid = register_table(spark, QUARANTINE_TABLE, path, quarantine.schema, fmt="parquet").count()
+    total = raw.count()
+    _log(f"meter records: {total - invalid} valid, {invalid} quarantined at {path}")
     return quality.valid_meter_records(flagged)
 
 

@@ -34,3 +34,12 @@ def run_folder(spark: SparkSession, job: str) -> str:
 def sub(folder: str, *parts: str) -> str:
     """Join path parts onto a folder."""
     return posixpath.join(folder, *parts)
+
+
+def materialize(df, spark: SparkSession, job: str, name: str = "table"):
+    """Write a DataFrame to a fresh folder under the checkpoint root and read
+    it back. Later steps reuse the stored rows instead of recomputing them, the
+    lineage is cut, and a lost executor costs a re-read, not a recompute."""
+    path = sub(run_folder(spark, job), name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
