@@ -63,3 +63,39 @@ def weather_parse_failures(observations: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(all_null, 1)).alias("failed"),
     )
+
+
+def lateness_report(deliveries: DataFrame, late_after_s: float = 300.0, accuracy: int = 10000) -> DataFrame:
+    """Arrival lateness per topic and UTC day of the payload's event time.
+
+    ``deliveries`` has ``topic``, ``event_time`` (epoch seconds from the
+    payload) and ``arrival`` (epoch seconds of the record timestamp). Lateness
+    is arrival minus event time. Per group: records; late records (lateness
+    above ``late_after_s``); early records (event time after arrival, a
+    mis-clocked producer); approximate median and 99th percentile and the
+    maximum lateness. Records without an event time form the group with a null
+    day and no lateness figures.
+    """
+    lateness = F.col("arrival") - F.col("event_time")
+    q = F.percentile_approx(lateness, [0.5, 0.99], accuracy)
+    return (
+        deliveries.withColumn("day", F.date_from_unix_date(F.floor(F.col("event_time") / F.lit(86400)).cast("int")))
+        .groupBy("topic", "day")
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count(F.when(lateness > late_after_s, 1)).alias("late_records"),
+            F.count(F.when(lateness < 0, 1)).alias("early_records"),
+            q.alias("_q"),
+            F.max(lateness).alias("max_lateness_s"),
+        )
+        .select(
+            "topic",
+            "day",
+            "records",
+            "late_records",
+            "early_records",
+            F.col("_q")[0].alias("p50_lateness_s"),
+            F.col("_q")[1].alias("p99_lateness_s"),
+            "max_lateness_s",
+        )
+    )

@@ -145,3 +145,24 @@ def publish_meter_records(spark: SparkSession, tables_dir: str, destination: str
     dest = destination or workspace.sub(workspace.run_folder(spark, "publish_meter_records"), "topic")
     publish_records(encode_meter_records(meters(spark, tables_dir)), dest)
     return spark.read.schema("key binary, value binary").parquet(dest)
+
+
+def record_lateness_report(spark: SparkSession, tables_dir: str, late_after_s: float = 300.0) -> DataFrame:
+    """How late records arrive, per topic and UTC day of their event time.
+
+    Event time is the payload's time (views and readings) or the poll second
+    (weather); arrival is the record timestamp. Each delivered record counts
+    once. The figures size streaming watermarks and show mis-clocked producers.
+    """
+    ids = ("topic", "partition", "offset")
+    arrival = (F.unix_micros("timestamp") / F.lit(1_000_000.0)).alias("arrival")
+    parts = [
+        decode_views(records(spark, tables_dir, VIEW_TOPIC_TABLE), keep=(*ids, "timestamp"))
+        .select(*ids, F.col("time").alias("event_time"), arrival),
+        decode_meters(records(spark, tables_dir, METER_TOPIC_TABLE), keep=(*ids, "timestamp"))
+        .select(*ids, F.col("time").cast("double").alias("event_time"), arrival),
+        decode_weather(records(spark, tables_dir, WEATHER_TOPIC_TABLE), keep=(*ids, "timestamp"))
+        .select(*ids, F.col("localtime_epoch").cast("double").alias("event_time"), arrival),
+    ]
+    union = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return quality.lateness_report(union.distinct(), late_after_s)
