@@ -6,6 +6,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from eventide.functions.decode import decode_envelope, decode_meters, decode_views, decode_weather, flatten_weather_document
 from eventide.functions.encode import encode_delimited, encode_weather_json
@@ -112,10 +113,15 @@ def stand_in_views(events: DataFrame) -> DataFrame:
     floor_v = F.when(~F.isnan(value), F.floor(value))
     watch = F.when(floor_v.between(-(2**31), 2**31 - 1), floor_v.cast("int"))
     k = F.get_json_object("props", "$.k").try_cast("bigint")
+    # A zone-less timestamp is UTC wall time; a zoned one is already an instant.
+    if isinstance(events.schema["ts"].dataType, TimestampNTZType):
+        seconds = ntz_to_epoch_seconds(F.col("ts"))
+    else:
+        seconds = F.unix_micros(F.col("ts")) / F.lit(1_000_000.0)
     return events.select(
         "event_id",
         F.col("user_id").cast("string").alias("key"),
-        ntz_to_epoch_seconds(F.col("ts").cast("timestamp_ntz")).alias("time"),
+        seconds.alias("time"),
         F.col("event_type").alias("category"),
         watch.alias("watchTime"),
         F.pmod(k, F.lit(2)).cast("int").alias("liked"),
