@@ -77,8 +77,7 @@ def city_energy_weather(
 
     ``meters`` and ``observations`` are decoded rows (both with ``key``). With
     ``cap``, each input is first cut to its ``cap`` earliest rows under a total
-    order, before the city filter, as the original analysis did; by default
-    nothing is capped.
+    order, before the city filter; by default nothing is capped.
     """
     if cap is not None:
         meters = earliest_n(meters, READING_ORDER, cap)

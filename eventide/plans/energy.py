@@ -189,8 +189,8 @@ def city_energy_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_energy_weather_capped(
     spark: SparkSession, tables_dir: str, cap: int = ANALYSIS_CAP, city: str = ANALYSIS_CITY
 ) -> DataFrame:
-    """The original analysis input: each table capped at its ``cap`` earliest
-    rows before the city filter, then paired, de-duplicated and labelled."""
+    """The capped analysis input: each table cut to its ``cap`` earliest rows
+    before the city filter, then paired, de-duplicated and labelled."""
     return energy.city_energy_weather(meters(spark, tables_dir), observations(spark, tables_dir), city, cap=cap)
 
 

@@ -1,4 +1,4 @@
-"""Pure-Python reference decoders and comparison helpers for the tests.
+"""Pure-Python decoders and comparison helpers for the tests.
 
 They decode one record at a time with the standard library, independently of
 Spark, so Spark results can be checked against a brute-force version.

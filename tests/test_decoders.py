@@ -98,13 +98,13 @@ def test_envelope_keeps_nulls_and_empty(spark):
 
 @pytest.mark.parametrize("tables", [SF01, ODD])
 def test_decoders_match_brute_force(spark, tables):
-    for name, decoder, reference in (
+    for name, decoder, brute in (
         ("view_records", decode_views, helpers.decode_view),
         ("meter_records", decode_meters, helpers.decode_meter),
         ("weather_records", decode_weather, helpers.decode_weather),
     ):
         raw = read_records(spark, os.path.join(tables, f"{name}.parquet"))
-        expected = [reference(r["key"], r["value"]) for r in raw.select("key", "value").collect()]
+        expected = [brute(r["key"], r["value"]) for r in raw.select("key", "value").collect()]
         got = decoder(raw).collect()
         assert helpers.multiset(got) == helpers.multiset(expected), name
 
