@@ -8,7 +8,10 @@ extra pass, turn INT into BIGINT, reorder columns and drop all-null columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
@@ -20,12 +23,16 @@ def land_json(
     query_name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Append a decoded stream to a JSON folder, checkpointed for restarts.
 
     By default the query processes everything available and stops; pass
     ``processing_time`` (for example ``"30 seconds"``) for a long-running
     ingest, or ``available_now=False`` for Spark's back-to-back micro-batches.
+    With ``partition_by`` (for example a ``day`` column from
+    :func:`with_event_day`) rows land in one sub-folder per value, so readers
+    filtering on it skip the other folders.
     """
     writer = (
         stream.writeStream.format("json")
@@ -33,6 +40,8 @@ def land_json(
         .option("checkpointLocation", checkpoint)
         .option("path", path)
     )
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
     if query_name:
         writer = writer.queryName(query_name)
     if processing_time:
@@ -42,6 +51,12 @@ def land_json(
     return writer.start()
 
 
+def with_event_day(df: DataFrame, epoch_col: str = "time", out: str = "day") -> DataFrame:
+    """Add the UTC date of an epoch-second column, for partitioned landing."""
+    seconds: Column = F.col(epoch_col)
+    return df.withColumn(out, F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")))
+
+
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Batch scan of a landed folder; pass the declared schema to skip inference."""
     reader = spark.read

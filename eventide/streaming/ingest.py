@@ -10,7 +10,7 @@ and readers of the folder see only committed files.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -29,10 +29,17 @@ def ingest(
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    partition_by: Sequence[str] = (),
 ) -> StreamingQuery:
     """Decode a record stream and append it to a landed JSON folder."""
     return land_json(
-        decoder(records), path, checkpoint, query_name=name, available_now=available_now, processing_time=processing_time
+        decoder(records),
+        path,
+        checkpoint,
+        query_name=name,
+        available_now=available_now,
+        processing_time=processing_time,
+        partition_by=partition_by,
     )
 
 

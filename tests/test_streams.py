@@ -1,7 +1,10 @@
+import contextlib
+import io
 import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
 from eventide.operators import engagement
@@ -160,3 +163,24 @@ def test_quarantine_and_valid_records_cover_input(spark):
     assert quarantined.filter(F.col("reason").isNull()).count() == 0
     assert {r[0] for r in quarantined.select("reason").distinct().collect()} <= {
         "null value", "fewer than four fields", "unreadable time", "unreadable userId", "unreadable usage", "empty location"}
+
+
+def test_partitioned_landing_prunes_by_day(spark):
+    import datetime as dt
+
+    from eventide.sources.landed import with_event_day
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    data, ckpt = os.path.join(folder, "data"), os.path.join(folder, "ckpt")
+    decode = lambda records: with_event_day(decode_meters(records))
+    stream = read_topic_stream(spark, os.path.join(ODD, "meter_records.parquet"))
+    sinks.await_all(ingest(stream, decode, data, ckpt, partition_by=("day",)))
+    landed = spark.read.schema(StructType(METER_SCHEMA.fields + [StructField("day", DateType())])).json(data)
+    batch = with_event_day(decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet"))))
+    assert helpers.multiset(landed.collect()) == helpers.multiset(batch.collect())
+    one_day = landed.filter(F.col("day") == dt.date(2024, 11, 6))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one_day.explain("formatted")
+    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
+    assert one_day.count() == batch.filter(F.col("day") == dt.date(2024, 11, 6)).count()
