@@ -115,3 +115,180 @@ FROM (SELECT {_METER_FIELDS.format(usage=_real('p[3]'))}, len(p) AS n_fields, va
 WHERE value IS NOT NULL AND n_fields >= 4 AND time IS NOT NULL AND userId IS NOT NULL
   AND usage IS NOT NULL AND regexp_matches(location, '\\S')
 """
+
+# Weather documents: single-quoted strings are rewritten as double-quoted ones
+# (double-quoted strings, which may hold apostrophes, are left alone), then a
+# document that is not one valid JSON object gives every field null. A field of
+# the wrong JSON type is null on its own, as in the Spark decoder.
+_WEATHER_DOCS = """
+SELECT key, CASE WHEN json_valid(doc) AND json_type(doc) = 'OBJECT' THEN doc END AS doc{extra}
+FROM (SELECT decode(key) AS key{extra},
+             array_to_string(list_transform(
+                 regexp_extract_all(decode(value), '"[^"]*"|''[^'']*''|[^''"]+'),
+                 lambda x: CASE WHEN x[1] = '''' THEN '"' || x[2:-2] || '"' ELSE x END), '') AS doc
+      FROM weather_records)
+"""
+
+_JSON_TYPES = {
+    "DOUBLE": "('BIGINT', 'UBIGINT', 'DOUBLE')",
+    "BIGINT": "('BIGINT', 'UBIGINT')",
+    "INTEGER": "('BIGINT', 'UBIGINT')",
+}
+
+
+def _jfield(path: str, t: str) -> str:
+    if t == "VARCHAR":
+        return f"json_extract_string(doc, '{path}')"
+    return (
+        f"CASE WHEN json_type(doc, '{path}') IN {_JSON_TYPES[t]} "
+        f"THEN TRY_CAST(json_extract_string(doc, '{path}') AS {t}) END"
+    )
+
+
+_LOCATION_SQL = [
+    ("name", "VARCHAR"), ("region", "VARCHAR"), ("country", "VARCHAR"), ("lat", "DOUBLE"),
+    ("lon", "DOUBLE"), ("tz_id", "VARCHAR"), ("localtime_epoch", "BIGINT"), ("localtime", "VARCHAR"),
+]
+_CURRENT_SQL = [
+    ("temp_c", "DOUBLE"), ("temp_f", "DOUBLE"), ("is_day", "INTEGER"), ("wind_mph", "DOUBLE"),
+    ("wind_kph", "DOUBLE"), ("wind_degree", "DOUBLE"), ("wind_dir", "VARCHAR"), ("pressure_mb", "DOUBLE"),
+    ("pressure_in", "DOUBLE"), ("precip_in", "DOUBLE"), ("precip_mm", "DOUBLE"), ("humidity", "DOUBLE"),
+    ("cloud", "DOUBLE"), ("feelslike_c", "DOUBLE"), ("feelslike_f", "DOUBLE"),
+]
+
+_OBSERVATION_FIELDS_SQL = ",\n       ".join(
+    [f"{_jfield('$.location.' + n, t)} AS {n}" for n, t in _LOCATION_SQL]
+    + [f"{_jfield('$.current.' + n, t)} AS {n}" for n, t in _CURRENT_SQL]
+)
+
+
+def decoded_weather(extra: tuple[str, ...] = ()) -> str:
+    """Key, the 23 observation fields and any ``extra`` record columns."""
+    extra_sql = "".join(f", {c}" for c in extra)
+    docs = _WEATHER_DOCS.format(extra=extra_sql)
+    return f"SELECT key, {_OBSERVATION_FIELDS_SQL}{extra_sql} FROM ({docs})"
+
+
+DECODED_WEATHER = decoded_weather()
+
+PARSE_WEATHER_PAYLOAD_SQL = DECODED_WEATHER
+
+_OBS_COLS = ["name", "region", "country", "lat", "lon", "tz_id", "localtime_epoch", "localtime"] + [n for n, _ in _CURRENT_SQL]
+_OBS_LIST = ", ".join(_OBS_COLS)
+_W = "w." + ", w.".join(_OBS_COLS)
+_LABEL = "strftime(make_timestamp(time * 1000000), '%Y-%m-%d %H-%M-%S')"
+_CITY = "'Mirapur Bharatvar'"
+
+FILTER_WEATHER_CITY_SQL = f"SELECT * FROM ({DECODED_WEATHER}) WHERE key = {_CITY}"
+
+WEATHER_PARSE_FAILURES_SQL = f"""
+SELECT key, count(*) AS records,
+       count(*) FILTER (WHERE {' AND '.join(c + ' IS NULL' for c in _OBS_COLS)}) AS failed
+FROM ({DECODED_WEATHER}) GROUP BY key
+"""
+
+EARLIEST_OBSERVATIONS_SQL = f"""
+SELECT * FROM ({DECODED_WEATHER})
+ORDER BY localtime_epoch NULLS FIRST, key NULLS FIRST,
+         {', '.join(c + ' NULLS FIRST' for c in _OBS_COLS if c != 'localtime_epoch')}
+LIMIT 500
+"""
+
+OBSERVATION_PREVIEW_SQL = f"""
+SELECT * FROM ({DECODED_WEATHER})
+ORDER BY localtime_epoch DESC NULLS LAST, key NULLS FIRST,
+         {', '.join(c + ' NULLS FIRST' for c in _OBS_COLS if c != 'localtime_epoch')}
+LIMIT 10
+"""
+
+_PAIRS = f"""
+SELECT m.key AS meter_key, m.time, m.usage, m.userId, m.location, w.key AS city_key, {_W}
+FROM ({DECODED_METERS}) m JOIN ({DECODED_WEATHER}) w ON m.time = w.localtime_epoch
+"""
+
+JOIN_READINGS_OBSERVATIONS_SQL = _PAIRS
+
+LOCATION_AWARE_ENERGY_WEATHER_SQL = _PAIRS + " AND m.location = w.name"
+
+LOCATIONS_WITH_WEATHER_SQL = f"""
+SELECT DISTINCT location FROM ({DECODED_METERS}) m
+WHERE EXISTS (SELECT 1 FROM ({DECODED_WEATHER}) w WHERE w.localtime_epoch = m.time)
+"""
+
+CITY_ENERGY_WEATHER_SQL = f"""
+SELECT *, {_LABEL} AS time_label
+FROM (SELECT DISTINCT * FROM ({_PAIRS}) WHERE city_key = {_CITY})
+"""
+
+CITY_ENERGY_WEATHER_CAPPED_SQL = f"""
+WITH m AS (SELECT * FROM ({DECODED_METERS})
+           ORDER BY time NULLS FIRST, key NULLS FIRST, usage NULLS FIRST, userId NULLS FIRST, location NULLS FIRST
+           LIMIT 500),
+     w AS ({EARLIEST_OBSERVATIONS_SQL})
+SELECT *, {_LABEL} AS time_label
+FROM (SELECT DISTINCT m.key AS meter_key, m.time, m.usage, m.userId, m.location, w.key AS city_key, {_W}
+      FROM m JOIN w ON m.time = w.localtime_epoch WHERE w.key = {_CITY})
+"""
+
+USAGE_VS_TEMPERATURE_SQL = f"SELECT temp_f, usage FROM ({CITY_ENERGY_WEATHER_SQL})"
+
+USAGE_TIMELINE_SQL = f"""
+SELECT time, time_label, usage FROM ({CITY_ENERGY_WEATHER_SQL})
+ORDER BY time NULLS FIRST, meter_key NULLS FIRST, usage NULLS FIRST
+"""
+
+READINGS_ON_DAY_SQL = f"""
+SELECT * FROM ({CITY_ENERGY_WEATHER_SQL}) WHERE time >= 1730851200 AND time < 1730937600
+"""
+
+DAILY_USAGE_TIMELINE_SQL = f"""
+SELECT time, time_label, usage FROM ({READINGS_ON_DAY_SQL})
+ORDER BY time NULLS FIRST, meter_key NULLS FIRST, usage NULLS FIRST
+"""
+
+ASSEMBLE_TEMPERATURE_FEATURES_SQL = f"""
+SELECT [temp_f] AS features, usage AS label FROM ({CITY_ENERGY_WEATHER_SQL})
+WHERE usage IS NOT NULL AND temp_f IS NOT NULL
+"""
+
+LATEST_WEATHER_PER_CITY_SQL = f"""
+SELECT key, {_OBS_LIST}
+FROM ({decoded_weather(('"timestamp"', '"partition"', '"offset"'))})
+WHERE key IS NOT NULL AND localtime_epoch IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY key
+                           ORDER BY localtime_epoch DESC, "timestamp" DESC, "partition" DESC, "offset" DESC) = 1
+"""
+
+_FLAT_SQL = (
+    [(f"$.location.{n}", n, t) for n, t in _LOCATION_SQL]
+    + [("$.current.last_updated_epoch", "last_updated_epoch", "BIGINT"), ("$.current.last_updated", "last_updated", "VARCHAR")]
+    + [(f"$.current.{n}", n, t) for n, t in [("temp_c", "DOUBLE"), ("temp_f", "DOUBLE"), ("is_day", "INTEGER")]]
+    + [("$.current.condition.text", "condition_text", "VARCHAR"), ("$.current.condition.icon", "condition_icon", "VARCHAR"),
+       ("$.current.condition.code", "condition_code", "INTEGER")]
+    + [(f"$.current.{n}", n, t) for n, t in [
+        ("wind_mph", "DOUBLE"), ("wind_kph", "DOUBLE"), ("wind_degree", "DOUBLE"), ("wind_dir", "VARCHAR"),
+        ("pressure_mb", "DOUBLE"), ("pressure_in", "DOUBLE"), ("precip_mm", "DOUBLE"), ("precip_in", "DOUBLE"),
+        ("humidity", "DOUBLE"), ("cloud", "DOUBLE"), ("feelslike_c", "DOUBLE"), ("feelslike_f", "DOUBLE"),
+        ("vis_km", "DOUBLE"), ("vis_miles", "DOUBLE"), ("uv", "DOUBLE"), ("gust_mph", "DOUBLE"), ("gust_kph", "DOUBLE")]]
+)
+
+FLATTEN_WEATHER_SQL = (
+    "SELECT key, "
+    + ",\n       ".join(f"{_jfield(path, t)} AS {n}" for path, n, t in _FLAT_SQL)
+    + f" FROM ({_WEATHER_DOCS.format(extra='')})"
+)
+
+UNREGISTERED_METERS_SQL = f"""
+SELECT key, count(*) AS readings, min(time) AS first_time, max(time) AS last_time
+FROM ({DECODED_METERS}) m
+WHERE key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM meter_sites s WHERE CAST(s.userId AS VARCHAR) = m.key)
+GROUP BY key
+"""
+
+METER_LOCATION_MISMATCHES_SQL = rf"""
+SELECT l.key, s.location AS registered_location, l.location AS sent_location, l.readings
+FROM (SELECT key, location, count(*) AS readings FROM ({DECODED_METERS}) WHERE key IS NOT NULL GROUP BY key, location) l
+JOIN meter_sites s ON CAST(s.userId AS VARCHAR) = l.key
+WHERE lower(regexp_replace(l.location, '^\s+|\s+$', '', 'g'))
+      IS DISTINCT FROM lower(regexp_replace(s.location, '^\s+|\s+$', '', 'g'))
+"""

@@ -2,7 +2,7 @@ import math
 
 import pytest
 
-from eventide.plans import energy, engagement, records, sql
+from eventide.plans import energy, engagement, modeling, records, registry, sql, streams
 from tests.conftest import ODD, SF01, duck
 
 STATEMENTS = [
@@ -23,13 +23,42 @@ STATEMENTS = [
     (sql.CLEAN_METER_SERIES_SQL, energy.clean_meter_series),
     (sql.SAMPLE_METER_READINGS_SQL, energy.sample_meter_readings),
     (sql.VALIDATE_METER_RECORDS_SQL, records.validate_meter_records),
+    (sql.PARSE_WEATHER_PAYLOAD_SQL, records.parse_weather_payload),
+    (sql.FLATTEN_WEATHER_SQL, records.flatten_weather),
+    (sql.FILTER_WEATHER_CITY_SQL, energy.filter_weather_city),
+    (sql.WEATHER_PARSE_FAILURES_SQL, records.weather_parse_failures),
+    (sql.EARLIEST_OBSERVATIONS_SQL, energy.earliest_observations),
+    (sql.OBSERVATION_PREVIEW_SQL, energy.observation_preview),
+    (sql.JOIN_READINGS_OBSERVATIONS_SQL, energy.join_readings_observations),
+    (sql.LOCATION_AWARE_ENERGY_WEATHER_SQL, energy.location_aware_energy_weather),
+    (sql.LOCATIONS_WITH_WEATHER_SQL, energy.locations_with_weather),
+    (sql.CITY_ENERGY_WEATHER_SQL, energy.city_energy_weather),
+    (sql.CITY_ENERGY_WEATHER_CAPPED_SQL, energy.city_energy_weather_capped),
+    (sql.USAGE_VS_TEMPERATURE_SQL, energy.usage_vs_temperature),
+    (sql.USAGE_TIMELINE_SQL, energy.usage_timeline),
+    (sql.READINGS_ON_DAY_SQL, energy.readings_on_day),
+    (sql.DAILY_USAGE_TIMELINE_SQL, energy.daily_usage_timeline),
+    (sql.ASSEMBLE_TEMPERATURE_FEATURES_SQL, modeling.assemble_temperature_features),
+    (sql.LATEST_WEATHER_PER_CITY_SQL, streams.latest_weather_per_city),
+    (sql.UNREGISTERED_METERS_SQL, registry.unregistered_meters),
+    (sql.METER_LOCATION_MISMATCHES_SQL, registry.meter_location_mismatches),
 ]
 
 
+def _value(v):
+    if isinstance(v, float) and not math.isnan(v):
+        return round(v, 12)
+    if isinstance(v, (bytes, bytearray)):
+        return bytes(v)
+    if isinstance(v, list):
+        return tuple(v)
+    return v
+
+
 def _norm(rows):
     out = []
     for r in rows:
-        out.append(tuple(round(v, 12) if isinstance(v, float) and not math.isnan(v) else (bytes(v) if isinstance(v, (bytes, bytearray)) else v) for v in r))
+        out.append(tuple(_value(v) for v in r))
     return sorted(out, key=repr)
 
 
@@ -47,3 +76,10 @@ def test_ordered_statements_keep_their_order(spark):
     expected = con.sql(sql.LIKED_CATEGORY_RANKING_SQL).fetchall()
     got = [tuple(r) for r in engagement.liked_category_ranking(spark, ODD).collect()]
     assert [r[0] for r in got] == [r[0] for r in expected]
+
+
+def test_timeline_keeps_statement_order(spark):
+    con = duck(SF01)
+    expected = [tuple(r) for r in con.sql(sql.USAGE_TIMELINE_SQL).fetchall()]
+    got = [tuple(r) for r in energy.usage_timeline(spark, SF01).collect()]
+    assert [r[0] for r in got] == [r[0] for r in expected]
