@@ -292,3 +292,11 @@ JOIN meter_sites s ON CAST(s.userId AS VARCHAR) = l.key
 WHERE lower(regexp_replace(l.location, '^\s+|\s+$', '', 'g'))
       IS DISTINCT FROM lower(regexp_replace(s.location, '^\s+|\s+$', '', 'g'))
 """
+
+_STAGE_ONE = "\"timestamp\" < TIMESTAMPTZ '2024-11-16 00:00:00+00'"
+
+LANDED_TABLE_REFRESH_SQL = f"""
+SELECT 'registered' AS step, count(*) FILTER (WHERE {_STAGE_ONE}) AS row_count FROM meter_records
+UNION ALL SELECT 'stale', count(*) FILTER (WHERE {_STAGE_ONE}) FROM meter_records
+UNION ALL SELECT 'refreshed', count(*) FROM meter_records
+"""

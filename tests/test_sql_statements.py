@@ -42,6 +42,7 @@ STATEMENTS = [
     (sql.LATEST_WEATHER_PER_CITY_SQL, streams.latest_weather_per_city),
     (sql.UNREGISTERED_METERS_SQL, registry.unregistered_meters),
     (sql.METER_LOCATION_MISMATCHES_SQL, registry.meter_location_mismatches),
+    (sql.LANDED_TABLE_REFRESH_SQL, streams.landed_table_refresh),
 ]
 
 
