@@ -32,20 +32,25 @@ def as_observations(observations: DataFrame) -> DataFrame:
     return observations.select(F.col("key").alias("city_key"), *OBSERVATION_FIELDS)
 
 
-def pair_same_second(readings: DataFrame, observations: DataFrame, match_location: bool = False) -> DataFrame:
+def pair_same_second(
+    readings: DataFrame, observations: DataFrame, match_location: bool = False, broadcast_observations: bool = False
+) -> DataFrame:
     """Pair each reading with every observation taken in the same second.
 
     ``readings`` has ``meter_key`` and ``observations`` has ``city_key``. With
     ``match_location`` the observation's location name must also equal the
-    reading's location exactly.
+    reading's location exactly. Pass ``broadcast_observations`` only when the
+    caller has checked that the observations are small.
     """
+    if broadcast_observations:
+        observations = F.broadcast(observations)
     cond = readings["time"] == observations["localtime_epoch"]
     if match_location:
         cond = cond & (readings["location"] == observations["name"])
     return readings.join(observations, cond, "inner").select(*PAIR_COLUMNS)
 
 
-def distinct_pairs(readings: DataFrame, observations: DataFrame) -> DataFrame:
+def distinct_pairs(readings: DataFrame, observations: DataFrame, broadcast_observations: bool = False) -> DataFrame:
     """Same-second pairs with rows equal in every column kept once.
 
     A pair row is a reading row next to an observation row, so distinct pairs
@@ -57,8 +62,10 @@ def distinct_pairs(readings: DataFrame, observations: DataFrame) -> DataFrame:
     """
     obs = observations.distinct()
     seconds = obs.select(F.col("localtime_epoch").alias("_t")).distinct()
+    if broadcast_observations:
+        seconds = F.broadcast(seconds)
     matched = readings.join(seconds, readings["time"] == seconds["_t"], "left_semi").distinct()
-    return pair_same_second(matched, obs)
+    return pair_same_second(matched, obs, broadcast_observations=broadcast_observations)
 
 
 def with_time_label(df: DataFrame, pattern: str = DEFAULT_TIME_PATTERN) -> DataFrame:
@@ -72,6 +79,7 @@ def city_energy_weather(
     cap: int | None = None,
     dedupe: bool = True,
     pattern: str = DEFAULT_TIME_PATTERN,
+    broadcast_observations: bool = False,
 ) -> DataFrame:
     """Pair readings with one city's observations, drop repeats, label time.
 
@@ -82,25 +90,36 @@ def city_energy_weather(
     if cap is not None:
         meters = earliest_n(meters, READING_ORDER, cap)
         observations = earliest_n(observations, OBSERVATION_ORDER, cap)
+        # Both sides now hold at most ``cap`` rows, a proven bound.
+        broadcast_observations = True
     obs = as_observations(filter_key(observations, city))
     readings = as_readings(meters)
-    pairs = distinct_pairs(readings, obs) if dedupe else pair_same_second(readings, obs)
+    if dedupe:
+        pairs = distinct_pairs(readings, obs, broadcast_observations)
+    else:
+        pairs = pair_same_second(readings, obs, broadcast_observations=broadcast_observations)
     return with_time_label(pairs, pattern)
 
 
-def join_readings_observations(meters: DataFrame, observations: DataFrame) -> DataFrame:
+def join_readings_observations(meters: DataFrame, observations: DataFrame, broadcast_observations: bool = False) -> DataFrame:
     """Every reading with every observation of the same second, all cities."""
-    return pair_same_second(as_readings(meters), as_observations(observations))
+    return pair_same_second(
+        as_readings(meters), as_observations(observations), broadcast_observations=broadcast_observations
+    )
 
 
-def location_aware_pairs(meters: DataFrame, observations: DataFrame) -> DataFrame:
+def location_aware_pairs(meters: DataFrame, observations: DataFrame, broadcast_observations: bool = False) -> DataFrame:
     """Readings with observations of their own city in the same second."""
-    return pair_same_second(as_readings(meters), as_observations(observations), match_location=True)
+    return pair_same_second(
+        as_readings(meters), as_observations(observations), match_location=True, broadcast_observations=broadcast_observations
+    )
 
 
-def locations_with_weather(meters: DataFrame, observations: DataFrame) -> DataFrame:
+def locations_with_weather(meters: DataFrame, observations: DataFrame, broadcast_observations: bool = False) -> DataFrame:
     """Distinct reading locations with a reading in some observed second."""
     seconds = observations.select(F.col("localtime_epoch").alias("_t")).distinct()
+    if broadcast_observations:
+        seconds = F.broadcast(seconds)
     return (
         meters.join(seconds, meters["time"] == seconds["_t"], "left_semi")
         .select("location")

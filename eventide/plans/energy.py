@@ -29,6 +29,10 @@ from eventide.plans.inputs import (
     records,
 )
 from eventide.plans.records import meters, observations
+from eventide.plans.sizing import checked_side
+
+# Distinct observed seconds are 8-byte values; a few million stay small.
+OBSERVED_SECONDS_BROADCAST_ROWS = 4_000_000
 from eventide.schemas import OBSERVATION_FIELDS, RECORD_ID
 
 
@@ -160,24 +164,38 @@ def approx_usage_quantiles_per_location(spark: SparkSession, tables_dir: str) ->
 # Same-second pairing of readings and observations.
 
 
+def checked_observations(spark: SparkSession, obs: DataFrame, job: str) -> tuple[DataFrame, bool]:
+    """Decoded observations stored once, with whether they may be broadcast."""
+    return checked_side(spark, obs, job)
+
+
 def join_readings_observations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every reading with every observation of the same second, all cities."""
-    return energy.join_readings_observations(meters(spark, tables_dir), observations(spark, tables_dir))
+    obs, small = checked_observations(spark, observations(spark, tables_dir), "observations")
+    return energy.join_readings_observations(meters(spark, tables_dir), obs, broadcast_observations=small)
 
 
 def location_aware_energy_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings with observations of their own city in the same second."""
-    return energy.location_aware_pairs(meters(spark, tables_dir), observations(spark, tables_dir))
+    obs, small = checked_observations(spark, observations(spark, tables_dir), "observations")
+    return energy.location_aware_pairs(meters(spark, tables_dir), obs, broadcast_observations=small)
 
 
 def locations_with_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reading locations with a reading in a second some city was observed."""
-    return energy.locations_with_weather(meters(spark, tables_dir), observations(spark, tables_dir))
+    seconds = observations(spark, tables_dir).select("localtime_epoch").distinct()
+    seconds, small = checked_side(spark, seconds, "observed_seconds", max_rows=OBSERVED_SECONDS_BROADCAST_ROWS)
+    return energy.locations_with_weather(meters(spark, tables_dir), seconds, broadcast_observations=small)
 
 
 def city_pairs(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
-    """Distinct same-second pairs of all readings and one city's observations."""
-    return energy.city_energy_weather(meters(spark, tables_dir), city_observations(spark, tables_dir, city), city)
+    """Distinct same-second pairs of all readings and one city's observations.
+
+    The city's observations are de-duplicated, stored once and counted; they
+    are broadcast to the readings when the count is within the bound.
+    """
+    obs, small = checked_observations(spark, city_observations(spark, tables_dir, city).distinct(), "city_observations")
+    return energy.city_energy_weather(meters(spark, tables_dir), obs, city, broadcast_observations=small)
 
 
 def city_energy_weather(spark: SparkSession, tables_dir: str) -> DataFrame:

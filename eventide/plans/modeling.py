@@ -14,6 +14,7 @@ from eventide.operators.relational import ascending_nulls_first, value_at_positi
 from eventide.plans.energy import city_pairs
 from eventide.plans.inputs import ANALYSIS_CITY, RUN_DATE, SAMPLE_TRAIN_SHARE, SPLIT_SEED, TRAIN_SHARE
 from eventide.plans.records import meters, observations
+from eventide.plans.sizing import checked_side
 from eventide.schemas import PAIR_COLUMNS
 
 log = logging.getLogger("eventide")
@@ -120,8 +121,9 @@ def usage_model_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     Pairs are formed once for all cities (distinct readings against distinct
     observations), then each city's line comes from aggregated moments.
     """
-    obs = energy.as_observations(observations(spark, tables_dir)).filter(F.col("city_key").isNotNull())
-    pairs = energy.distinct_pairs(energy.as_readings(meters(spark, tables_dir)), obs)
+    obs = energy.as_observations(observations(spark, tables_dir)).filter(F.col("city_key").isNotNull()).distinct()
+    obs, small = checked_side(spark, obs, "observations_by_city")
+    pairs = energy.distinct_pairs(energy.as_readings(meters(spark, tables_dir)), obs, broadcast_observations=small)
     return model.lines_per_group(model.complete_rows(pairs), "city_key").select(
         "city_key", "rows", "slope", "intercept"
     )

@@ -215,3 +215,25 @@ def test_weather_parse_failures(spark):
     got = {r["key"]: [r["records"], r["failed"]] for r in weather_parse_failures(spark, ODD).collect()}
     assert got == dict(expected)
     assert sum(v[1] for v in got.values()) > 0
+
+
+def test_pairs_without_broadcast_use_shuffle_join(spark):
+    import contextlib
+    import io
+
+    obs = jobs.city_observations(spark, SF01, CITY)
+    broadcast = energy.city_energy_weather(meters(spark, SF01), obs, CITY, broadcast_observations=True)
+    expected = helpers.multiset(broadcast.collect())
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
+    try:
+        shuffled = energy.city_energy_weather(meters(spark, SF01), obs, CITY, broadcast_observations=False)
+        assert helpers.multiset(shuffled.collect()) == expected
+        buf = io.StringIO()
+        with contextlib.redirect_stdout(buf):
+            shuffled.explain("formatted")
+        assert "SortMergeJoin" in buf.getvalue() and "BroadcastHashJoin" not in buf.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+        spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
