@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.fields import real_field
 from eventide.functions.time import DEFAULT_TIME_PATTERN, day_bounds, epoch_day, format_epoch, hour_start
-from eventide.operators.relational import earliest_n, filter_key
+from eventide.operators.relational import align_time_column, earliest_n, filter_key
 from eventide.schemas import METER_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA, PAIR_COLUMNS
 
 READING_ORDER = METER_SCHEMA.fieldNames()[1:2] + ["key"] + METER_SCHEMA.fieldNames()[2:]
@@ -158,10 +158,10 @@ def drop_usage_sentinel(meters_raw_usage: DataFrame, sentinel: str = "Null") ->
 
 def clean_meter_series(meters_raw_usage: DataFrame, meter: str, sentinel: str = "Null") -> DataFrame:
     """One meter's readings, ``time`` renamed, sentinels dropped, in time order."""
-    rows = filter_key(drop_usage_sentinel(meters_raw_usage, sentinel), meter)
-    return rows.select(
-        "key", F.col("time").alias("localtime_epoch"), "usage", "userId", "location"
-    ).orderBy(F.col("localtime_epoch").asc_nulls_first())
+    rows = align_time_column(filter_key(drop_usage_sentinel(meters_raw_usage, sentinel), meter))
+    return rows.select("key", "localtime_epoch", "usage", "userId", "location").orderBy(
+        F.col("localtime_epoch").asc_nulls_first()
+    )
 
 
 def _usable(readings: DataFrame) -> DataFrame:
