@@ -59,3 +59,21 @@ def test_view_records_from_events_round_trip(spark):
     assert helpers.multiset(decoded) == helpers.multiset(stand_in.values())
     by_id = {r["event_id"]: helpers.decode_view(r["key"], r["value"]) for r in encoded}
     assert all(by_id[i] == stand_in[i] for i in stand_in)
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(
+    st.one_of(st.none(), st.text(alphabet="0123456789", min_size=1, max_size=8)),
+    st.one_of(st.none(), st.floats(allow_nan=False, allow_infinity=False)),
+    st.one_of(st.none(), safe_text),
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+    st.one_of(st.none(), st.integers(-(2**31), 2**31 - 1)),
+), min_size=1, max_size=20))
+def test_view_round_trip_property(spark, rows):
+    from eventide.schemas import VIEW_SCHEMA
+
+    df = spark.createDataFrame(rows, VIEW_SCHEMA)
+    back = decode_views(_as_records(encode_delimited(df, "key", ["time", "category", "watchTime", "liked"])))
+    # A null category can only come back as an empty field.
+    expected = [(k, t, "" if c is None else c, w, lk) for k, t, c, w, lk in rows]
+    assert helpers.multiset(back.collect()) == helpers.multiset(expected)

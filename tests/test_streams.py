@@ -184,3 +184,33 @@ def test_partitioned_landing_prunes_by_day(spark):
         one_day.explain("formatted")
     assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
     assert one_day.count() == batch.filter(F.col("day") == dt.date(2024, 11, 6)).count()
+
+
+def test_land_register_append_refresh_small(spark):
+    from eventide.functions.encode import encode_delimited
+    from eventide.sources.landed import refresh_table, register_table
+    from eventide.sources.topics import publish_records
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    topic, data, ckpt = (os.path.join(folder, p) for p in ("topic", "data", "ckpt"))
+
+    def readings(start):
+        # Readings made up for the test.
+        rows = [(str(1000 + i), 100 + i, 0.25 * i, 1000 + i, "Pune") for i in range(start, start + 4)]
+        return encode_delimited(spark.createDataFrame(rows, METER_SCHEMA), "key", ["time", "userId", "usage", "location"])
+
+    def land():
+        sinks.await_all(ingest(read_topic_stream(spark, topic), decode_meters, data, ckpt))
+
+    publish_records(readings(0), topic)
+    land()
+    table = "small_readings"
+    register_table(spark, table, data, METER_SCHEMA)
+    counts = [spark.table(table).count()]
+    publish_records(readings(4), topic)
+    land()
+    counts.append(spark.table(table).count())
+    refresh_table(spark, table)
+    counts.append(spark.table(table).count())
+    assert counts == [4, 4, 8]
+    assert sorted(r["time"] for r in spark.table(table).collect()) == list(range(100, 108))
