@@ -49,12 +49,15 @@ def start_snapshots(
     return _start(writer, checkpoint, name, available_now, processing_time)
 
 
-def read_latest_snapshot(spark: SparkSession, root: str) -> DataFrame | None:
-    """The newest complete version written by :func:`start_snapshots`."""
+def read_latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest version written by :func:`start_snapshots` or
+    :func:`start_merge`, or the newest one older than ``before``."""
     try:
         versions = spark.read.parquet(root)
     except AnalysisException:
         return None
+    if before is not None:
+        versions = versions.filter(F.col(VERSION) < before)
     newest = versions.agg(F.max(VERSION)).first()[0]
     if newest is None:
         return None
@@ -101,14 +104,14 @@ def start_merge(
     """Merge each micro-batch into a versioned table under ``root``.
 
     ``merge(current, batch)`` returns the new table; ``current`` is the newest
-    version (None before the first batch). Merges must be idempotent, since a
-    batch replayed after a failure is merged into a version that may already
-    hold it.
+    version written by an earlier batch (None before the first one). A batch
+    replayed after a failure is merged into the same earlier version again and
+    overwrites whatever its failed attempt left, so replays are exact.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_latest_snapshot(spark, root)
+        current = read_latest_snapshot(spark, root, before=batch_id)
         merged = merge(current, batch)
         merged.write.mode("overwrite").parquet(sub(root, f"{VERSION}={batch_id}"))
 

@@ -214,3 +214,16 @@ def test_land_register_append_refresh_small(spark):
     counts.append(spark.table(table).count())
     assert counts == [4, 4, 8]
     assert sorted(r["time"] for r in spark.table(table).collect()) == list(range(100, 108))
+
+
+def test_merge_replay_ignores_partial_version(spark):
+    # A leftover version from a failed attempt of batch 1 (made up for the test)
+    # must not feed the replayed merge of batch 1.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    root = os.path.join(folder, "table")
+    schema = "key string, localtime_epoch bigint, v string"
+    spark.createDataFrame([("a", 1, "old")], schema).write.parquet(os.path.join(root, "version=0"))
+    spark.createDataFrame([("a", 99, "bogus")], schema).write.parquet(os.path.join(root, "version=1"))
+    current = sinks.read_latest_snapshot(spark, root, before=1)
+    assert [tuple(r) for r in current.collect()] == [("a", 1, "old")]
+    assert [tuple(r) for r in sinks.read_latest_snapshot(spark, root).collect()] == [("a", 99, "bogus")]
