@@ -30,10 +30,10 @@ from eventide.plans.inputs import (
 )
 from eventide.plans.records import meters, observations
 from eventide.plans.sizing import checked_side
+from eventide.schemas import OBSERVATION_FIELDS, RECORD_ID
 
 # Distinct observed seconds are 8-byte values; a few million stay small.
 OBSERVED_SECONDS_BROADCAST_ROWS = 4_000_000
-from eventide.schemas import OBSERVATION_FIELDS, RECORD_ID
 
 
 def city_observations(spark: SparkSession, tables_dir: str, city: str) -> DataFrame:
@@ -48,13 +48,13 @@ def meter_readings_of(spark: SparkSession, tables_dir: str, meter: str, raw_usag
 
 
 def delivered_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Decoded readings with each delivered record once (copies of a fetch
-    share topic, partition and offset; retries at other offsets stay)."""
-    decoded = decode_meters(records(spark, tables_dir, METER_TOPIC_TABLE), keep=RECORD_ID)
-    return decoded
+    """Decoded readings with their record id (topic, partition, offset)."""
+    return decode_meters(records(spark, tables_dir, METER_TOPIC_TABLE), keep=RECORD_ID)
 
 
 def _once(readings: DataFrame, cols: list[str]) -> DataFrame:
+    """``cols`` of each delivered record once: copies of a fetch share the
+    record id and are dropped; retries at other offsets stay."""
     return distinct_records(readings, cols).select(*cols)
 
 

@@ -17,7 +17,7 @@ from eventide import workspace
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
 from eventide.operators import engagement
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
-from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
+from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_SCHEMA, VIEW_SCHEMA
 from eventide.sources.landed import drop_table, land_json, read_json, refresh_table, register_table
 from eventide.sources.topics import read_topic_stream
 from eventide.streaming import sinks, state

@@ -1,4 +1,3 @@
-from pyspark.sql import functions as F
 
 from eventide.functions.decode import flatten_structs
 from eventide.operators.relational import align_time_column, cast_measure, distinct_rows, row_count
