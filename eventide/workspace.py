@@ -8,6 +8,7 @@ takes its own sub-folder so reruns never mix their files.
 from __future__ import annotations
 
 import posixpath
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -16,13 +17,23 @@ PREFIX = "eventide"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is set."""
+    """The session's shared checkpoint folder.
+
+    On a cluster the folder must be set (``spark.checkpoint.dir``) and name
+    shared storage; an unset setting is an error. A local-mode session with no
+    setting gets a fresh scratch folder of its own, set on the session so
+    every job of that session uses it.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example hdfs:// or s3a://) before running stream or landing jobs"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example hdfs:// or s3a://) before running stream or landing jobs"
+            )
+        root = tempfile.mkdtemp(prefix="eventide-")
+        spark.conf.set("spark.checkpoint.dir", root)
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
