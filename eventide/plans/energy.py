@@ -198,10 +198,10 @@ def city_pairs(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY)
     return energy.city_energy_weather(meters(spark, tables_dir), obs, city, broadcast_observations=small)
 
 
-def city_energy_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+def city_energy_weather(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """Readings paired with one city's same-second observations, repeated
     rows once, time labelled."""
-    return city_pairs(spark, tables_dir)
+    return city_pairs(spark, tables_dir, city)
 
 
 def city_energy_weather_capped(
@@ -212,21 +212,23 @@ def city_energy_weather_capped(
     return energy.city_energy_weather(meters(spark, tables_dir), observations(spark, tables_dir), city, cap=cap)
 
 
-def usage_vs_temperature(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_vs_temperature(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """(temp_f, usage) of every same-second pair of the analysis city."""
-    return energy.usage_vs_temperature(city_pairs(spark, tables_dir))
+    return energy.usage_vs_temperature(city_pairs(spark, tables_dir, city))
 
 
-def usage_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+def usage_timeline(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """Usage of every pair of the analysis city in time order, labelled."""
-    return energy.usage_timeline(city_pairs(spark, tables_dir))
+    return energy.usage_timeline(city_pairs(spark, tables_dir, city))
 
 
-def daily_usage_timeline(spark: SparkSession, tables_dir: str, day: str = ANALYSIS_DAY) -> DataFrame:
+def daily_usage_timeline(
+    spark: SparkSession, tables_dir: str, day: str = ANALYSIS_DAY, city: str = ANALYSIS_CITY
+) -> DataFrame:
     """The usage timeline for one UTC day."""
-    return energy.usage_timeline(energy.on_day(city_pairs(spark, tables_dir), day))
+    return energy.usage_timeline(energy.on_day(city_pairs(spark, tables_dir, city), day))
 
 
-def readings_on_day(spark: SparkSession, tables_dir: str, day: str = ANALYSIS_DAY) -> DataFrame:
+def readings_on_day(spark: SparkSession, tables_dir: str, day: str = ANALYSIS_DAY, city: str = ANALYSIS_CITY) -> DataFrame:
     """Pairs of the analysis city whose reading falls on one UTC day."""
-    return energy.on_day(city_pairs(spark, tables_dir), day)
+    return energy.on_day(city_pairs(spark, tables_dir, city), day)

@@ -25,36 +25,44 @@ def model_input(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY)
     return model.complete_rows(city_pairs(spark, tables_dir, city))
 
 
-def assemble_temperature_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+def assemble_temperature_features(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """One-element temperature feature vectors with usage as the label."""
-    rows = model_input(spark, tables_dir)
+    rows = model_input(spark, tables_dir, city)
     assembled = model.assemble_features(rows, ["temp_f"])
     return model.features_as_array(assembled.select("features", F.col("usage").alias("label")))
 
 
-def split_pairs(spark: SparkSession, tables_dir: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+def split_pairs(
+    spark: SparkSession, tables_dir: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED, city: str = ANALYSIS_CITY
+) -> DataFrame:
     """Model input labelled train or test by a seeded hash of the whole row."""
-    return model.hash_split(model_input(spark, tables_dir), share, seed, cols=PAIR_COLUMNS)
+    return model.hash_split(model_input(spark, tables_dir, city), share, seed, cols=PAIR_COLUMNS)
 
 
-def hash_train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+def hash_train_test_split(
+    spark: SparkSession, tables_dir: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED, city: str = ANALYSIS_CITY
+) -> DataFrame:
     """About 70/30 train/test labels, repeatable and partition independent."""
-    return split_pairs(spark, tables_dir).select("meter_key", "time", "usage", "temp_f", "split")
+    return split_pairs(spark, tables_dir, share, seed, city).select("meter_key", "time", "usage", "temp_f", "split")
 
 
-def split_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+def split_sizes(
+    spark: SparkSession, tables_dir: str, share: float = TRAIN_SHARE, seed: int = SPLIT_SEED, city: str = ANALYSIS_CITY
+) -> DataFrame:
     """Rows on each side of the train/test split and their total."""
-    return model.split_sizes(split_pairs(spark, tables_dir))
+    return model.split_sizes(split_pairs(spark, tables_dir, share, seed, city))
 
 
-def fitted_line(spark: SparkSession, tables_dir: str, save_to: str | None = None) -> tuple[model.UsageLine, DataFrame]:
+def fitted_line(
+    spark: SparkSession, tables_dir: str, save_to: str | None = None, city: str = ANALYSIS_CITY
+) -> tuple[model.UsageLine, DataFrame]:
     """Fit the usage line over all model input and keep the model.
 
     The input is written once under the checkpoint root and reused by the
     fit and the scoring that follows; the model is saved under ``save_to``
     (a fresh folder by default).
     """
-    rows = workspace.materialize(model_input(spark, tables_dir), spark, "usage_model_input")
+    rows = workspace.materialize(model_input(spark, tables_dir, city), spark, "usage_model_input")
     line = model.fit_line(rows)
     path = save_to or workspace.sub(workspace.run_folder(spark, "usage_model"), "model")
     line.model.write().overwrite().save(path)
@@ -62,25 +70,25 @@ def fitted_line(spark: SparkSession, tables_dir: str, save_to: str | None = None
     return line, rows
 
 
-def fit_usage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def fit_usage_model(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """Least-squares slope and intercept of usage on temp_f, and rows used."""
-    line, _ = fitted_line(spark, tables_dir)
+    line, _ = fitted_line(spark, tables_dir, city=city)
     return spark.createDataFrame(
         [(line.slope, line.intercept, line.rows)], "slope double, intercept double, rows bigint"
     )
 
 
-def predict_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+def predict_usage(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """Each pair scored with the line fitted over all pairs."""
-    line, rows = fitted_line(spark, tables_dir)
+    line, rows = fitted_line(spark, tables_dir, city=city)
     return model.predict(line, rows).select(
         "meter_key", "time", "temp_f", F.col("usage").alias("label"), "prediction"
     )
 
 
-def evaluate_usage_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+def evaluate_usage_model(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
     """R-squared and mean squared error of the fitted line over its rows."""
-    return model.regression_metrics(predict_usage(spark, tables_dir))
+    return model.regression_metrics(predict_usage(spark, tables_dir, city))
 
 
 def _held_out(spark: SparkSession, tables_dir: str, city: str) -> tuple[model.UsageLine, DataFrame]:

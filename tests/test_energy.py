@@ -237,3 +237,10 @@ def test_pairs_without_broadcast_use_shuffle_join(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
         spark.conf.unset("spark.sql.adaptive.autoBroadcastJoinThreshold")
+
+
+@pytest.mark.parametrize("city", ["Port d'Aurel Aurelie", "Québreux Aurelie", "No Such City"])
+def test_other_cities(spark, city):
+    expected = set(_brute_pairs(spark, ODD, city=city))
+    got = {tuple(r)[:-1] for r in jobs.city_energy_weather(spark, ODD, city=city).collect()}
+    assert got == expected
