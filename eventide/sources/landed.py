@@ -24,9 +24,13 @@ def land_json(
     available_now: bool = True,
     processing_time: str | None = None,
     partition_by: Sequence[str] = (),
+    fmt: str = "json",
 ) -> StreamingQuery:
     """Append a decoded stream to a JSON folder, checkpointed for restarts.
 
+    ``fmt="parquet"`` lands columnar files instead, which later scans read with
+    column pruning and pushed-down filters.
+
     By default the query processes everything available and stops; pass
     ``processing_time`` (for example ``"30 seconds"``) for a long-running
     ingest, or ``available_now=False`` for Spark's back-to-back micro-batches.
@@ -35,7 +39,7 @@ def land_json(
     filtering on it skip the other folders.
     """
     writer = (
-        stream.writeStream.format("json")
+        stream.writeStream.format(fmt)
         .outputMode("append")
         .option("checkpointLocation", checkpoint)
         .option("path", path)
@@ -59,10 +63,15 @@ def with_event_day(df: DataFrame, epoch_col: str = "time", out: str = "day") ->
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Batch scan of a landed folder; pass the declared schema to skip inference."""
-    reader = spark.read
+    return read_landed(spark, path, schema, "json")
+
+
+def read_landed(spark: SparkSession, path: str, schema: StructType | None = None, fmt: str = "json") -> DataFrame:
+    """Batch scan of a landed folder in any file format."""
+    reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.json(path)
+    return reader.load(path)
 
 
 def _quote(name: str) -> str:

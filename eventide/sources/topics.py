@@ -55,8 +55,13 @@ def kafka_read_options(
     conn: KafkaConnection,
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
+    max_offsets_per_trigger: int | None = None,
 ) -> dict[str, str]:
-    """Options for Spark's Kafka source subscribing to one topic."""
+    """Options for Spark's Kafka source subscribing to one topic.
+
+    ``max_offsets_per_trigger`` bounds each micro-batch, so a backlog is
+    consumed in batches of a known size instead of one huge first batch.
+    """
     opts = conn.options()
     opts.update(
         {
@@ -65,6 +70,8 @@ def kafka_read_options(
             "failOnDataLoss": str(fail_on_data_loss).lower(),
         }
     )
+    if max_offsets_per_trigger:
+        opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
     return opts
 
 
@@ -89,6 +96,7 @@ def read_topic_stream(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as a stream of raw records.
 
@@ -103,7 +111,7 @@ def read_topic_stream(
         if conn is None:
             raise ValueError("the kafka transport needs a KafkaConnection")
         reader = spark.readStream.format("kafka").options(
-            **kafka_read_options(source, conn, starting_offsets, fail_on_data_loss)
+            **kafka_read_options(source, conn, starting_offsets, fail_on_data_loss, max_offsets_per_trigger)
         )
         return reader.load().select(*RECORD_SCHEMA.fieldNames())
     if transport != "files":

@@ -30,8 +30,10 @@ def ingest(
     available_now: bool = True,
     processing_time: str | None = None,
     partition_by: Sequence[str] = (),
+    fmt: str = "json",
 ) -> StreamingQuery:
-    """Decode a record stream and append it to a landed JSON folder."""
+    """Decode a record stream and append it to a landed folder (JSON lines
+    by default)."""
     return land_json(
         decoder(records),
         path,
@@ -40,6 +42,7 @@ def ingest(
         available_now=available_now,
         processing_time=processing_time,
         partition_by=partition_by,
+        fmt=fmt,
     )
 
 

@@ -227,3 +227,21 @@ def test_merge_replay_ignores_partial_version(spark):
     current = sinks.read_latest_snapshot(spark, root, before=1)
     assert [tuple(r) for r in current.collect()] == [("a", 1, "old")]
     assert [tuple(r) for r in sinks.read_latest_snapshot(spark, root).collect()] == [("a", 99, "bogus")]
+
+
+def test_parquet_landing_round_trip(spark):
+    from eventide.sources.landed import read_landed
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    data, ckpt = os.path.join(folder, "data"), os.path.join(folder, "ckpt")
+    stream = read_topic_stream(spark, os.path.join(ODD, "view_records.parquet"))
+    sinks.await_all(ingest(stream, decode_views, data, ckpt, fmt="parquet"))
+    landed = read_landed(spark, data, VIEW_SCHEMA, "parquet")
+    batch = decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet")))
+    assert helpers.multiset(landed.collect()) == helpers.multiset(batch.collect())
+
+
+def test_kafka_rate_limit_option():
+    # Broker address made up for the test.
+    opts = kafka_read_options("video_views", KafkaConnection("broker:9092"), max_offsets_per_trigger=50000)
+    assert opts["maxOffsetsPerTrigger"] == "50000" and "kafka.sasl.jaas.config" not in opts
