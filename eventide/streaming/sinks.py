@@ -133,17 +133,29 @@ def start_file_sink(
     return _start(writer, checkpoint, name, available_now, processing_time)
 
 
-def show_stream(stream: DataFrame, output_mode: str = "append", rows: int = 20, name: str | None = None) -> StreamingQuery:
+def show_stream(
+    stream: DataFrame,
+    output_mode: str = "append",
+    rows: int = 20,
+    name: str | None = None,
+    available_now: bool = False,
+    checkpoint: str | None = None,
+) -> StreamingQuery:
     """A console preview: prints at most ``rows`` rows of each trigger, so
-    only those rows reach the driver whatever the batch size."""
+    only those rows reach the driver whatever the batch size. It runs until
+    stopped unless ``available_now`` is set."""
 
     def show(batch: DataFrame, batch_id: int) -> None:
         print(f"-- batch {batch_id}")
         batch.limit(rows).show(rows, truncate=False)
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(show)
+    if checkpoint:
+        writer = writer.option("checkpointLocation", checkpoint)
     if name:
         writer = writer.queryName(name)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
     return writer.start()
 
 

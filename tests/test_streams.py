@@ -245,3 +245,14 @@ def test_kafka_rate_limit_option():
     # Broker address made up for the test.
     opts = kafka_read_options("video_views", KafkaConnection("broker:9092"), max_offsets_per_trigger=50000)
     assert opts["maxOffsetsPerTrigger"] == "50000" and "kafka.sasl.jaas.config" not in opts
+
+
+def test_console_preview_prints_bounded_rows(spark, capfd):
+    stream = decode_weather(read_topic_stream(spark, os.path.join(ODD, "weather_records.parquet")))
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    q = sinks.show_stream(stream, rows=3, available_now=True, checkpoint=os.path.join(folder, "ckpt"))
+    sinks.await_all(q)
+    out = capfd.readouterr().out
+    assert "-- batch 0" in out
+    table_lines = [line for line in out.splitlines() if line.startswith("|")]
+    assert len(table_lines) == 1 + 3  # header and three rows
