@@ -211,11 +211,16 @@ def engagement_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_json(spark, data, VIEW_SCHEMA)
 
 
+def _or_empty(spark: SparkSession, df: DataFrame | None, schema) -> DataFrame:
+    """The result, or an empty one of the same shape when the stream had no input."""
+    return df if df is not None else spark.createDataFrame([], schema)
+
+
 def _metrics_snapshot(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     run = workspace.run_folder(spark, job)
     root = workspace.sub(run, "snapshots")
     sinks.await_all(sinks.start_snapshots(stream, root, workspace.sub(run, "checkpoint")))
-    return sinks.read_latest_snapshot(spark, root)
+    return _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
 
 
 def running_engagement_metrics(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest") -> DataFrame:
@@ -232,14 +237,12 @@ def running_engagement_updates(spark: SparkSession, tables_dir: str) -> DataFram
     run = workspace.run_folder(spark, "running_engagement_updates")
     root = workspace.sub(run, "changes")
     views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE))
+    metrics = state.running_engagement_metrics(views, sort=False)
     with state.state_store(spark, state.ROCKSDB_PROVIDER):
-        q = sinks.start_changelog(
-            state.running_engagement_metrics(views, sort=False), root, workspace.sub(run, "checkpoint")
-        )
+        q = sinks.start_changelog(metrics, root, workspace.sub(run, "checkpoint"))
     sinks.await_all(q)
-    return sinks.fold_changelog(spark, root, ["key", "category"]).select(
-        "key", "category", "avgWatchTime", "TotalViewed", "likes"
-    )
+    folded = _or_empty(spark, sinks.fold_changelog(spark, root, ["key", "category"]), metrics.schema)
+    return folded.select("key", "category", "avgWatchTime", "TotalViewed", "likes")
 
 
 def streaming_liked_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,5 +297,5 @@ def latest_weather_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     root = workspace.sub(run, "table")
     stream = decode_weather(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE), keep=("timestamp", "partition", "offset"))
     sinks.await_all(sinks.start_merge(stream, root, workspace.sub(run, "checkpoint"), merge_newest))
-    table = sinks.read_latest_snapshot(spark, root)
+    table = _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
     return table.select(*OBSERVATION_SCHEMA.fieldNames())

@@ -10,7 +10,6 @@ partition, offset, timestamp and timestampType):
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -75,12 +74,20 @@ def kafka_read_options(
     return opts
 
 
-def _file_source(path: str) -> tuple[str, dict[str, str]]:
-    """Folder and options for a records path that may name a single file."""
-    if path.endswith(".parquet"):
-        folder, name = posixpath.split(path)
-        return folder, {"pathGlobFilter": name}
-    return path, {}
+def _stream_path(path: str) -> str:
+    """A glob that matches exactly ``path``, a single file or a folder.
+
+    The file stream source rejects a plain file path (it wants a folder as
+    partition base), but a glob is listed instead: a matched file is read as
+    is and a matched folder is read with all its files. A one-character class
+    on the last character makes the path a glob without matching anything
+    else.
+    """
+    path = path.rstrip("/")
+    last = path[-1]
+    if last in "[]{}*?\\":
+        return path
+    return f"{path[:-1]}[{last}]"
 
 
 def read_records(spark: SparkSession, path: str) -> DataFrame:
@@ -118,12 +125,11 @@ def read_topic_stream(
         raise ValueError(f"unknown transport {transport!r}")
     if starting_offsets not in ("earliest",):
         raise ValueError("the files transport always starts from the earliest file")
-    folder, opts = _file_source(source)
-    reader = spark.readStream.schema(RECORD_SCHEMA).options(**opts)
+    reader = spark.readStream.schema(RECORD_SCHEMA)
     reader = reader.option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(_stream_path(source))
 
 
 def publish_records(

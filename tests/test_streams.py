@@ -256,3 +256,38 @@ def test_console_preview_prints_bounded_rows(spark, capfd):
     assert "-- batch 0" in out
     table_lines = [line for line in out.splitlines() if line.startswith("|")]
     assert len(table_lines) == 1 + 3  # header and three rows
+
+
+def test_stream_reads_tables_stored_as_folders(spark):
+    # The same records stored as folders of part files, as large tables are.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("view_records", "meter_records", "weather_records"):
+        read_records(spark, os.path.join(ODD, f"{name}.parquet")).repartition(3).write.parquet(
+            os.path.join(folder, f"{name}.parquet")
+        )
+    data, ckpt = os.path.join(folder, "data"), os.path.join(folder, "ckpt")
+    table = os.path.join(folder, "meter_records.parquet")
+    sinks.await_all(ingest(read_topic_stream(spark, table), decode_meters, data, ckpt))
+    batch = decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet")))
+    assert helpers.multiset(read_json(spark, data, METER_SCHEMA).collect()) == helpers.multiset(batch.collect())
+    counts = {r["topic"]: r["row_count"] for r in streams.streaming_topic_counts(spark, folder).collect()}
+    expected = {}
+    for name in ("view_records", "meter_records", "weather_records"):
+        for r in read_records(spark, os.path.join(ODD, f"{name}.parquet")).groupBy("topic").count().collect():
+            expected[r["topic"]] = r["count"]
+    assert counts == expected
+    metrics = streams.running_engagement_metrics(spark, folder)
+    views = decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet")))
+    assert helpers.multiset(metrics.collect()) == helpers.multiset(engagement.engagement_metrics(views).collect())
+
+
+def test_stream_jobs_on_empty_topics(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for name in ("view_records", "meter_records", "weather_records"):
+        read_records(spark, os.path.join(ODD, f"{name}.parquet")).limit(0).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    assert streams.running_engagement_metrics(spark, folder).count() == 0
+    assert streams.running_engagement_updates(spark, folder).count() == 0
+    assert streams.streaming_liked_ranking(spark, folder).count() == 0
+    assert streams.streaming_topic_counts(spark, folder).count() == 0
+    latest = streams.latest_weather_per_city(spark, folder)
+    assert latest.count() == 0 and latest.columns == OBSERVATION_SCHEMA.fieldNames()
