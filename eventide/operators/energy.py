@@ -214,3 +214,31 @@ def approx_usage_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFr
 
 
 OBSERVATION_COLUMNS = OBSERVATION_SCHEMA.fieldNames()
+
+
+SLOT_SECONDS = 900
+SLOTS_PER_DAY = 86400 // SLOT_SECONDS
+
+
+def reading_gaps(readings: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
+    """Completeness of each meter's reading grid per UTC day.
+
+    A day has ``86400 / slot_seconds`` slots. Per (key, day): readings,
+    covered slots (slots with at least one reading), missing slots, and extra
+    readings (beyond one per covered slot). Readings are first reduced per
+    slot, so a meter with a huge share of rows costs one row per slot.
+    """
+    per_day = 86400 // slot_seconds
+    slots = (
+        readings.filter(F.col("key").isNotNull() & F.col("time").isNotNull())
+        .withColumn("slot", F.floor(F.col("time") / F.lit(slot_seconds)))
+        .groupBy("key", "slot")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("day", F.date_from_unix_date(F.floor(F.col("slot") * F.lit(slot_seconds) / F.lit(86400)).cast("int")))
+    )
+    return slots.groupBy("key", "day").agg(
+        F.sum("n").alias("readings"),
+        F.count(F.lit(1)).alias("covered_slots"),
+        (F.lit(per_day) - F.count(F.lit(1))).alias("missing_slots"),
+        (F.sum("n") - F.count(F.lit(1))).alias("extra_readings"),
+    )

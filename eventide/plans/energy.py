@@ -232,3 +232,10 @@ def daily_usage_timeline(
 def readings_on_day(spark: SparkSession, tables_dir: str, day: str = ANALYSIS_DAY, city: str = ANALYSIS_CITY) -> DataFrame:
     """Pairs of the analysis city whose reading falls on one UTC day."""
     return energy.on_day(city_pairs(spark, tables_dir, city), day)
+
+
+def meter_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per meter and UTC day: readings, covered and missing 15-minute slots
+    and extra readings, each delivered record counted once."""
+    readings = delivered_readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("time").isNotNull())
+    return energy.reading_gaps(_once(readings, ["key", "time"]))

@@ -300,3 +300,18 @@ SELECT 'registered' AS step, count(*) FILTER (WHERE {_STAGE_ONE}) AS row_count F
 UNION ALL SELECT 'stale', count(*) FILTER (WHERE {_STAGE_ONE}) FROM meter_records
 UNION ALL SELECT 'refreshed', count(*) FROM meter_records
 """
+
+_METERS_WITH_IDS = f"""
+SELECT {_METER_FIELDS.format(usage=_real('p[3]'))}, topic, "partition", "offset"
+FROM (SELECT key, topic, "partition", "offset", string_split(decode(value), ',') AS p FROM meter_records)
+"""
+
+METER_READING_GAPS_SQL = f"""
+WITH once AS (SELECT DISTINCT topic, "partition", "offset", key, time FROM ({_METERS_WITH_IDS})
+              WHERE key IS NOT NULL AND time IS NOT NULL),
+     slots AS (SELECT key, floor(time / 900) AS slot, count(*) AS n FROM once GROUP BY key, slot)
+SELECT key, DATE '1970-01-01' + CAST(floor(slot * 900 / 86400) AS INTEGER) AS day,
+       CAST(sum(n) AS BIGINT) AS readings, count(*) AS covered_slots,
+       96 - count(*) AS missing_slots, CAST(sum(n) - count(*) AS BIGINT) AS extra_readings
+FROM slots GROUP BY key, day
+"""

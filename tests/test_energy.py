@@ -244,3 +244,16 @@ def test_other_cities(spark, city):
     expected = set(_brute_pairs(spark, ODD, city=city))
     got = {tuple(r)[:-1] for r in jobs.city_energy_weather(spark, ODD, city=city).collect()}
     assert got == expected
+
+
+@pytest.mark.parametrize("tables", [SF01, ODD])
+def test_meter_reading_gaps(spark, tables):
+    once = [r for r in _delivered_once(spark, tables) if r["key"] is not None and r["time"] is not None]
+    slots = defaultdict(lambda: defaultdict(int))
+    for r in once:
+        slot = r["time"] // 900
+        day = dt.date(1970, 1, 1) + dt.timedelta(days=(slot * 900) // 86400)
+        slots[(r["key"], day)][slot] += 1
+    got = {(r["key"], r["day"]): tuple(r)[2:] for r in jobs.meter_reading_gaps(spark, tables).collect()}
+    expected = {k: (sum(v.values()), len(v), 96 - len(v), sum(v.values()) - len(v)) for k, v in slots.items()}
+    assert got == expected

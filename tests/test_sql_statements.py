@@ -43,6 +43,7 @@ STATEMENTS = [
     (sql.UNREGISTERED_METERS_SQL, registry.unregistered_meters),
     (sql.METER_LOCATION_MISMATCHES_SQL, registry.meter_location_mismatches),
     (sql.LANDED_TABLE_REFRESH_SQL, streams.landed_table_refresh),
+    (sql.METER_READING_GAPS_SQL, energy.meter_reading_gaps),
 ]
 
 
