@@ -13,6 +13,8 @@ from eventide.schemas import RECORD_ID
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+# With RocksDB, checkpoint each batch's changes rather than a full copy of the state.
+_ROCKSDB_SETTINGS = {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}
 
 
 @contextlib.contextmanager
@@ -20,21 +22,27 @@ def state_store(spark: SparkSession, provider: str | None) -> Iterator[None]:
     """Start queries inside this block with another state store provider.
 
     The provider is recorded in each query's checkpoint when it starts, so the
-    session setting is restored afterwards. Use RocksDB for state that does not
-    fit in executor memory.
+    session settings are restored afterwards. Use RocksDB for state that does
+    not fit in executor memory; it is started with changelog checkpointing, so
+    each batch persists only what changed.
     """
     if provider is None:
         yield
         return
-    previous = spark.conf.get(_PROVIDER_KEY, None)
-    spark.conf.set(_PROVIDER_KEY, provider)
+    settings = {_PROVIDER_KEY: provider}
+    if provider == ROCKSDB_PROVIDER:
+        settings.update(_ROCKSDB_SETTINGS)
+    previous = {k: spark.conf.get(k, None) for k in settings}
+    for k, v in settings.items():
+        spark.conf.set(k, v)
     try:
         yield
     finally:
-        if previous is None:
-            spark.conf.unset(_PROVIDER_KEY)
-        else:
-            spark.conf.set(_PROVIDER_KEY, previous)
+        for k, v in previous.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
 
 
 def running_engagement_metrics(views: DataFrame, sort: bool = True) -> DataFrame:
