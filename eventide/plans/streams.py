@@ -143,17 +143,26 @@ def resume_ingest_after_restart(
 ) -> DataFrame:
     """Stop the meter ingest mid-stream and restart it from its checkpoint.
 
-    The topic is laid out as ``files`` files taken one per micro-batch; the
-    ingest is stopped after ``stop_after`` batches, restarted with the same
+    The stream takes a share of the topic's files per micro-batch; the ingest
+    is stopped after ``stop_after`` batches, restarted with the same
     checkpoint and folder ``restarts`` times, and finally run to the end. The
-    landed folder is returned: every record exactly once.
+    landed folder is returned: every record exactly once. A topic table
+    stored as a single file is first laid out as ``files`` files in offset
+    order so that it spans several micro-batches; a table already stored as
+    many files is read where it is.
     """
     run = workspace.run_folder(spark, "resume_ingest_after_restart")
     topic, data, ckpt = (workspace.sub(run, p) for p in ("topic", "data", "checkpoint"))
-    _publish_in_order(records(spark, tables_dir, METER_TOPIC_TABLE), topic, files)
+    raw = records(spark, tables_dir, METER_TOPIC_TABLE)
+    stored_files = len(raw.inputFiles())
+    if stored_files >= files:
+        topic, per_trigger = table_path(tables_dir, METER_TOPIC_TABLE), max(1, stored_files // files)
+    else:
+        _publish_in_order(raw, topic, files)
+        per_trigger = 1
 
     def start(available_now: bool = True):
-        stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+        stream = read_topic_stream(spark, topic, max_files_per_trigger=per_trigger)
         return ingest(stream, decode_meters, data, ckpt, available_now=available_now)
 
     for _ in range(restarts):

@@ -291,3 +291,13 @@ def test_stream_jobs_on_empty_topics(spark):
     assert streams.streaming_topic_counts(spark, folder).count() == 0
     latest = streams.latest_weather_per_city(spark, folder)
     assert latest.count() == 0 and latest.columns == OBSERVATION_SCHEMA.fieldNames()
+
+
+def test_resume_reads_multi_file_tables_in_place(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    read_records(spark, os.path.join(ODD, "meter_records.parquet")).repartition(16).write.parquet(
+        os.path.join(folder, "meter_records.parquet")
+    )
+    landed = streams.resume_ingest_after_restart(spark, folder)
+    batch = decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet")))
+    assert helpers.multiset(landed.collect()) == helpers.multiset(batch.collect())
