@@ -2,10 +2,11 @@
 
 Readings and observations are paired on the epoch second: an inner,
 many-to-many equi-join where nulls never match. The observation side (one
-city, or all polls) is far smaller than the readings, so with adaptive query
-execution Spark measures it at run time and broadcasts it when it is under the
-broadcast threshold, falling back to a shuffle join otherwise; the readings
-are never shuffled for the pairing itself.
+city, or all polls) is normally far smaller than the readings. Callers that
+have counted it pass ``broadcast_observations`` so the readings are joined in
+place, with no shuffle for the pairing; otherwise Spark chooses the strategy
+and falls back to a sort-merge join whose skewed partitions adaptive
+execution splits.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from eventide.functions.fields import real_field
 from eventide.functions.time import DEFAULT_TIME_PATTERN, day_bounds, epoch_day, format_epoch, hour_start
 from eventide.operators.relational import align_time_column, earliest_n, filter_key
-from eventide.schemas import METER_SCHEMA, OBSERVATION_FIELDS, OBSERVATION_SCHEMA, PAIR_COLUMNS
+from eventide.schemas import METER_SCHEMA, OBSERVATION_FIELDS, PAIR_COLUMNS
 
 READING_ORDER = METER_SCHEMA.fieldNames()[1:2] + ["key"] + METER_SCHEMA.fieldNames()[2:]
 OBSERVATION_ORDER = ["localtime_epoch", "key"] + [c for c in OBSERVATION_FIELDS if c != "localtime_epoch"]
@@ -213,17 +214,15 @@ def approx_usage_quantiles(readings: DataFrame, accuracy: int = 10000) -> DataFr
     )
 
 
-OBSERVATION_COLUMNS = OBSERVATION_SCHEMA.fieldNames()
-
-
+# Meter readings are expected once per 15-minute slot.
 SLOT_SECONDS = 900
-SLOTS_PER_DAY = 86400 // SLOT_SECONDS
 
 
 def reading_gaps(readings: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataFrame:
     """Completeness of each meter's reading grid per UTC day.
 
-    A day has ``86400 / slot_seconds`` slots. Per (key, day): readings,
+    A day has ``86400 / slot_seconds`` slots (``slot_seconds`` must divide a
+    day). Per (key, day): readings,
     covered slots (slots with at least one reading), missing slots, and extra
     readings (beyond one per covered slot). Readings are first reduced per
     slot, so a meter with a huge share of rows costs one row per slot.
