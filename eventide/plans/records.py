@@ -13,12 +13,13 @@ from eventide.functions.encode import encode_delimited, encode_weather_json
 from eventide.functions.time import ntz_to_epoch_seconds
 from eventide.operators import quality
 from eventide.operators.relational import non_null_count, row_count_by
-from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records
+from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
+from eventide import workspace
 from eventide.sources.landed import register_table
 from eventide.sources.topics import publish_records
 
 QUARANTINE_TABLE = "meter_quarantine"
-from eventide import workspace
+EVENTS_TABLE = "events"
 
 
 def views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def stand_in_views(events: DataFrame) -> DataFrame:
 
 def encode_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared events encoded as keyed view records that decode back exactly."""
-    events = spark.read.parquet(f"{tables_dir.rstrip('/')}/events.parquet")
+    events = spark.read.parquet(table_path(tables_dir, EVENTS_TABLE))
     return encode_delimited(
         stand_in_views(events), "key", ["time", "category", "watchTime", "liked"], keep=("event_id",)
     )
