@@ -109,11 +109,21 @@ def start_merge(
     overwrites whatever its failed attempt left, so replays are exact.
     """
 
+    # The version this run wrote last: later batches read that folder directly
+    # instead of listing every version; after a (re)start the first batch looks
+    # the newest earlier version up once.
+    written: dict[str, int] = {}
+
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        current = read_latest_snapshot(spark, root, before=batch_id)
+        last = written.get("version")
+        if last is not None and last < batch_id:
+            current = spark.read.parquet(sub(root, f"{VERSION}={last}"))
+        else:
+            current = read_latest_snapshot(spark, root, before=batch_id)
         merged = merge(current, batch)
         merged.write.mode("overwrite").parquet(sub(root, f"{VERSION}={batch_id}"))
+        written["version"] = batch_id
 
     writer = stream.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)
