@@ -301,3 +301,18 @@ def test_resume_reads_multi_file_tables_in_place(spark):
     landed = streams.resume_ingest_after_restart(spark, folder)
     batch = decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet")))
     assert helpers.multiset(landed.collect()) == helpers.multiset(batch.collect())
+
+
+def test_sql_over_landed_tables(spark):
+    streams.land_view_stream(spark, ODD)
+    streams.land_meter_stream(spark, ODD)
+    by_sql = spark.sql(
+        f"SELECT category, 1 AS liked, avg(watchTime) AS avgWatchTime, count(*) AS likes "
+        f"FROM {streams.VIEW_TABLE} WHERE liked = 1 GROUP BY category"
+    )
+    batch = decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet")))
+    assert helpers.multiset(by_sql.collect()) == helpers.multiset(engagement.liked_category_ranking(batch).collect())
+    keyed = spark.sql(f"SELECT count(key) FROM {streams.VIEW_TABLE}").first()[0]
+    assert keyed == batch.filter(F.col("key").isNotNull()).count()
+    times = spark.sql(f"SELECT DISTINCT time FROM {streams.METER_TABLE}").count()
+    assert times == decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet"))).select("time").distinct().count()
