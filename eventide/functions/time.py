@@ -62,6 +62,10 @@ def day_bounds(day: _dt.date | str) -> tuple[int, int]:
     return start, start + 86400
 
 
-def utc_midnight(day: _dt.date | str) -> Column:
-    """Midnight UTC of a date, as a TIMESTAMP literal."""
+def utc_midnight(day: _dt.date | str | None = None) -> Column:
+    """Midnight UTC of a date, as a TIMESTAMP; of the current UTC date when
+    ``day`` is None (fixed once per query, like ``current_timestamp``)."""
+    if day is None:
+        today = F.floor(F.unix_seconds(F.current_timestamp()) / F.lit(86400))
+        return F.timestamp_seconds(today * F.lit(86400))
     return F.timestamp_seconds(F.lit(day_bounds(day)[0]))

@@ -119,8 +119,9 @@ def format_reading_time(spark: SparkSession, tables_dir: str, pattern: str = DEF
     return meters(spark, tables_dir).withColumn("time_label", format_epoch(F.col("time"), pattern))
 
 
-def stamp_run_date(spark: SparkSession, tables_dir: str, as_of: str = RUN_DATE) -> DataFrame:
-    """Every reading with time replaced by midnight UTC of the run date."""
+def stamp_run_date(spark: SparkSession, tables_dir: str, as_of: str | None = RUN_DATE) -> DataFrame:
+    """Every reading with time replaced by midnight UTC of the run date
+    (today's date when ``as_of`` is None)."""
     return meters(spark, tables_dir).select(
         "key", utc_midnight(as_of).alias("time"), "usage", "userId", "location"
     )

@@ -257,3 +257,11 @@ def test_meter_reading_gaps(spark, tables):
     got = {(r["key"], r["day"]): tuple(r)[2:] for r in jobs.meter_reading_gaps(spark, tables).collect()}
     expected = {k: (sum(v.values()), len(v), 96 - len(v), sum(v.values()) - len(v)) for k, v in slots.items()}
     assert got == expected
+
+
+def test_stamp_today_is_utc_midnight(spark):
+    stamped = jobs.stamp_run_date(spark, SF01, as_of=None).select("time").distinct().collect()
+    assert len(stamped) == 1
+    seconds = stamped[0][0].timestamp()
+    today = dt.datetime.now(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0).timestamp()
+    assert seconds % 86400 == 0 and abs(seconds - today) <= 86400
