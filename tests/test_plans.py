@@ -3,7 +3,7 @@ import io
 
 import pytest
 
-from eventide.plans import energy, engagement, modeling, records
+from eventide.plans import energy, engagement, modeling, records, registry
 from tests.conftest import SF001
 
 BATCH_JOBS = [
@@ -19,6 +19,8 @@ BATCH_JOBS = [
     energy.join_readings_observations, energy.location_aware_energy_weather, energy.locations_with_weather,
     energy.city_energy_weather, energy.city_energy_weather_capped, energy.usage_timeline, energy.readings_on_day,
     modeling.hash_train_test_split, modeling.split_sizes, modeling.usage_model_per_city,
+    energy.meter_reading_gaps, records.record_lateness_report,
+    registry.unregistered_meters, registry.meter_location_mismatches,
 ]
 
 
@@ -53,3 +55,11 @@ def test_scans_read_only_needed_columns(spark):
     assert "ReadSchema: struct<key:binary,value:binary>" in text
     text = plan_text(records.view_key_count(spark, SF001))
     assert "ReadSchema: struct<key:binary>" in text
+
+
+def test_checked_pairing_broadcasts_small_observations(spark):
+    df = energy.city_energy_weather(spark, SF001)
+    df.count()
+    text = plan_text(df)
+    assert text.count("BroadcastHashJoin") >= 2
+    assert "SortMergeJoin" not in text
