@@ -316,3 +316,15 @@ def test_sql_over_landed_tables(spark):
     assert keyed == batch.filter(F.col("key").isNotNull()).count()
     times = spark.sql(f"SELECT DISTINCT time FROM {streams.METER_TABLE}").count()
     assert times == decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet"))).select("time").distinct().count()
+
+
+def test_redelivery_removal_with_watermark(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = read_topic_stream(spark, os.path.join(ODD, "meter_records.parquet"))
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    sinks.await_all(sinks.start_file_sink(state.drop_redelivered(stream, watermark="2 hours"), out, ckpt))
+    got = spark.read.parquet(out)
+    batch = read_records(spark, os.path.join(ODD, "meter_records.parquet"))
+    # One micro-batch: the watermark drops nothing, so every record id appears exactly once.
+    assert got.count() == batch.select("topic", "partition", "offset").distinct().count()
+    assert got.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count() == 0
