@@ -32,8 +32,14 @@ DELIVERED_TABLE = "delivered_records"
 # Stage boundary used when landing the meter topic in two drops.
 STAGE_BOUNDARY = _dt.datetime(2024, 11, 16, tzinfo=_dt.timezone.utc)
 
+# Files per micro-batch when replaying a topic table: with ~128 MB files a
+# batch stays near 128 GB, so state updates and sink commits stay incremental
+# and a failed batch redoes a bounded amount of work.
+FILES_PER_TRIGGER = 1000
+
 
 def _topic(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> DataFrame:
+    kwargs.setdefault("max_files_per_trigger", FILES_PER_TRIGGER)
     return read_topic_stream(spark, table_path(tables_dir, name), **kwargs)
 
 
