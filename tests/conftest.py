@@ -35,8 +35,3 @@ def duck(tables_dir):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
-
-
-@pytest.fixture(scope="session")
-def scratch():
-    return tempfile.mkdtemp(prefix="run-", dir="/tmp")
