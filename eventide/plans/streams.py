@@ -37,6 +37,10 @@ STAGE_BOUNDARY = _dt.datetime(2024, 11, 16, tzinfo=_dt.timezone.utc)
 # and a failed batch redoes a bounded amount of work.
 FILES_PER_TRIGGER = 1000
 
+# Complete-mode snapshots kept per run: the newest, and the one before it for
+# readers still on it.
+SNAPSHOT_VERSIONS = 2
+
 
 def _topic(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> DataFrame:
     kwargs.setdefault("max_files_per_trigger", FILES_PER_TRIGGER)
@@ -219,7 +223,10 @@ def engagement_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda: decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE)),
         lambda views: land_json(views, data, workspace.sub(run, "checkpoint")),
         lambda views: sinks.start_snapshots(
-            state.running_engagement_metrics(views), workspace.sub(run, "metrics"), workspace.sub(run, "metrics_checkpoint")
+            state.running_engagement_metrics(views),
+            workspace.sub(run, "metrics"),
+            workspace.sub(run, "metrics_checkpoint"),
+            keep_versions=SNAPSHOT_VERSIONS,
         ),
     )
     sinks.await_all(*queries)
@@ -234,7 +241,7 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, schema) -> DataFrame:
 def _metrics_snapshot(spark: SparkSession, stream: DataFrame, job: str) -> DataFrame:
     run = workspace.run_folder(spark, job)
     root = workspace.sub(run, "snapshots")
-    sinks.await_all(sinks.start_snapshots(stream, root, workspace.sub(run, "checkpoint")))
+    sinks.await_all(sinks.start_snapshots(stream, root, workspace.sub(run, "checkpoint"), keep_versions=SNAPSHOT_VERSIONS))
     return _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
 
 

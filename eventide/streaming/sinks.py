@@ -31,6 +31,12 @@ def _start(writer, checkpoint: str, name: str | None, available_now: bool, proce
     return writer.start()
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder through Hadoop's file system API (any storage scheme)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
 def start_snapshots(
     stream: DataFrame,
     root: str,
@@ -39,11 +45,24 @@ def start_snapshots(
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
-    """Write each trigger's complete result as a new version under ``root``."""
+    """Write each trigger's complete result as a new version under ``root``.
+
+    With ``keep_versions`` a long-running query keeps only that many of the
+    newest versions it has written itself in this run; older ones it wrote are
+    removed once a newer one is complete. Versions from other runs are never
+    touched.
+    """
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(sub(root, f"{VERSION}={batch_id}"))
+        if batch_id not in written:
+            written.append(batch_id)
+        if keep_versions is not None:
+            while len(written) > keep_versions:
+                _delete(batch.sparkSession, sub(root, f"{VERSION}={written.pop(0)}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)

@@ -328,3 +328,18 @@ def test_redelivery_removal_with_watermark(spark):
     # One micro-batch: the watermark drops nothing, so every record id appears exactly once.
     assert got.count() == batch.select("topic", "partition", "offset").distinct().count()
     assert got.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count() == 0
+
+
+def test_snapshot_retention_keeps_newest_versions(spark):
+    folder, topic = _topic_folder(spark, "view_records", 5)
+    views = decode_views(read_topic_stream(spark, topic, max_files_per_trigger=1))
+    root, ckpt = os.path.join(folder, "snap"), os.path.join(folder, "ckpt")
+    # A version left by an earlier run (made up for the test) must survive.
+    spark.createDataFrame([("x",)], "key string").write.parquet(os.path.join(root, "version=-1"))
+    q = sinks.start_snapshots(state.running_engagement_metrics(views), root, ckpt, keep_versions=2)
+    sinks.await_all(q)
+    versions = sorted(int(n.split("=")[1]) for n in os.listdir(root) if n.startswith("version="))
+    assert versions == [-1, 3, 4]
+    expected = engagement.engagement_metrics(decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet"))))
+    latest = spark.read.parquet(os.path.join(root, "version=4"))
+    assert helpers.multiset(latest.collect()) == helpers.multiset(expected.collect())
