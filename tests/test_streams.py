@@ -86,7 +86,8 @@ def test_latest_weather_merge_across_batches(spark):
     folder, topic = _topic_folder(spark, "weather_records", 5)
     stream = decode_weather(read_topic_stream(spark, topic, max_files_per_trigger=1), keep=("timestamp", "partition", "offset"))
     root, ckpt = os.path.join(folder, "table"), os.path.join(folder, "ckpt")
-    sinks.await_all(sinks.start_merge(stream, root, ckpt, streams.merge_newest))
+    sinks.await_all(sinks.start_merge(stream, root, ckpt, streams.merge_newest, keep_versions=2))
+    assert len([n for n in os.listdir(root) if n.startswith("version=")]) == 2
     got = {r["key"]: tuple(r) for r in sinks.read_latest_snapshot(spark, root).select(*OBSERVATION_SCHEMA.fieldNames()).collect()}
     rows = decode_weather(read_records(spark, os.path.join(ODD, "weather_records.parquet")), keep=("timestamp", "partition", "offset")).collect()
     best = {}
