@@ -318,6 +318,8 @@ def latest_weather_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = workspace.run_folder(spark, "latest_weather_per_city")
     root = workspace.sub(run, "table")
     stream = decode_weather(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE), keep=("timestamp", "partition", "offset"))
-    sinks.await_all(sinks.start_merge(stream, root, workspace.sub(run, "checkpoint"), merge_newest))
+    sinks.await_all(
+        sinks.start_merge(stream, root, workspace.sub(run, "checkpoint"), merge_newest, keep_versions=SNAPSHOT_VERSIONS)
+    )
     table = _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
     return table.select(*OBSERVATION_SCHEMA.fieldNames())

@@ -119,30 +119,37 @@ def start_merge(
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    keep_versions: int | None = None,
 ) -> StreamingQuery:
     """Merge each micro-batch into a versioned table under ``root``.
 
     ``merge(current, batch)`` returns the new table; ``current`` is the newest
     version written by an earlier batch (None before the first one). A batch
     replayed after a failure is merged into the same earlier version again and
-    overwrites whatever its failed attempt left, so replays are exact.
+    overwrites whatever its failed attempt left, so replays are exact. With
+    ``keep_versions`` (at least 1) only that many of the newest versions this
+    run wrote are kept.
     """
 
     # The version this run wrote last: later batches read that folder directly
     # instead of listing every version; after a (re)start the first batch looks
     # the newest earlier version up once.
-    written: dict[str, int] = {}
+    written: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        last = written.get("version")
+        last = written[-1] if written else None
         if last is not None and last < batch_id:
             current = spark.read.parquet(sub(root, f"{VERSION}={last}"))
         else:
             current = read_latest_snapshot(spark, root, before=batch_id)
         merged = merge(current, batch)
         merged.write.mode("overwrite").parquet(sub(root, f"{VERSION}={batch_id}"))
-        written["version"] = batch_id
+        if batch_id not in written:
+            written.append(batch_id)
+        if keep_versions is not None:
+            while len(written) > max(1, keep_versions):
+                _delete(spark, sub(root, f"{VERSION}={written.pop(0)}"))
 
     writer = stream.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)
