@@ -265,3 +265,19 @@ def test_stamp_today_is_utc_midnight(spark):
     seconds = stamped[0][0].timestamp()
     today = dt.datetime.now(dt.timezone.utc).replace(hour=0, minute=0, second=0, microsecond=0).timestamp()
     assert seconds % 86400 == 0 and abs(seconds - today) <= 86400
+
+
+def test_sentinel_is_exact_text(spark):
+    from eventide.functions.decode import decode_meters
+    from eventide.schemas import RECORD_SCHEMA
+
+    # Payloads made up for the test: only the exact text 'Null' is a sentinel.
+    payloads = ["1,7,Null,A", "2,7,null,A", "3,7, Null,A", "4,7,,A", "5,7", "6,7,0.5,A", None]
+    raw = spark.createDataFrame(
+        [(b"7", None if p is None else p.encode(), "t", 0, i, None, 0) for i, p in enumerate(payloads)], RECORD_SCHEMA
+    )
+    got = sorted((tuple(r) for r in energy.drop_usage_sentinel(decode_meters(raw, raw_usage=True)).collect()), key=repr)
+    assert got == sorted([
+        ("7", 2, None, 7, "A"), ("7", 3, None, 7, "A"), ("7", 4, None, 7, "A"),
+        ("7", 5, None, 7, None), ("7", 6, 0.5, 7, "A"), ("7", None, None, None, None),
+    ], key=repr)
