@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from eventide.operators import registry
-from eventide.plans.inputs import table_path
-from eventide.plans.records import meters
+from eventide.operators.relational import distinct_records
+from eventide.plans.inputs import METER_TOPIC_TABLE, records, table_path
+from eventide.plans.records import meters, observations
+from eventide.functions.decode import decode_meters
+from eventide.schemas import RECORD_ID
 
 SITES_TABLE = "meter_sites"
 
@@ -25,3 +28,16 @@ def meter_location_mismatches(spark: SparkSession, tables_dir: str) -> DataFrame
     """Registered meters whose sent location label disagrees with the registry
     (ignoring case and surrounding spaces), with the readings per label."""
     return registry.location_mismatches(meters(spark, tables_dir), sites(spark, tables_dir))
+
+
+def usage_per_registered_location(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly usage per registered location, under canonical city names.
+
+    Each delivered reading counts once and is attributed to the location its
+    meter is registered at; registry spellings are matched to the weather
+    documents' city names ignoring case and surrounding spaces.
+    """
+    decoded = decode_meters(records(spark, tables_dir, METER_TOPIC_TABLE), keep=RECORD_ID)
+    once = distinct_records(decoded, ["key", "time", "usage"]).select("key", "time", "usage")
+    names = observations(spark, tables_dir).select("name")
+    return registry.hourly_usage_by_registered_location(once, sites(spark, tables_dir), names)
