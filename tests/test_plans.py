@@ -20,7 +20,7 @@ BATCH_JOBS = [
     energy.city_energy_weather, energy.city_energy_weather_capped, energy.usage_timeline, energy.readings_on_day,
     modeling.hash_train_test_split, modeling.split_sizes, modeling.usage_model_per_city,
     energy.meter_reading_gaps, records.record_lateness_report,
-    registry.unregistered_meters, registry.meter_location_mismatches,
+    registry.unregistered_meters, registry.meter_location_mismatches, registry.usage_per_registered_location,
 ]
 
 
