@@ -23,6 +23,7 @@ def _obs_row(key, epoch, temp_f=None, name=None):
 
 
 def test_join_and_locations_hand_case(spark):
+    # Readings and observations made up for the test.
     readings = spark.createDataFrame(
         [("1", 100, 0.1, 1, "Pune"), ("2", 100, 0.2, 2, "Fullerton"), ("3", 101, 0.3, 3, "Los Angeles"), ("4", None, 0.4, 4, "Pune")],
         METER_SCHEMA,
