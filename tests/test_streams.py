@@ -344,3 +344,28 @@ def test_snapshot_retention_keeps_newest_versions(spark):
     expected = engagement.engagement_metrics(decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet"))))
     latest = spark.read.parquet(os.path.join(root, "version=4"))
     assert helpers.multiset(latest.collect()) == helpers.multiset(expected.collect())
+
+
+def test_fan_out_queries_progress_independently(spark):
+    folder, topic = _topic_folder(spark, "view_records", 4)
+    data, archive_ckpt = os.path.join(folder, "data"), os.path.join(folder, "archive_ckpt")
+    metrics_root, metrics_ckpt = os.path.join(folder, "metrics"), os.path.join(folder, "metrics_ckpt")
+
+    def views():
+        return decode_views(read_topic_stream(spark, topic, max_files_per_trigger=1))
+
+    def start_live(v):
+        return sinks.start_snapshots(state.running_engagement_metrics(v), metrics_root, metrics_ckpt)
+
+    archive, live = sinks.fan_out(views, lambda v: ingest(v, lambda d: d, data, archive_ckpt), start_live)
+    stop_after_batches(live, 1)
+    sinks.await_all(archive)
+    batch = decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet")))
+    # The archive finished although the live view was stopped early.
+    assert helpers.multiset(read_json(spark, data, VIEW_SCHEMA).collect()) == helpers.multiset(batch.collect())
+    partial = sinks.read_latest_snapshot(spark, metrics_root)
+    assert partial.agg(F.sum("TotalViewed")).first()[0] < batch.count()
+    # Restarting the live view resumes from its own checkpoint to the full totals.
+    sinks.await_all(start_live(views()))
+    expected = engagement.engagement_metrics(batch)
+    assert helpers.multiset(sinks.read_latest_snapshot(spark, metrics_root).collect()) == helpers.multiset(expected.collect())
