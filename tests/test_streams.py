@@ -369,3 +369,39 @@ def test_fan_out_queries_progress_independently(spark):
     sinks.await_all(start_live(views()))
     expected = engagement.engagement_metrics(batch)
     assert helpers.multiset(sinks.read_latest_snapshot(spark, metrics_root).collect()) == helpers.multiset(expected.collect())
+
+
+def test_late_older_observation_never_replaces_newer(spark):
+    import datetime as dt
+
+    cols = ["key", "localtime_epoch", "temp_f", "timestamp", "partition", "offset"]
+    ts = dt.datetime(2024, 11, 2, tzinfo=dt.timezone.utc)
+    # Observations made up for the test.
+    current = spark.createDataFrame([("A B", 200, 70.0, ts, 0, 5)], cols)
+    late = spark.createDataFrame([("A B", 100, 50.0, ts + dt.timedelta(hours=2), 0, 9), ("C D", 150, 60.0, ts, 1, 1)], cols)
+    merged = {r["key"]: (r["localtime_epoch"], r["temp_f"]) for r in streams.merge_newest(current, late).collect()}
+    assert merged == {"A B": (200, 70.0), "C D": (150, 60.0)}
+    tie = spark.createDataFrame([("A B", 200, 71.0, ts + dt.timedelta(seconds=1), 0, 6)], cols)
+    assert streams.merge_newest(current, tie).first()["temp_f"] == 71.0
+
+
+def test_current_conditions_resume_after_restart(spark):
+    folder, topic = _topic_folder(spark, "weather_records", 5)
+    root, ckpt = os.path.join(folder, "table"), os.path.join(folder, "ckpt")
+
+    def start():
+        stream = decode_weather(read_topic_stream(spark, topic, max_files_per_trigger=1), keep=("timestamp", "partition", "offset"))
+        return sinks.start_merge(stream, root, ckpt, streams.merge_newest)
+
+    stop_after_batches(start(), 2)
+    sinks.await_all(start())
+    got = {r["key"]: tuple(r) for r in sinks.read_latest_snapshot(spark, root).select(*OBSERVATION_SCHEMA.fieldNames()).collect()}
+    rows = decode_weather(read_records(spark, os.path.join(ODD, "weather_records.parquet")), keep=("timestamp", "partition", "offset")).collect()
+    best = {}
+    for r in rows:
+        if r["key"] is None or r["localtime_epoch"] is None:
+            continue
+        rank = (r["localtime_epoch"], r["timestamp"], r["partition"], r["offset"])
+        if r["key"] not in best or rank > best[r["key"]][0]:
+            best[r["key"]] = (rank, tuple(r)[:24])
+    assert got == {k: v[1] for k, v in best.items()}
