@@ -405,3 +405,21 @@ def test_current_conditions_resume_after_restart(spark):
         if r["key"] not in best or rank > best[r["key"]][0]:
             best[r["key"]] = (rank, tuple(r)[:24])
     assert got == {k: v[1] for k, v in best.items()}
+
+
+def test_redelivery_removal_resumes_after_restart(spark):
+    folder, topic = _topic_folder(spark, "meter_records", 4)
+    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
+    # Deliver the whole topic twice, as a replaying consumer would.
+    read_records(spark, os.path.join(ODD, "meter_records.parquet")).write.mode("append").parquet(topic)
+
+    def start():
+        stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
+        return sinks.start_file_sink(state.drop_redelivered(stream), out, ckpt)
+
+    stop_after_batches(start(), 2)
+    sinks.await_all(start())
+    got = spark.read.parquet(out)
+    batch = read_records(spark, os.path.join(ODD, "meter_records.parquet"))
+    assert got.count() == batch.select("topic", "partition", "offset").distinct().count()
+    assert got.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count() == 0
