@@ -52,6 +52,20 @@ def random_split(df: DataFrame, train_share: float, seed: int) -> tuple[DataFram
     return train, test
 
 
+def train_test_split(
+    df: DataFrame, train_share: float, seed: int, id_cols: Sequence[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """(train, test) frames. With ``id_cols`` the split is a seeded hash of
+    those columns, repeatable whatever the partitioning; without, Spark's
+    seeded ``randomSplit``."""
+    if id_cols is None:
+        return random_split(df, train_share, seed)
+    labelled = hash_split(df, train_share, seed, cols=id_cols)
+    train = labelled.filter(F.col("split") == "train").drop("split")
+    test = labelled.filter(F.col("split") == "test").drop("split")
+    return train, test
+
+
 def split_sizes(split: DataFrame) -> DataFrame:
     """One row: rows on each side of a split and their total."""
     return split.agg(

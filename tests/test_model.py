@@ -112,3 +112,14 @@ def test_random_split_is_complete_and_disjoint(spark):
     b = {r["id"] for r in test.collect()}
     assert not (a & b) and len(a | b) == 2000
     assert abs(len(a) / 2000 - 0.8) < 0.05
+
+
+def test_train_test_split_by_ids_is_repeatable(spark):
+    df = spark.range(3000).withColumn("v", F.col("id") % 11)
+    train, test = model.train_test_split(df, 0.7, 7, id_cols=["id"])
+    again, _ = model.train_test_split(df.repartition(5), 0.7, 7, id_cols=["id"])
+    a = {r["id"] for r in train.collect()}
+    b = {r["id"] for r in test.collect()}
+    assert not (a & b) and len(a | b) == 3000 and abs(len(a) / 3000 - 0.7) < 0.05
+    assert {r["id"] for r in again.collect()} == a
+    assert train.columns == df.columns
