@@ -1,6 +1,7 @@
 """Run one job from the command line.
 
     spark-submit --py-files eventide.zip -m eventide JOB TABLES_DIR [--output PATH] [--format parquet]
+        [--param NAME=VALUE ...]
     python -m eventide --list
 
 Without ``--output`` the first rows are shown. Stream and landing jobs write
@@ -10,6 +11,7 @@ under ``spark.checkpoint.dir``, which must name shared storage.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -17,6 +19,27 @@ from pyspark.sql import SparkSession
 from eventide.jobs import catalog
 
 
+def job_params(job, pairs: list[str]) -> dict[str, object]:
+    """Keyword arguments from NAME=VALUE pairs, typed like each parameter's
+    default (int, float or text)."""
+    signature = inspect.signature(job)
+    params: dict[str, object] = {}
+    for pair in pairs:
+        name, sep, value = pair.partition("=")
+        if not sep or name not in signature.parameters or name in ("spark", "tables_dir"):
+            raise ValueError(f"unknown parameter {pair!r}; {job.__name__} takes {list(signature.parameters)[2:]}")
+        default = signature.parameters[name].default
+        if isinstance(default, bool):
+            params[name] = value.lower() in ("1", "true", "yes")
+        elif isinstance(default, int):
+            params[name] = int(value)
+        elif isinstance(default, float):
+            params[name] = float(value)
+        else:
+            params[name] = value
+    return params
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="eventide", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="job name (see --list)")
@@ -25,6 +48,10 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--format", default="parquet", help="output format (default parquet)")
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
+    parser.add_argument(
+        "--param", action="append", default=[], metavar="NAME=VALUE",
+        help="a job parameter such as city=... or day=2024-11-06 (repeatable)",
+    )
     args = parser.parse_args(argv)
     jobs = catalog()
     if args.list:
@@ -34,8 +61,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in jobs or not args.tables_dir:
         parser.error(f"give a job ({', '.join(sorted(jobs))}) and a tables folder")
+    job = jobs[args.job]
+    try:
+        params = job_params(job, args.param)
+    except ValueError as exc:
+        parser.error(str(exc))
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
-    result = jobs[args.job](spark, args.tables_dir)
+    result = job(spark, args.tables_dir, **params)
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)
     else:
