@@ -14,23 +14,36 @@ from pyspark.sql import functions as F
 from eventide.schemas import OBSERVATION_CURRENT, OBSERVATION_LOCATION
 
 
-def delimited_payload(fields: Sequence[Column | str]) -> Column:
+def delimited_payload(fields: Sequence[Column | str], omit_trailing_nulls: bool = False) -> Column:
     """Comma-join fields as text, writing a null as an empty field.
 
     ``concat_ws`` skips nulls, which would shift later fields, so every field is
     coalesced to the empty string first. Doubles are written in a notation that
-    parses back to the same value.
+    parses back to the same value. With ``omit_trailing_nulls`` nulls after the
+    last set field are left out instead: an absent field decodes to null, so a
+    trailing null text field then round-trips as null rather than as empty.
     """
-    parts = [F.coalesce((F.col(f) if isinstance(f, str) else f).cast("string"), F.lit("")) for f in fields]
+    cols = [(F.col(f) if isinstance(f, str) else f).cast("string") for f in fields]
+    parts = [F.coalesce(c, F.lit("")) for c in cols]
+    if omit_trailing_nulls:
+        kept = []
+        for i, part in enumerate(parts):
+            later_set = F.lit(False)
+            for c in cols[i:]:
+                later_set = later_set | c.isNotNull()
+            kept.append(F.when(later_set, part))
+        parts = kept
     return F.concat_ws(",", *parts)
 
 
-def encode_delimited(df: DataFrame, key: str, fields: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def encode_delimited(
+    df: DataFrame, key: str, fields: Sequence[str], keep: Sequence[str] = (), omit_trailing_nulls: bool = False
+) -> DataFrame:
     """Build binary ``key`` and comma-separated binary ``value`` records."""
     return df.select(
         *keep,
         F.col(key).cast("string").cast("binary").alias("key"),
-        delimited_payload(fields).cast("binary").alias("value"),
+        delimited_payload(fields, omit_trailing_nulls).cast("binary").alias("value"),
     )
 
 

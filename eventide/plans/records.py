@@ -130,10 +130,18 @@ def stand_in_views(events: DataFrame) -> DataFrame:
 
 
 def encode_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Shared events encoded as keyed view records that decode back exactly."""
+    """Shared events encoded as keyed view records that decode back exactly.
+
+    Nulls are empty fields, except that nulls after the last set field are
+    left out, so a row ending in a null category still decodes to null.
+    """
     events = spark.read.parquet(table_path(tables_dir, EVENTS_TABLE))
     return encode_delimited(
-        stand_in_views(events), "key", ["time", "category", "watchTime", "liked"], keep=("event_id",)
+        stand_in_views(events),
+        "key",
+        ["time", "category", "watchTime", "liked"],
+        keep=("event_id",),
+        omit_trailing_nulls=True,
     )
 
 

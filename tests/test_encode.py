@@ -77,3 +77,29 @@ def test_view_round_trip_property(spark, rows):
     # A null category can only come back as an empty field.
     expected = [(k, t, "" if c is None else c, w, lk) for k, t, c, w, lk in rows]
     assert helpers.multiset(back.collect()) == helpers.multiset(expected)
+
+
+def test_view_records_round_trip_on_odd_events(spark):
+    events = spark.read.parquet(os.path.join(ODD, "events.parquet"))
+    expected, unreachable = [], 0
+    for r in stand_in_views(events).collect():
+        row = tuple(r)
+        # A null category followed by a set field can only come back empty.
+        if row[3] is None and (row[4] is not None or row[5] is not None):
+            row = row[:3] + ("",) + row[4:]
+            unreachable += 1
+        expected.append(row)
+    got = [(r["event_id"], *helpers.decode_view(r["key"], r["value"])) for r in encode_view_records(spark, ODD).collect()]
+    assert helpers.multiset(got) == helpers.multiset(expected)
+    assert unreachable < len(expected)
+
+
+def test_trailing_nulls_are_omitted_only_when_asked(spark):
+    # Rows made up for the test.
+    df = spark.createDataFrame([("k", 1.5, None, None, None), ("k", None, None, None, None), ("k", 2.0, None, 3, None)],
+                               "key string, time double, category string, watchTime int, liked int")
+    fields = ["time", "category", "watchTime", "liked"]
+    plain = [bytes(r["value"]).decode() for r in encode_delimited(df, "key", fields).collect()]
+    short = [bytes(r["value"]).decode() for r in encode_delimited(df, "key", fields, omit_trailing_nulls=True).collect()]
+    assert plain == ["1.5,,,", ",,,", "2.0,,3,"]
+    assert short == ["1.5", "", "2.0,,3"]
