@@ -14,3 +14,48 @@ def test_materialize_round_trip(spark):
     assert stored.schema == df.schema
     assert helpers.multiset(stored.collect()) == helpers.multiset(df.collect())
     assert stored.count() == 2
+
+
+class _Conf:
+    def __init__(self):
+        self.values = {}
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+    def set(self, key, value):
+        self.values[key] = value
+
+
+class _Context:
+    def __init__(self, master):
+        self.master = master
+        self.dir = None
+
+    def getCheckpointDir(self):
+        return self.dir
+
+    def setCheckpointDir(self, path):
+        self.dir = path
+
+
+class _Session:
+    """A stand-in session without a checkpoint folder, made up for the test."""
+
+    def __init__(self, master):
+        self.conf = _Conf()
+        self.sparkContext = _Context(master)
+
+
+def test_cluster_sessions_need_a_checkpoint_folder():
+    import pytest
+
+    with pytest.raises(RuntimeError):
+        workspace.checkpoint_root(_Session("yarn"))
+
+
+def test_local_sessions_get_their_own_scratch_folder():
+    session = _Session("local[4]")
+    root = workspace.checkpoint_root(session)
+    assert root and session.conf.get("spark.checkpoint.dir") == root
+    assert workspace.checkpoint_root(session) == root
