@@ -43,3 +43,11 @@ def test_run_job_with_parameter(spark):
     out = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "first")
     assert main(["earliest_readings", SF001, "--param", "n=7", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 7
+
+
+def test_unknown_job_is_a_usage_error():
+    import pytest
+
+    with pytest.raises(SystemExit) as exit_info:
+        main(["no_such_job", SF001])
+    assert exit_info.value.code == 2
