@@ -32,7 +32,7 @@ MAX_EPOCHS = 2
 SEED = 17
 _HASH_RANGE = 1 << 40
 # Documents of a leaf are ordered within buckets of about this many.
-_BUCKET_ROWS = 5000
+_BUCKET_ROWS = 1000
 
 
 def word_count(text: Column) -> Column:
