@@ -32,8 +32,8 @@ from eventide.llm.tokenizers_io import ids_as_bytes, share_tokenizer, tokenizer_
 COUNTS = (60, 30, 20, 15, 12, 10, 8, 7, 6, 5, 4, 3, 2, 1)
 BITS = (1, 2, 3, 4, 5, 6, 7, 8, 10, 12, 15, 20, 30, 60)
 LOW, HIGH = 14, 15
-BLOCK_IDS = 512
-_BATCH_CHARS = 2_000_000
+BLOCK_IDS = 128
+_BATCH_CHARS = 500_000
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
 

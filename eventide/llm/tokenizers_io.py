@@ -18,7 +18,10 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 # Remembered words per Python worker; about 200 bytes each.
-MEMO_WORDS = 900_000
+MEMO_WORDS = 1_300_000
+
+# ASCII marks that never belong to the word before them; an apostrophe may.
+_END_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -35,7 +38,7 @@ def share_tokenizer(spark: SparkSession, path: str):
 def _solid(char: str) -> bool:
     """A letter, digit, mark of punctuation or symbol: never white space and
     never joined to a space before it."""
-    return unicodedata.category(char)[0] in "LNPS"
+    return char.isalnum() or unicodedata.category(char)[0] in "LNPS"
 
 
 class WordEncoder:
@@ -64,14 +67,19 @@ class WordEncoder:
         return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
 
     def learn(self, parts: set[str]) -> dict[str, object]:
-        """Values of new parts, without those that must not stand alone."""
-        good = []
+        """Values of new parts, without those that must not stand alone. Marks
+        that end a word are split from it, so each word is encoded once."""
+        ends: dict[str, tuple[str, str]] = {}
         for part in parts:
             word = part[1:] if part[:1] in (" ", "\n") else part
             if word and _solid(word[0]) and _solid(word[-1]):
-                good.append(part)
-        encoded = self.tokenizer.encode_batch_fast(good, add_special_tokens=False)
-        return {part: self.of_ids(e.ids) for part, e in zip(good, encoded)}
+                stem = part.rstrip(_END_MARKS)
+                ends[part] = (stem, part[len(stem):]) if stem[-1:].isalnum() else (part, "")
+        todo = list({x for pair in ends.values() for x in pair if x and x not in self.memo})
+        encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
+        found = {x: self.of_ids(e.ids) for x, e in zip(todo, encoded)}
+        value = lambda x: found[x] if x in found else self.memo[x]
+        return found | {part: value(stem) + value(marks) for part, (stem, marks) in ends.items() if marks}
 
     def encode(self, texts: list[str], join) -> list:
         """``join`` of the values of each text's parts."""
