@@ -96,6 +96,7 @@ def find_passages(
     judged = workspace.materialize(judged, spark, "passage-suspects")
 
     suspects = judged.filter("suspect = 1").select(F.col("id").alias("_id"), F.col("version").alias("_version"))
+    suspects = small_side(spark, suspects, "passage-texts")
     keyed = texts.withColumn("version", F.xxhash64("text"))
     chosen = keyed.join(suspects, keyed["id"].eqNullSafe(F.col("_id")) & (keyed["version"] == F.col("_version")), "left_semi")
     chosen = chosen.dropDuplicates(["id", "version"]).select(
