@@ -18,7 +18,7 @@ from functools import lru_cache
 from pyspark.sql import SparkSession
 
 # Remembered words per Python worker; about 200 bytes each.
-MEMO_WORDS = 1_300_000
+MEMO_WORDS = 1_900_000
 
 # ASCII marks that never belong to the word before them; an apostrophe may.
 _END_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
