@@ -7,8 +7,8 @@ their rarest word, so passages that many texts share rarely meet.
 
 1. Texts with equal sets collapse into one.
 2. Sets with the same size and the same shared prefix form a group. Members
-   are compared with their group's first set, and groups with one group per
-   prefix shingle: as many comparisons as prefix entries, not as pairs.
+   are compared with a few hubs of their group and of each prefix shingle.
+   Comparisons grow with the prefix entries, not with pairs.
 3. Links join sets into components. Only sets of different components that
    share a prefix shingle are still compared, which makes the result exact.
 
@@ -36,6 +36,11 @@ PERCENT = 80
 # Word frequencies are kept in this many counters, whatever the corpus.
 COUNTERS = 1 << 22
 _SLICE = 1 << 16
+# Sets of every group, and of every posting list, that the others meet first.
+HUBS = 16
+# Every bitmap is also folded to this length, which travels with the postings.
+_SKETCH_BITS = 512
+_WORDS = [f"w{i}" for i in range(_SKETCH_BITS // 64)]
 _MIX = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 
 
@@ -96,11 +101,12 @@ def describe_sets(rows: DataFrame, levels, length: int, percent: int) -> DataFra
     schema = T.StructType([
         rows.schema["id"], T.StructField("size", T.LongType()), T.StructField("print", T.BinaryType()),
         T.StructField("prefix", T.ArrayType(T.LongType())), T.StructField("bits", T.ArrayType(T.LongType())),
+        T.StructField("sketch", T.ArrayType(T.LongType())),
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, prints, prefixes, bitmaps = [], [], [], []
+            sizes, prints, prefixes, bitmaps, sketches = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 words = word_hashes(text)
                 runs = shingles(words, length)
@@ -114,13 +120,16 @@ def describe_sets(rows: DataFrame, levels, length: int, percent: int) -> DataFra
                 prints.append(xxhash.xxh3_128_digest(own.tobytes()) if size else None)
                 keep = prefix_length(size, percent) if size else 0
                 prefixes.append(own[np.argsort(rarest[first], kind="stable")[:keep]].view(np.int64))
-                width = max(64, 1 << (4 * size - 1).bit_length()) if size else 64
+                width = max(_SKETCH_BITS, 1 << (4 * size).bit_length())
                 odd = np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1
-                bitmaps.append(np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64))
+                packed = np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
+                bitmaps.append(packed)
+                sketches.append(np.bitwise_xor.reduce(packed.reshape(-1, _SKETCH_BITS // 64)))
             lists = lambda xs: pa.ListArray.from_arrays(
                 np.append(0, np.cumsum([len(x) for x in xs])).astype(np.int32), np.concatenate([*xs, np.zeros(0, np.int64)]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists(prefixes), lists(bitmaps)],
+                [batch.column("id"), pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), lists(prefixes), lists(bitmaps),
+                 lists(sketches)],
                 names=schema.names)
 
     return rows.mapInArrow(describe, schema)
@@ -145,11 +154,36 @@ def _differing(a: Column, b: Column) -> Column:
     )
 
 
-def _may_link(a: str, b: str, percent: int) -> Column:
-    """True unless sizes or bitmaps prove that two sets do not link."""
-    size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
+def _slack(size_a: Column, size_b: Column, percent: int) -> Column:
+    """Most shingles that only one of two linked sets has; negative if their
+    sizes alone rule out a link."""
     needed = _least_overlap(size_a, size_b, percent)
-    return (F.least(size_a, size_b) >= needed) & (_differing(F.col(f"{a}.bits"), F.col(f"{b}.bits")) <= size_a + size_b - 2 * needed)
+    return F.when(F.least(size_a, size_b) >= needed, size_a + size_b - 2 * needed).otherwise(-1)
+
+
+def _may_link(a: str, b: str, percent: int) -> Column:
+    """True unless sizes or folded bitmaps prove that two postings do not link."""
+    differing = sum(F.bit_count(F.col(f"{a}.{w}").bitwiseXOR(F.col(f"{b}.{w}"))) for w in _WORDS)
+    return differing <= _slack(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
+
+
+def _meet_hubs(lists: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each row with the hubs of its key that may link to it. Hubs are
+    drawn by hash; a cluster has several, so sets near its middle are among
+    them, and most of the cluster links to one."""
+    slot = F.pmod(F.xxhash64("id", "key"), F.lit(HUBS)).alias("slot")
+    hubs = lists.groupBy("key", slot).agg(F.min_by(F.struct("id", "size", *_WORDS), F.xxhash64("key", "id")).alias("hub"))
+    x, y = lists.alias("x"), hubs.select("key", "hub.*").alias("y")
+    met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", percent))
+    return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
+def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs (a, b) that the full bitmaps leave open."""
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+    slack = _slack(F.col("x.size"), F.col("y.size"), percent)
+    return both.filter(_differing(F.col("x.bits"), F.col("y.bits")) <= slack).select("a", "b")
 
 
 def verify_links(rows: DataFrame, pairs: DataFrame, spark: SparkSession, length: int, percent: int) -> DataFrame:
@@ -197,40 +231,32 @@ def find_duplicates(
     described = workspace.materialize(describe_sets(rows, levels, length, percent), spark, "duplicate-described")
 
     distinct = described.filter("size > 0").groupBy("print").agg(
-        F.min("id").alias("id"), F.min_by(F.struct("size", "prefix", "bits"), "id").alias("s")).select("print", "id", "s.*")
+        F.min("id").alias("id"), F.min_by(F.struct("size", "prefix", "bits", "sketch"), "id").alias("s")).select("print", "id", "s.*")
     distinct = workspace.materialize(distinct, spark, "duplicate-distinct")
     entries = distinct.select("id", "size", F.explode("prefix").alias("key"))
     shared = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
+    entries = distinct.select(
+        "id", "size", F.explode("prefix").alias("key"), *[F.get("sketch", F.lit(i)).alias(w) for i, w in enumerate(_WORDS)])
     postings = workspace.materialize(entries.join(small_side(spark, shared, "duplicate-keys"), "key"), spark, "duplicate-postings")
 
     # Groups: the same size and the same shared part of the prefix.
-    members = postings.groupBy("id", "size").agg(F.sort_array(F.collect_list("key")).alias("keys"))
-    members = members.select("id", "size", F.xxhash64("keys").alias("keys"), F.hash("keys").alias("check"))
-    firsts = members.groupBy("size", "keys", "check").agg(F.min("id").alias("first"))
-    groups = workspace.materialize(members.join(firsts, ["size", "keys", "check"]).select("id", "first"), spark, "duplicate-groups")
-    heads = postings.join(groups.filter("id = first").select("id"), "id", "left_semi")
-    # One head for each key and size, and one of the next smaller sizes.
-    hubs = heads.groupBy("key").agg(F.min_by("id", F.struct(-F.col("size"), "id")).alias("b"))
-    near_hubs = heads.join(hubs, "key").select(F.col("id").alias("a"), "b")
-    same_size = heads.groupBy("key", "size").agg(F.min("id").alias("b"))
-    size_hubs = heads.join(same_size, ["key", "size"]).select(F.col("id").alias("a"), "b")
-    stars = groups.select(F.col("id").alias("a"), F.col("first").alias("b")).unionByName(near_hubs).unionByName(size_hubs)
-    stars = stars.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    members = postings.groupBy("id", "size", *_WORDS).agg(F.sort_array(F.collect_list("key")).alias("keys"))
+    members = members.withColumn("key", F.xxhash64("size", "keys")).drop("keys")
+    members = workspace.materialize(members, spark, "duplicate-members")
+    stars = _meet_hubs(members, percent).unionByName(_meet_hubs(postings, percent))
     sets = distinct.select("id", "size", "bits")
-    likely = stars.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(
-        sets.alias("y"), (F.col("b") == F.col("y.id")) & _may_link("x", "y", percent)).select("a", "b")
+    likely = _likely_pairs(stars, sets, percent)
     links = workspace.materialize(verify_links(rows, likely, spark, length, percent), spark, "duplicate-links")
     found = connected_components(spark, links)
 
     # What is left: sets of different components that share a prefix shingle.
     placed = postings.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
     open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = placed.join(open_keys.select("key"), "key", "left_semi").join(distinct.select("id", "bits"), "id")
-    left = workspace.materialize(left, spark, "duplicate-open")
+    left = workspace.materialize(placed.join(open_keys.select("key"), "key", "left_semi"), spark, "duplicate-open")
     x, y = left.alias("x"), left.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
                   & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
-    rest = rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()
+    rest = _likely_pairs(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
     more = verify_links(rows, rest, spark, length, percent)
     found = connected_components(spark, links.unionByName(more))
 
