@@ -45,7 +45,10 @@ def winnowed(hashes: Column, span: int = SPAN, gram: int = GRAM) -> Column:
 def _prints(hashes: Column, short: list[int], span: int, gram: int) -> Column:
     """Fingerprints of a text: the winnowed ones, and every run of the lengths
     of items that are shorter than a span."""
-    each = [_runs(hashes, m, lambda i, m=m: F.xxhash64(F.lit(m), *[F.get(hashes, i + k) for k in range(m)])) for m in short]
+    def of_length(m: int) -> Column:
+        return _runs(hashes, m, lambda i: F.xxhash64(F.lit(m), *[F.get(hashes, i + k) for k in range(m)]))
+
+    each = [of_length(m) for m in short]
     return F.array_distinct(F.concat(winnowed(hashes, span, gram), *each)) if each else winnowed(hashes, span, gram)
 
 

@@ -61,7 +61,7 @@ class ContextTrees:
         self.languages = sorted(texts)
         self.levels: list[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]] = []
         data = [[np.frombuffer(b"\n" * ORDER + text_bytes(t), np.uint8) for t in texts[x]] for x in self.languages]
-        for k in range(ORDER + 1):
+        for k in range(ORDER + 1 if data else 0):
             counted = [np.unique(np.concatenate([_grams(d, k + 1) for d in ds]), return_counts=True) for ds in data]
             runs = np.unique(np.concatenate([grams for grams, _ in counted]))
             contexts = np.unique(runs >> np.uint32(8))
