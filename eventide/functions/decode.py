@@ -84,11 +84,12 @@ def weather_document(value: Column) -> Column:
     A field of the wrong type is null on its own. A value that is null, or is
     not one valid document (for example a printed ``None``), gives a null
     struct, so every field is null, including fields before the fault. The
-    validity test uses the same lenient JSON reader as the parse.
+    validity test uses the same lenient JSON reader as the parse. Text or a
+    second document after the first makes the value invalid as well.
     """
-    return F.when(
-        F.json_object_keys(value).isNotNull(), F.from_json(value, WEATHER_DOCUMENT_SCHEMA)
-    )
+    one_document = F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1
+    parsed = F.from_json(value, WEATHER_DOCUMENT_SCHEMA, {"allowNonNumericNumbers": "false"})
+    return F.when(F.json_object_keys(value).isNotNull() & one_document, parsed)
 
 
 def decode_weather(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

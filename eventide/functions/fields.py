@@ -6,6 +6,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Decimal or exponent notation. A cast alone would also take suffixes and
+# hexadecimal forms, such as 12.5d, 12f and 0x1p3.
+_REAL = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def integer_field(text: Column, dtype: str = "bigint") -> Column:
     """Text to an integer type; null unless it is sign and digits.
 
@@ -23,7 +28,8 @@ def real_field(text: Column) -> Column:
     become null, like any other unreadable text.
     """
     value = text.try_cast("double")
-    return F.when(~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
+    written = text.rlike(_REAL)
+    return F.when(written & ~F.isnan(value) & (F.abs(value) != F.lit(float("inf"))), value)
 
 
 def split_fields(value: Column) -> Column:

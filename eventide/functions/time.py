@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 DEFAULT_TIME_PATTERN = "yyyy-MM-dd HH-mm-ss"
 
 
-
 def _epoch_ntz() -> Column:
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
@@ -29,24 +28,32 @@ def epoch_to_utc_wall(epoch_seconds: Column) -> Column:
 _FIRST_LABEL, _LAST_LABEL = -62135596800, 253402300799
 
 
+def in_label_range(epoch_seconds: Column) -> Column:
+    """Whether an epoch second lies in years 1 to 9999."""
+    return epoch_seconds.between(_FIRST_LABEL, _LAST_LABEL)
+
+
 def format_epoch(epoch_seconds: Column, pattern: str = DEFAULT_TIME_PATTERN) -> Column:
     """Label epoch seconds with a datetime pattern, in UTC; null stays null.
 
     Works for times beyond 2^31 as well; a time outside years 1 to 9999 has
     no label and gives null rather than an overflow error.
     """
-    in_range = epoch_seconds.between(_FIRST_LABEL, _LAST_LABEL)
-    return F.when(in_range, F.date_format(epoch_to_utc_wall(epoch_seconds), pattern))
+    return F.when(in_label_range(epoch_seconds), F.date_format(epoch_to_utc_wall(epoch_seconds), pattern))
 
 
 def epoch_day(epoch_seconds: Column) -> Column:
-    """The UTC calendar date of an epoch second, as DATE."""
-    return F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    """The UTC calendar date of an epoch second, as DATE; null outside years 1
+    to 9999, where a clock counts in another unit."""
+    day = F.date_from_unix_date(F.floor(epoch_seconds / F.lit(86400)).cast("int"))
+    return F.when(in_label_range(epoch_seconds), day)
 
 
 def hour_start(epoch_seconds: Column) -> Column:
-    """The epoch second floored to the whole hour, as a TIMESTAMP instant."""
-    return F.timestamp_seconds(F.floor(epoch_seconds / F.lit(3600)) * F.lit(3600))
+    """The epoch second floored to the whole hour, as a TIMESTAMP instant; null
+    outside years 1 to 9999."""
+    hour = F.timestamp_seconds(F.floor(epoch_seconds / F.lit(3600)) * F.lit(3600))
+    return F.when(in_label_range(epoch_seconds), hour)
 
 
 def ntz_to_epoch_seconds(ts_ntz: Column) -> Column:

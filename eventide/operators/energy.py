@@ -233,7 +233,7 @@ def reading_gaps(readings: DataFrame, slot_seconds: int = SLOT_SECONDS) -> DataF
         .withColumn("slot", F.floor(F.col("time") / F.lit(slot_seconds)))
         .groupBy("key", "slot")
         .agg(F.count(F.lit(1)).alias("n"))
-        .withColumn("day", F.date_from_unix_date(F.floor(F.col("slot") * F.lit(slot_seconds) / F.lit(86400)).cast("int")))
+        .withColumn("day", epoch_day(F.col("slot") * F.lit(slot_seconds)))
     )
     return slots.groupBy("key", "day").agg(
         F.sum("n").alias("readings"),

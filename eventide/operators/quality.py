@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventide.functions.decode import decode_meters, utf8
 from eventide.functions.fields import split_fields
+from eventide.functions.time import epoch_day
 from eventide.schemas import OBSERVATION_FIELDS
 
 
@@ -79,7 +80,7 @@ def lateness_report(deliveries: DataFrame, late_after_s: float = 300.0, accuracy
     lateness = F.col("arrival") - F.col("event_time")
     q = F.percentile_approx(lateness, [0.5, 0.99], accuracy)
     return (
-        deliveries.withColumn("day", F.date_from_unix_date(F.floor(F.col("event_time") / F.lit(86400)).cast("int")))
+        deliveries.withColumn("day", epoch_day(F.col("event_time")))
         .groupBy("topic", "day")
         .agg(
             F.count(F.lit(1)).alias("records"),

@@ -91,20 +91,25 @@ def evaluate_usage_model(spark: SparkSession, tables_dir: str, city: str = ANALY
     return model.regression_metrics(predict_usage(spark, tables_dir, city))
 
 
-def _held_out(spark: SparkSession, tables_dir: str, city: str) -> tuple[model.UsageLine, DataFrame]:
+def _held_out(spark: SparkSession, tables_dir: str, city: str, save_to: str | None = None) -> tuple[model.UsageLine, DataFrame]:
     split = model.hash_split(model_input(spark, tables_dir, city), TRAIN_SHARE, SPLIT_SEED, cols=PAIR_COLUMNS)
     split = workspace.materialize(split, spark, "usage_model_split")
     line = model.fit_line(split.filter(F.col("split") == "train"))
+    path = save_to or workspace.sub(workspace.run_folder(spark, "usage_regression"), "model")
+    line.model.write().overwrite().save(path)
     test = model.predict(line, split.filter(F.col("split") == "test"))
     return line, test.select("temp_f", F.col("usage").alias("label"), "prediction")
 
 
-def usage_temperature_regression(spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY) -> DataFrame:
+def usage_temperature_regression(
+    spark: SparkSession, tables_dir: str, city: str = ANALYSIS_CITY, save_to: str | None = None
+) -> DataFrame:
     """Fit on a 70/30 split's train side, score the held-out side.
 
-    One row: city, side sizes, the train-side line, held-out r2 and mse.
+    One row: city, side sizes, the train-side line, held-out r2 and mse. The
+    fitted model is kept under ``save_to`` (a fresh folder by default).
     """
-    line, test = _held_out(spark, tables_dir, city)
+    line, test = _held_out(spark, tables_dir, city, save_to)
     metrics = model.regression_metrics(test)
     return metrics.select(
         F.lit(city).alias("city_key"),

@@ -132,8 +132,8 @@ def stand_in_views(events: DataFrame) -> DataFrame:
 def encode_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shared events encoded as keyed view records that decode back exactly.
 
-    Nulls are empty fields, except that nulls after the last set field are
-    left out, so a row ending in a null category still decodes to null.
+    All four fields are always written, a null as an empty field, so a null
+    category decodes to the empty string.
     """
     events = spark.read.parquet(table_path(tables_dir, EVENTS_TABLE))
     return encode_delimited(
@@ -141,7 +141,6 @@ def encode_view_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "key",
         ["time", "category", "watchTime", "liked"],
         keep=("event_id",),
-        omit_trailing_nulls=True,
     )
 
 

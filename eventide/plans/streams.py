@@ -43,7 +43,9 @@ SNAPSHOT_VERSIONS = 2
 
 
 def _topic(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> DataFrame:
+    """A topic table as a stream; a file that vanishes unread fails the job."""
     kwargs.setdefault("max_files_per_trigger", FILES_PER_TRIGGER)
+    kwargs.setdefault("fail_on_data_loss", True)
     return read_topic_stream(spark, table_path(tables_dir, name), **kwargs)
 
 
@@ -111,7 +113,8 @@ def read_topic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw record, returned with the topic reader's schema."""
     run = workspace.run_folder(spark, "read_topic_stream")
     out = workspace.sub(run, "records")
-    q = sinks.start_file_sink(_topic(spark, tables_dir, METER_TOPIC_TABLE), out, workspace.sub(run, "checkpoint"))
+    records = _topic(spark, tables_dir, METER_TOPIC_TABLE, fail_on_data_loss=False)
+    q = sinks.start_file_sink(records, out, workspace.sub(run, "checkpoint"))
     sinks.await_all(q)
     return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
@@ -219,17 +222,19 @@ def engagement_fan_out(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = workspace.run_folder(spark, "engagement_fan_out")
     data = workspace.sub(run, "data")
-    queries = sinks.fan_out(
-        lambda: decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE)),
-        lambda views: land_json(views, data, workspace.sub(run, "checkpoint")),
-        lambda views: sinks.start_snapshots(
-            state.running_engagement_metrics(views),
-            workspace.sub(run, "metrics"),
-            workspace.sub(run, "metrics_checkpoint"),
-            keep_versions=SNAPSHOT_VERSIONS,
-        ),
-    )
-    sinks.await_all(*queries)
+    # Totals per viewer outgrow executor memory, so they are kept in RocksDB.
+    with state.state_store(spark, state.ROCKSDB_PROVIDER):
+        queries = sinks.fan_out(
+            lambda: decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE)),
+            lambda views: land_json(views, data, workspace.sub(run, "checkpoint")),
+            lambda views: sinks.start_snapshots(
+                state.running_engagement_metrics(views),
+                workspace.sub(run, "metrics"),
+                workspace.sub(run, "metrics_checkpoint"),
+                keep_versions=SNAPSHOT_VERSIONS,
+            ),
+        )
+        sinks.await_all(*queries)
     return read_json(spark, data, VIEW_SCHEMA)
 
 
@@ -249,7 +254,8 @@ def running_engagement_metrics(spark: SparkSession, tables_dir: str, starting_of
     """Running per-viewer and category totals over the view stream; each
     trigger emits the whole sorted table. The newest one is returned."""
     views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE, starting_offsets=starting_offsets))
-    snap = _metrics_snapshot(spark, state.running_engagement_metrics(views), "running_engagement_metrics")
+    with state.state_store(spark, state.ROCKSDB_PROVIDER):
+        snap = _metrics_snapshot(spark, state.running_engagement_metrics(views), "running_engagement_metrics")
     return engagement.sort_metrics(snap)
 
 

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from eventide.functions.time import epoch_day
+
 
 def land_json(
     stream: DataFrame,
@@ -58,7 +60,7 @@ def land_json(
 def with_event_day(df: DataFrame, epoch_col: str = "time", out: str = "day") -> DataFrame:
     """Add the UTC date of an epoch-second column, for partitioned landing."""
     seconds: Column = F.col(epoch_col)
-    return df.withColumn(out, F.date_from_unix_date(F.floor(seconds / F.lit(86400)).cast("int")))
+    return df.withColumn(out, epoch_day(seconds))
 
 
 def read_json(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:

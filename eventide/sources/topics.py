@@ -95,6 +95,9 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(RECORD_SCHEMA).parquet(path)
 
 
+_ANY_AGE = "36500d"
+
+
 def read_topic_stream(
     spark: SparkSession,
     source: str,
@@ -125,7 +128,9 @@ def read_topic_stream(
         raise ValueError(f"unknown transport {transport!r}")
     if starting_offsets not in ("earliest",):
         raise ValueError("the files transport always starts from the earliest file")
-    reader = spark.readStream.schema(RECORD_SCHEMA)
+    # Files may keep old dates when they are copied or written late. By default
+    # the source skips files a week older than the newest one it has seen.
+    reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", _ANY_AGE)
     reader = reader.option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))

@@ -84,8 +84,8 @@ def test_view_records_round_trip_on_odd_events(spark):
     expected, unreachable = [], 0
     for r in stand_in_views(events).collect():
         row = tuple(r)
-        # A null category followed by a set field can only come back empty.
-        if row[3] is None and (row[4] is not None or row[5] is not None):
+        # A null category can only come back empty.
+        if row[3] is None:
             row = row[:3] + ("",) + row[4:]
             unreachable += 1
         expected.append(row)
