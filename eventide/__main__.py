@@ -16,19 +16,22 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from eventide import session
 from eventide.jobs import catalog
 
 
 def job_params(job, pairs: list[str]) -> dict[str, object]:
     """Keyword arguments from NAME=VALUE pairs, typed like each parameter's
-    default (int, float or text)."""
-    signature = inspect.signature(job)
+    default (int, float or text). Stream jobs also take the arguments of their
+    topic reader, as text."""
+    taken = inspect.signature(job).parameters
+    named = {n: p for n, p in taken.items() if p.kind is not p.VAR_KEYWORD}
     params: dict[str, object] = {}
     for pair in pairs:
         name, sep, value = pair.partition("=")
-        if not sep or name not in signature.parameters or name in ("spark", "tables_dir"):
-            raise ValueError(f"unknown parameter {pair!r}; {job.__name__} takes {list(signature.parameters)[2:]}")
-        default = signature.parameters[name].default
+        if not sep or (name not in named and len(named) == len(taken)) or name in ("spark", "tables_dir"):
+            raise ValueError(f"unknown parameter {pair!r}; {job.__name__} takes {list(taken)[2:]}")
+        default = named[name].default if name in named else None
         if isinstance(default, bool):
             params[name] = value.lower() in ("1", "true", "yes")
         elif isinstance(default, int):
@@ -67,6 +70,7 @@ def main(argv: list[str] | None = None) -> int:
     except ValueError as exc:
         parser.error(str(exc))
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
+    session.fit_to_input(spark, args.tables_dir)
     result = job(spark, args.tables_dir, **params)
     if args.output:
         result.write.mode("overwrite").format(args.format).save(args.output)

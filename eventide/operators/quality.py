@@ -47,14 +47,6 @@ def quarantined_meter_records(flagged: DataFrame) -> DataFrame:
     )
 
 
-def validation_counts(flagged: DataFrame) -> DataFrame:
-    """One row: valid and invalid record counts."""
-    return flagged.agg(
-        F.count(F.when(F.col("reason").isNull(), 1)).alias("valid"),
-        F.count(F.when(F.col("reason").isNotNull(), 1)).alias("invalid"),
-    )
-
-
 def weather_parse_failures(observations: DataFrame) -> DataFrame:
     """Per key: records, and records whose 23 decoded fields are all null."""
     all_null = F.lit(True)

@@ -16,6 +16,9 @@ from eventide.plans.inputs import ANALYSIS_CITY, RUN_DATE, SAMPLE_TRAIN_SHARE, S
 from eventide.plans.records import meters, observations
 from eventide.plans.sizing import checked_side
 from eventide.schemas import PAIR_COLUMNS
+from eventide.sources.landed import keep_table
+
+SAMPLE_SIZES_TABLE = "sample_meter_sizes"
 
 log = logging.getLogger("eventide")
 
@@ -147,7 +150,8 @@ def sample_meter_features(
 ) -> DataFrame:
     """Readings of the meter at ``position`` in (time, key) order, stamped
     with the run date, split about 80/20 and turned into [stamp, usage]
-    feature vectors. The side sizes are logged."""
+    feature vectors. The side sizes are kept in the table
+    ``sample_meter_sizes``."""
     readings = meters(spark, tables_dir)
     chosen = value_at_position(readings.select("time", "key"), ascending_nulls_first(["time", "key"]), position, "key")
     chosen = F.broadcast(chosen.select(F.col("key").alias("_k")))
@@ -166,6 +170,7 @@ def sample_meter_features(
     out = workspace.materialize(
         assembled.select("meter_key", "usage", "stamp", "split", "features"), spark, "sample_meter_features"
     )
-    sizes = model.split_sizes(out).first()
-    log.info("sampled meter rows: %s train, %s test", sizes["train_rows"], sizes["test_rows"])
+    keep_table(
+        spark, SAMPLE_SIZES_TABLE, model.split_sizes(out), workspace.sub(workspace.run_folder(spark, "sample_meter_sizes"), "sizes")
+    )
     return out

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -15,10 +13,11 @@ from eventide.operators import quality
 from eventide.operators.relational import non_null_count, row_count_by
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
 from eventide import workspace
-from eventide.sources.landed import register_table
+from eventide.sources.landed import keep_table, register_table
 from eventide.sources.topics import publish_records
 
 QUARANTINE_TABLE = "meter_quarantine"
+VALIDATION_TABLE = "meter_validation"
 EVENTS_TABLE = "events"
 
 
@@ -84,7 +83,7 @@ def validate_meter_records(spark: SparkSession, tables_dir: str, quarantine_path
     Invalid records are written with raw key, value and a reason to
     ``quarantine_path`` (a fresh folder under the checkpoint root by default),
     registered as the table ``meter_quarantine``, and the valid and invalid
-    counts are logged. The counts come from the written quarantine and the
+    counts are kept in the table ``meter_validation``. The counts come from the written quarantine and the
     record count in the Parquet footers, so decoding is not run again for
     them.
     """
@@ -95,14 +94,11 @@ def validate_meter_records(spark: SparkSession, tables_dir: str, quarantine_path
     quarantine.write.mode("overwrite").parquet(path)
     invalid = register_table(spark, QUARANTINE_TABLE, path, quarantine.schema, fmt="parquet").count()
     total = raw.count()
-    _log(f"meter records: {total - invalid} valid, {invalid} quarantined at {path}")
+    counts = spark.createDataFrame([(total - invalid, invalid)], "valid bigint, invalid bigint")
+    keep_table(spark, VALIDATION_TABLE, counts, workspace.sub(workspace.run_folder(spark, "meter_validation"), "counts"))
     return quality.valid_meter_records(flagged)
 
 
-def _log(message: str) -> None:
-    logging.getLogger("eventide").info(message)
-
-
 def stand_in_views(events: DataFrame) -> DataFrame:
     """One stand-in engagement row per shared event.
 

@@ -19,7 +19,7 @@ from eventide.operators import engagement
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
 from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_SCHEMA, VIEW_SCHEMA
 from eventide.sources.landed import drop_table, land_json, read_json, refresh_table, register_table
-from eventide.sources.topics import read_topic_stream
+from eventide.sources.topics import KafkaConnection, read_topic_stream
 from eventide.streaming import sinks, state
 from eventide.streaming.ingest import ingest, stop_after_batches
 
@@ -42,37 +42,47 @@ FILES_PER_TRIGGER = 1000
 SNAPSHOT_VERSIONS = 2
 
 
-def _topic(spark: SparkSession, tables_dir: str, name: str, **kwargs) -> DataFrame:
-    """A topic table as a stream; a file that vanishes unread fails the job."""
-    kwargs.setdefault("max_files_per_trigger", FILES_PER_TRIGGER)
+def _topic(
+    spark: SparkSession, tables_dir: str, name: str, conn: KafkaConnection | None = None, topic: str | None = None, **kwargs
+) -> DataFrame:
+    """A topic table as a stream; a file that vanishes unread fails the job.
+
+    With ``conn`` the records come from the broker's ``topic`` instead, which
+    has the table's name by default. Other arguments, such as the start
+    position, go to :func:`read_topic_stream`.
+    """
     kwargs.setdefault("fail_on_data_loss", True)
+    if conn is not None:
+        return read_topic_stream(spark, topic or name, "kafka", conn, **kwargs)
+    kwargs.setdefault("max_files_per_trigger", FILES_PER_TRIGGER)
     return read_topic_stream(spark, table_path(tables_dir, name), **kwargs)
 
 
 def land_topic(
-    spark: SparkSession, tables_dir: str, topic: str, decoder, job: str
+    spark: SparkSession, tables_dir: str, table: str, decoder, job: str, **source
 ) -> tuple[str, str]:
-    """Land one whole topic table; returns (data folder, run folder)."""
+    """Land one whole topic; returns (data folder, run folder). ``source`` may
+    name a broker and a start position, as in the jobs below."""
     run = workspace.run_folder(spark, job)
     data = workspace.sub(run, "data")
-    q = ingest(_topic(spark, tables_dir, topic), decoder, data, workspace.sub(run, "checkpoint"))
+    q = ingest(_topic(spark, tables_dir, table, **source), decoder, data, workspace.sub(run, "checkpoint"))
     sinks.await_all(q)
     return data, run
 
 
-def land_view_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_view_stream(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
     """Decode the view topic as a stream, land it and register it as a table."""
-    data, _ = land_topic(spark, tables_dir, VIEW_TOPIC_TABLE, decode_views, "land_view_stream")
+    data, _ = land_topic(spark, tables_dir, VIEW_TOPIC_TABLE, decode_views, "land_view_stream", **source)
     return register_table(spark, VIEW_TABLE, data, VIEW_SCHEMA)
 
 
-def land_meter_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_meter_stream(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
     """Decode the meter topic as a stream, land it and register it as a table."""
-    data, _ = land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "land_meter_stream")
+    data, _ = land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "land_meter_stream", **source)
     return register_table(spark, METER_TABLE, data, METER_SCHEMA)
 
 
-def land_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def land_weather_stream(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
     """Parse the weather topic as a stream, preview and land it, register it.
 
     The live preview and the archive are independent queries with their own
@@ -80,9 +90,9 @@ def land_weather_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     run = workspace.run_folder(spark, "land_weather_stream")
     data = workspace.sub(run, "data")
-    archive = ingest(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE), decode_weather, data, workspace.sub(run, "checkpoint"))
+    archive = ingest(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE, **source), decode_weather, data, workspace.sub(run, "checkpoint"))
     preview = sinks.start_file_sink(
-        decode_weather(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE)),
+        decode_weather(_topic(spark, tables_dir, WEATHER_TOPIC_TABLE, **source)),
         workspace.sub(run, "preview"),
         workspace.sub(run, "preview_checkpoint"),
     )
@@ -108,35 +118,36 @@ def preview_decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(OBSERVATION_SCHEMA).parquet(preview_path)
 
 
-def read_topic_stream_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Subscribe to the meter topic from the earliest record and keep every
-    raw record, returned with the topic reader's schema."""
+def read_topic_stream_job(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
+    """Subscribe to the meter topic, by default from the earliest record, and
+    keep every raw record, returned with the topic reader's schema."""
     run = workspace.run_folder(spark, "read_topic_stream")
     out = workspace.sub(run, "records")
-    records = _topic(spark, tables_dir, METER_TOPIC_TABLE, fail_on_data_loss=False)
+    records = _topic(spark, tables_dir, METER_TOPIC_TABLE, **{"fail_on_data_loss": False, **source})
     q = sinks.start_file_sink(records, out, workspace.sub(run, "checkpoint"))
     sinks.await_all(q)
     return spark.read.schema(RECORD_SCHEMA).parquet(out)
 
 
-def read_landed_json(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Land the meter topic, then read the folder back with the declared schema."""
-    data, _ = land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "read_landed_json")
+def read_landed_json(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
+    """Read landed meter readings with their declared schema. The topic is landed
+    first unless ``landed`` names a folder that holds it."""
+    data = landed or land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "read_landed_json")[0]
     return read_json(spark, data, METER_SCHEMA)
 
 
-def register_landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def register_landed_table(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
     """Land the meter topic and name the folder energy_readings (JSON, declared
-    schema); registering twice over the same folder changes nothing."""
-    data, _ = land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "register_landed_table")
+    schema), or an already ``landed`` folder; registering it twice changes nothing."""
+    data = landed or land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "register_landed_table")[0]
     register_table(spark, METER_TABLE, data, METER_SCHEMA)
     return register_table(spark, METER_TABLE, data, METER_SCHEMA)
 
 
-def drop_landed_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+def drop_landed_table(spark: SparkSession, tables_dir: str, landed: str | None = None) -> DataFrame:
     """Register then drop energy_readings (twice, which is safe); the files
-    stay and are returned read back by path."""
-    data, _ = land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "drop_landed_table")
+    stay and are returned read back by path. ``landed`` is as above."""
+    data = landed or land_topic(spark, tables_dir, METER_TOPIC_TABLE, decode_meters, "drop_landed_table")[0]
     register_table(spark, METER_TABLE, data, METER_SCHEMA)
     drop_table(spark, METER_TABLE)
     drop_table(spark, METER_TABLE)
@@ -250,10 +261,10 @@ def _metrics_snapshot(spark: SparkSession, stream: DataFrame, job: str) -> DataF
     return _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
 
 
-def running_engagement_metrics(spark: SparkSession, tables_dir: str, starting_offsets: str = "earliest") -> DataFrame:
+def running_engagement_metrics(spark: SparkSession, tables_dir: str, **source) -> DataFrame:
     """Running per-viewer and category totals over the view stream; each
     trigger emits the whole sorted table. The newest one is returned."""
-    views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE, starting_offsets=starting_offsets))
+    views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE, **source))
     with state.state_store(spark, state.ROCKSDB_PROVIDER):
         snap = _metrics_snapshot(spark, state.running_engagement_metrics(views), "running_engagement_metrics")
     return engagement.sort_metrics(snap)

@@ -40,3 +40,12 @@ def apply(spark, settings: dict[str, str]) -> None:
     """
     for key, value in settings.items():
         spark.conf.set(key, value)
+
+
+def fit_to_input(spark, folder: str) -> None:
+    """Size a session for the files of a folder; settings given at launch stay."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    size = path.getFileSystem(spark._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    given = spark.sparkContext.getConf()
+    settings = scale_settings(size, spark.sparkContext.defaultParallelism)
+    apply(spark, {k: v for k, v in settings.items() if not given.contains(k)})

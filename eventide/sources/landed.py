@@ -114,6 +114,12 @@ def register_table(spark: SparkSession, name: str, path: str, schema: StructType
     return spark.table(name)
 
 
+def keep_table(spark: SparkSession, name: str, df: DataFrame, path: str) -> DataFrame:
+    """Write a result to a new folder and name it in the catalog."""
+    df.write.parquet(path)
+    return register_table(spark, name, path, df.schema, fmt="parquet")
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """Full scan of a catalog table."""
     return spark.table(name)

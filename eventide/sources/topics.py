@@ -10,10 +10,16 @@ partition, offset, timestamp and timestampType):
 
 from __future__ import annotations
 
+import datetime as _dt
+import json
+import posixpath
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from eventide.schemas import RECORD_SCHEMA
 
@@ -55,11 +61,13 @@ def kafka_read_options(
     starting_offsets: str = "earliest",
     fail_on_data_loss: bool = False,
     max_offsets_per_trigger: int | None = None,
+    starting_time: _dt.datetime | None = None,
 ) -> dict[str, str]:
     """Options for Spark's Kafka source subscribing to one topic.
 
     ``max_offsets_per_trigger`` bounds each micro-batch, so a backlog is
     consumed in batches of a known size instead of one huge first batch.
+    ``starting_time`` (with a time zone) takes the place of offsets.
     """
     opts = conn.options()
     opts.update(
@@ -71,6 +79,8 @@ def kafka_read_options(
     )
     if max_offsets_per_trigger:
         opts["maxOffsetsPerTrigger"] = str(max_offsets_per_trigger)
+    if starting_time is not None:
+        opts["startingTimestamp"] = str(int(starting_time.timestamp() * 1000))
     return opts
 
 
@@ -98,6 +108,25 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
 _ANY_AGE = "36500d"
 
 
+def _from_start(records: DataFrame, starting_offsets: str, starting_time: _dt.datetime | None) -> DataFrame:
+    """Records of a topic folder from a start position on. The position is a
+    fixed one, so a restarted query finds the same records."""
+    if starting_time is not None:
+        return records.filter(F.col("timestamp") >= F.lit(starting_time))
+    if starting_offsets == "earliest":
+        return records
+    if starting_offsets == "latest":
+        raise ValueError("a topic folder has no fixed latest position; start from offsets or a time")
+    earlier = F.lit(False)
+    for topic, partitions in json.loads(starting_offsets).items():
+        for partition, offset in partitions.items():
+            if offset == -1:
+                raise ValueError("a topic folder has no fixed latest position (-1); name an offset")
+            same = (F.col("topic") == topic) & (F.col("partition") == int(partition))
+            earlier = earlier | (same & (F.col("offset") < offset))
+    return records.filter(~F.coalesce(earlier, F.lit(False)))
+
+
 def read_topic_stream(
     spark: SparkSession,
     source: str,
@@ -107,34 +136,58 @@ def read_topic_stream(
     fail_on_data_loss: bool = False,
     max_files_per_trigger: int | None = None,
     max_offsets_per_trigger: int | None = None,
+    starting_time: _dt.datetime | None = None,
 ) -> DataFrame:
     """Subscribe to one topic as a stream of raw records.
 
-    With ``kafka``, ``source`` is the topic name and the Kafka source's
-    ``startingOffsets`` and ``failOnDataLoss`` apply. With ``files``, ``source``
-    is a Parquet folder or file; the stream starts from the earliest file
-    (``starting_offsets="latest"`` is rejected, files have no offsets), and
-    files that vanish before they are read are skipped instead of failing the
-    query, the file analogue of tolerating lost offsets.
+    ``starting_offsets`` is "earliest" or JSON such as
+    ``{"views": {"0": 120}}``; partitions it does not name start at their first
+    record. ``starting_time`` starts at that record time instead.
+
+    With ``kafka``, ``source`` is the topic name, and "latest" is allowed too.
+    With ``files``, ``source`` is a Parquet folder or file. Unless
+    ``fail_on_data_loss`` is set, files that vanish before they are read are
+    skipped, the file analogue of tolerating lost offsets.
     """
     if transport == "kafka":
         if conn is None:
             raise ValueError("the kafka transport needs a KafkaConnection")
         reader = spark.readStream.format("kafka").options(
-            **kafka_read_options(source, conn, starting_offsets, fail_on_data_loss, max_offsets_per_trigger)
+            **kafka_read_options(source, conn, starting_offsets, fail_on_data_loss, max_offsets_per_trigger, starting_time)
         )
         return reader.load().select(*RECORD_SCHEMA.fieldNames())
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
-    if starting_offsets not in ("earliest",):
-        raise ValueError("the files transport always starts from the earliest file")
     # Files may keep old dates when they are copied or written late. By default
     # the source skips files a week older than the newest one it has seen.
     reader = spark.readStream.schema(RECORD_SCHEMA).option("maxFileAge", _ANY_AGE)
     reader = reader.option("ignoreMissingFiles", str(not fail_on_data_loss).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(_stream_path(source))
+    return _from_start(reader.parquet(_stream_path(source)), starting_offsets, starting_time)
+
+
+def _as_delivered(records: DataFrame, folder: str) -> DataFrame:
+    """Give ``key``/``value`` records the columns a topic reader delivers, with
+    offsets after those the folder already holds."""
+    try:
+        published = records.sparkSession.read.schema(RECORD_SCHEMA).parquet(folder)
+        last = published.agg(F.max("offset")).first()[0]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        last = None
+    # The low 33 bits of the id count the rows of one partition.
+    nth = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return records.select(
+        "key",
+        "value",
+        F.lit(posixpath.basename(folder.rstrip("/"))).alias("topic"),
+        F.spark_partition_id().alias("partition"),
+        (nth + F.lit(0 if last is None else last + 1)).alias("offset"),
+        F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
 
 
 def publish_records(
@@ -146,7 +199,9 @@ def publish_records(
     """Write ``key``/``value`` records to a Kafka topic or a Parquet folder.
 
     The files transport appends, so a folder grows like a topic and a file
-    stream reading it sees the new files.
+    stream reading it sees the new files. The topic is named after the folder,
+    and every record gets its own partition and offset. One job at a time may
+    publish to a folder.
     """
     kv = records.select("key", "value")
     if transport == "kafka":
@@ -156,4 +211,27 @@ def publish_records(
         return
     if transport != "files":
         raise ValueError(f"unknown transport {transport!r}")
-    kv.write.mode("append").parquet(destination)
+    _as_delivered(kv, destination).write.mode("append").parquet(destination)
+
+
+def publish_stream(
+    records: DataFrame,
+    destination: str,
+    checkpoint: str,
+    transport: str = "files",
+    conn: KafkaConnection | None = None,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Publish a stream's ``key``/``value`` records as they arrive.
+
+    Delivery is at least once: a batch that failed half-way is published again
+    under new offsets. The query stops when the input is used up, unless
+    ``processing_time`` sets an interval.
+    """
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        publish_records(batch, destination, transport, conn)
+
+    writer = records.select("key", "value").writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
+    trigger = {"processingTime": processing_time} if processing_time else {"availableNow": True}
+    return writer.trigger(**trigger).start()

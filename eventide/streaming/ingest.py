@@ -10,7 +10,7 @@ and readers of the folder see only committed files.
 from __future__ import annotations
 
 import time
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -52,16 +52,13 @@ def ingest_topic(
     decoder: Decoder,
     path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    reading: Mapping[str, object] | None = None,
     **kwargs,
 ) -> StreamingQuery:
-    """Subscribe to a topic (files transport unless ``transport`` is given)
-    and land its decoded records."""
-    transport = kwargs.pop("transport", "files")
-    conn = kwargs.pop("conn", None)
-    stream = read_topic_stream(
-        spark, source, transport=transport, conn=conn, max_files_per_trigger=max_files_per_trigger
-    )
+    """Subscribe to a topic and land its decoded records. ``reading`` holds
+    arguments of :func:`read_topic_stream`, such as the transport and the
+    start position; the rest go to :func:`ingest`."""
+    stream = read_topic_stream(spark, source, **(reading or {}))
     return ingest(stream, decoder, path, checkpoint, **kwargs)
 
 

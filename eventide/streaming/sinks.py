@@ -37,6 +37,14 @@ def _delete(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
+def _finished_versions(spark: SparkSession, root: str) -> list[int]:
+    """Versions under ``root`` whose write finished; only those hold the
+    ``_SUCCESS`` file that Spark writes last."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(sub(root, f"{VERSION}=*", "_SUCCESS"))
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    return [int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []]
+
+
 def start_snapshots(
     stream: DataFrame,
     root: str,
@@ -69,18 +77,10 @@ def start_snapshots(
 
 
 def read_latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest version written by :func:`start_snapshots` or
+    """The newest finished version written by :func:`start_snapshots` or
     :func:`start_merge`, or the newest one older than ``before``."""
-    try:
-        versions = spark.read.parquet(root)
-    except AnalysisException:
-        return None
-    if before is not None:
-        versions = versions.filter(F.col(VERSION) < before)
-    newest = versions.agg(F.max(VERSION)).first()[0]
-    if newest is None:
-        return None
-    return versions.filter(F.col(VERSION) == newest).drop(VERSION)
+    versions = [v for v in _finished_versions(spark, root) if before is None or v < before]
+    return spark.read.parquet(sub(root, f"{VERSION}={max(versions)}")) if versions else None
 
 
 def start_changelog(
