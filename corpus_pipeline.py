@@ -33,12 +33,13 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the text with the smallest id of each near-duplicate group (shared
-    five-word shingles, 80 percent), and one row of each repeated id."""
+    five-word shingles, 80 percent), and one of the rows that share both id and
+    text. Different texts under one id all stay."""
     found = near_duplicates.find_duplicates(spark, docs)
     kept = _without(spark, docs, found.filter("component_id <> doc_id"), "pipeline-duplicates")
     repeated = kept.groupBy("doc_id").count().filter("count > 1").select("doc_id")
     repeated = small_side(spark, repeated, "pipeline-repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])
+    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
     return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
 
 

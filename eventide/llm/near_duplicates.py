@@ -258,7 +258,7 @@ def find_duplicates(
                   & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
     rest = _likely_pairs(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
     more = verify_links(rows, rest, spark, length, percent)
-    found = connected_components(spark, links.unionByName(more))
+    found = connected_components(spark, found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
     owners = distinct.select("print", F.col("id").alias("owner")).join(found.withColumnRenamed("id", "owner"), "owner", "left").select(
         "print", F.coalesce("component", "owner").alias("component"))
