@@ -17,7 +17,7 @@ from eventide import workspace
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
 from eventide.operators import engagement
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
-from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_SCHEMA, VIEW_SCHEMA
+from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
 from eventide.sources.landed import drop_table, land_json, read_json, refresh_table, register_table
 from eventide.sources.topics import KafkaConnection, read_topic_stream
 from eventide.streaming import sinks, state
@@ -278,7 +278,7 @@ def running_engagement_updates(spark: SparkSession, tables_dir: str) -> DataFram
     views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE))
     metrics = state.running_engagement_metrics(views, sort=False)
     with state.state_store(spark, state.ROCKSDB_PROVIDER):
-        q = sinks.start_changelog(metrics, root, workspace.sub(run, "checkpoint"))
+        q = sinks.start_changelog(metrics, root, workspace.sub(run, "checkpoint"), ["key", "category"])
     sinks.await_all(q)
     folded = _or_empty(spark, sinks.fold_changelog(spark, root, ["key", "category"]), metrics.schema)
     return folded.select("key", "category", "avgWatchTime", "TotalViewed", "likes")
@@ -305,16 +305,13 @@ def streaming_topic_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _metrics_snapshot(spark, counts, "streaming_topic_counts")
 
 
-def dedupe_replayed_records(spark: SparkSession, tables_dir: str, watermark: str | None = None) -> DataFrame:
+def dedupe_replayed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records of the three streams with redelivered copies removed, written
     to a table; producer retries at other offsets are kept."""
     run = workspace.run_folder(spark, "dedupe_replayed_records")
     out = workspace.sub(run, "records")
-    deduped = state.drop_redelivered(_all_topics(spark, tables_dir), watermark)
-    with state.state_store(spark, state.ROCKSDB_PROVIDER):
-        q = sinks.start_file_sink(deduped, out, workspace.sub(run, "checkpoint"))
-    sinks.await_all(q)
-    return register_table(spark, DELIVERED_TABLE, out, RECORD_SCHEMA, fmt="parquet")
+    sinks.await_all(sinks.start_distinct(_all_topics(spark, tables_dir), out, workspace.sub(run, "checkpoint"), RECORD_ID))
+    return register_table(spark, DELIVERED_TABLE, out, RECORD_SCHEMA, fmt="parquet").select(*RECORD_SCHEMA.fieldNames())
 
 
 _RECENCY = ("localtime_epoch", "timestamp", "partition", "offset")

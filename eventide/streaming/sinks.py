@@ -8,8 +8,8 @@ rows twice. Readers pick the newest version, or the newest row per group.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +18,9 @@ from eventide.workspace import sub
 
 VERSION = "version"
 BATCH = "batch_id"
+# Parts of a changelog: the changed rows of each batch, and the folded log.
+CHANGES = "changes"
+BASE = "base"
 
 
 def _start(writer, checkpoint: str, name: str | None, available_now: bool, processing_time: str | None):
@@ -37,10 +40,10 @@ def _delete(spark: SparkSession, path: str) -> None:
     jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
 
 
-def _finished_versions(spark: SparkSession, root: str) -> list[int]:
-    """Versions under ``root`` whose write finished; only those hold the
-    ``_SUCCESS`` file that Spark writes last."""
-    marks = spark._jvm.org.apache.hadoop.fs.Path(sub(root, f"{VERSION}=*", "_SUCCESS"))
+def _finished_versions(spark: SparkSession, root: str, label: str = VERSION) -> list[int]:
+    """Versions (or batches) under ``root`` whose write finished; only those
+    hold the ``_SUCCESS`` file that Spark writes last."""
+    marks = spark._jvm.org.apache.hadoop.fs.Path(sub(root, f"{label}=*", "_SUCCESS"))
     found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
     return [int(f.getPath().getParent().getName().partition("=")[2]) for f in found or []]
 
@@ -87,28 +90,97 @@ def start_changelog(
     stream: DataFrame,
     root: str,
     checkpoint: str,
+    keys: Sequence[str],
     name: str | None = None,
     available_now: bool = True,
     processing_time: str | None = None,
+    compact_every: int = 20,
 ) -> StreamingQuery:
-    """Append each trigger's changed rows, tagged with the batch id (update mode)."""
+    """Append each trigger's changed rows, tagged with the batch id (update mode).
+
+    Every ``compact_every`` batches the log is folded into a base with one row
+    for each group of ``keys``. Readers take the newest base and the changes
+    after it. Changes and bases that this run wrote go once two newer bases
+    no longer need them.
+    """
+    changes: list[int] = []
+    bases: list[int] = []
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sub(root, f"{BATCH}={batch_id}"))
+        spark = batch.sparkSession
+        batch.write.mode("overwrite").parquet(sub(root, CHANGES, f"{BATCH}={batch_id}"))
+        changes.append(batch_id)
+        if (batch_id + 1) % compact_every:
+            return
+        earlier = _newest_base(spark, root, batch_id)
+        fold_changelog(spark, root, keys, before=batch_id).write.mode("overwrite").parquet(sub(root, BASE, f"{VERSION}={batch_id}"))
+        bases.append(batch_id)
+        # A replay of this batch folds the earlier base and the changes after
+        # it again, so only what that base has replaced is removed.
+        while changes and changes[0] <= earlier:
+            _delete(spark, sub(root, CHANGES, f"{BATCH}={changes.pop(0)}"))
+        while bases[0] < earlier:
+            _delete(spark, sub(root, BASE, f"{VERSION}={bases.pop(0)}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)
 
 
-def fold_changelog(spark: SparkSession, root: str, keys: Sequence[str]) -> DataFrame | None:
-    """The last emitted row of every group in a changelog."""
-    try:
-        log = spark.read.parquet(root)
-    except AnalysisException:
+def _newest_base(spark: SparkSession, root: str, before: int | None) -> int:
+    """Batch up to which a changelog is folded; -1 if it never was."""
+    return max((v for v in _finished_versions(spark, sub(root, BASE)) if before is None or v < before), default=-1)
+
+
+def fold_changelog(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+    """The last emitted row of every group in a changelog; None if it is empty.
+    With ``before`` only a base older than that batch is used."""
+    base, log = _newest_base(spark, root, before), sub(root, CHANGES)
+    later = [sub(log, f"{BATCH}={b}") for b in _finished_versions(spark, log, BATCH) if b > base]
+    parts = [spark.read.option("basePath", log).parquet(*later)] if later else []
+    if base >= 0:
+        parts.append(spark.read.parquet(sub(root, BASE, f"{VERSION}={base}")).withColumn(BATCH, F.lit(base)))
+    if not parts:
         return None
-    values = [c for c in log.columns if c not in keys and c != BATCH]
-    latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(BATCH)).alias("_v")
-    return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+    rows = reduce(DataFrame.unionByName, parts)
+    # One max_by per column: numbers then aggregate by hash, without a sort.
+    return rows.groupBy(*keys).agg(*[F.max_by(c, BATCH).alias(c) for c in rows.columns if c not in (*keys, BATCH)])
+
+
+def start_distinct(
+    stream: DataFrame,
+    root: str,
+    checkpoint: str,
+    ids: Sequence[str],
+    name: str | None = None,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Append one row for each value of ``ids``, in whatever order copies arrive.
+
+    The written rows serve as the memory, so no ids are held in state. Each
+    micro-batch drops its own copies and those that earlier batches wrote. It
+    looks them up by their ids alone, within the range of positions (the last
+    id column) that the batch has for each value of the first id column, which
+    must have few values, like a topic. A replayed batch is compared with the
+    same earlier batches and overwrites its own folder. Nulls equal each other.
+    """
+    group, position = ids[0], ids[-1]
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        fresh = batch.dropDuplicates(list(ids))
+        if batch_id > 0:
+            spans = batch.groupBy(group).agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
+            near = [
+                F.col(group).eqNullSafe(s[group]) & (F.col(position).between(s["low"], s["high"]) | F.col(position).isNull())
+                for s in spans
+            ]
+            written = batch.sparkSession.read.parquet(root).filter(F.col(BATCH) < batch_id)
+            written = written.filter(reduce(lambda a, b: a | b, near, F.lit(False))).select(*[F.col(c).alias(f"_{c}") for c in ids])
+            fresh = fresh.join(written, [fresh[c].eqNullSafe(written[f"_{c}"]) for c in ids], "left_anti")
+        fresh.write.mode("overwrite").parquet(sub(root, f"{BATCH}={batch_id}"))
+
+    writer = stream.writeStream.outputMode("append").foreachBatch(write)
+    return _start(writer, checkpoint, name, available_now, processing_time)
 
 
 def start_merge(

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide.operators import engagement
-from eventide.schemas import RECORD_ID
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
@@ -65,20 +64,6 @@ def running_counts(stream: DataFrame, col: str, out: str = "row_count") -> DataF
     return stream.groupBy(col).agg(F.count(F.lit(1)).alias(out))
 
 
-def drop_redelivered(records: DataFrame, watermark: str | None = None) -> DataFrame:
-    """Drop records already seen, by topic, partition and offset.
-
-    Without ``watermark`` every record id stays in state, which is exact
-    whatever the arrival order; use the RocksDB state store when ids outgrow
-    memory. With ``watermark`` (for example ``"2 hours"``) ids expire once the
-    record timestamp falls behind it, bounding state, but records older than
-    the watermark when they first arrive are then dropped as late.
-    """
-    if watermark is None:
-        return records.dropDuplicates(list(RECORD_ID))
-    return records.withWatermark("timestamp", watermark).dropDuplicatesWithinWatermark(list(RECORD_ID))
-
-
 def newest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """The row with the greatest ``order`` tuple for each non-null key."""
     values = [c for c in df.columns if c != key]

@@ -3,13 +3,14 @@ import io
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructField, StructType
 
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
 from eventide.operators import engagement
 from eventide.plans import streams
-from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, VIEW_SCHEMA
+from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
 from eventide.sources.landed import read_json
 from eventide.sources.topics import KafkaConnection, kafka_read_options, read_records, read_topic_stream
 from eventide.streaming import sinks, state
@@ -58,13 +59,17 @@ def test_running_metrics_over_micro_batches_equal_batch(spark):
     assert spark.read.parquet(root).select("version").distinct().count() == 4
 
 
-def test_update_mode_changelog_folds_to_batch(spark):
-    folder, topic = _topic_folder(spark, "view_records", 3)
+@pytest.mark.parametrize("compact_every", [1, 2, 20])
+def test_update_mode_changelog_folds_to_batch(spark, compact_every):
+    folder, topic = _topic_folder(spark, "view_records", 5)
     views = decode_views(read_topic_stream(spark, topic, max_files_per_trigger=1))
     root, ckpt = os.path.join(folder, "log"), os.path.join(folder, "ckpt")
     with state.state_store(spark, state.ROCKSDB_PROVIDER):
-        q = sinks.start_changelog(state.running_engagement_metrics(views, sort=False), root, ckpt)
+        q = sinks.start_changelog(
+            state.running_engagement_metrics(views, sort=False), root, ckpt, ["key", "category"], compact_every=compact_every)
     sinks.await_all(q)
+    kept = sorted(int(n.split("=")[1]) for n in os.listdir(os.path.join(root, "changes")) if n.startswith("batch_id="))
+    assert kept == {1: [4], 2: [2, 3, 4], 20: [0, 1, 2, 3, 4]}[compact_every]
     got = sinks.fold_changelog(spark, root, ["key", "category"]).select("key", "category", "avgWatchTime", "TotalViewed", "likes")
     expected = engagement.engagement_metrics(decode_views(read_records(spark, os.path.join(ODD, "view_records.parquet"))))
     assert helpers.multiset(got.collect()) == helpers.multiset(expected.collect())
@@ -319,16 +324,17 @@ def test_sql_over_landed_tables(spark):
     assert times == decode_meters(read_records(spark, os.path.join(ODD, "meter_records.parquet"))).select("time").distinct().count()
 
 
-def test_redelivery_removal_with_watermark(spark):
+def test_redelivery_removal_keeps_late_records_and_no_state(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    stream = read_topic_stream(spark, os.path.join(ODD, "meter_records.parquet"))
-    out, ckpt = os.path.join(folder, "out"), os.path.join(folder, "ckpt")
-    sinks.await_all(sinks.start_file_sink(state.drop_redelivered(stream, watermark="2 hours"), out, ckpt))
-    got = spark.read.parquet(out)
-    batch = read_records(spark, os.path.join(ODD, "meter_records.parquet"))
-    # One micro-batch: the watermark drops nothing, so every record id appears exactly once.
-    assert got.count() == batch.select("topic", "partition", "offset").distinct().count()
-    assert got.groupBy("topic", "partition", "offset").count().filter(F.col("count") > 1).count() == 0
+    topic, out, ckpt = (os.path.join(folder, p) for p in ("topic", "out", "ckpt"))
+    # Offsets made up for the test: the second delivery repeats some and brings older ones late.
+    for offsets in ([5, 6, 7, 7], [1, 2, 6, 7, 8], [None, 1], [None, 3]):
+        rows = [(b"k", b"v", "t", 0, o, None, 0) for o in offsets]
+        spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(topic)
+        sinks.await_all(sinks.start_distinct(read_topic_stream(spark, topic), out, ckpt, RECORD_ID))
+    got = [r["offset"] for r in spark.read.parquet(out).collect()]
+    assert sorted(got, key=str) == [1, 2, 3, 5, 6, 7, 8, None]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
 
 
 def test_snapshot_retention_keeps_newest_versions(spark):
@@ -415,7 +421,7 @@ def test_redelivery_removal_resumes_after_restart(spark):
 
     def start():
         stream = read_topic_stream(spark, topic, max_files_per_trigger=1)
-        return sinks.start_file_sink(state.drop_redelivered(stream), out, ckpt)
+        return sinks.start_distinct(stream, out, ckpt, RECORD_ID)
 
     stop_after_batches(start(), 2)
     sinks.await_all(start())
