@@ -168,22 +168,32 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 
 
 def _meet_hubs(lists: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each row with the hubs of its key that may link to it. Hubs are
-    drawn by hash; a cluster has several, so sets near its middle are among
-    them, and most of the cluster links to one."""
-    slot = F.pmod(F.xxhash64("id", "key"), F.lit(HUBS)).alias("slot")
-    hubs = lists.groupBy("key", slot).agg(F.min_by(F.struct("id", "size", *_WORDS), F.xxhash64("key", "id")).alias("hub"))
+    """Pairs (a, b) of each row a with the hubs b of its key that may link to
+    it. Hubs are drawn by hash; a cluster has several, so sets near its middle
+    are among them, and most of the cluster links to one. The order of the
+    hashes is the same for all keys, so keys of one cluster share hubs."""
+    slot = F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("slot")
+    hubs = lists.groupBy("key", slot).agg(F.min_by(F.struct("id", "size", *_WORDS), F.xxhash64("id")).alias("hub"))
     x, y = lists.alias("x"), hubs.select("key", "hub.*").alias("y")
     met = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") != F.col("y.id")) & _may_link("x", "y", percent))
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
 def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Distinct pairs (a, b) that the full bitmaps leave open."""
-    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    both = pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+    """Distinct pairs (a, b) that the full bitmaps leave open, with the number
+    of differing bits."""
+    both = pairs.distinct().join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
     slack = _slack(F.col("x.size"), F.col("y.size"), percent)
-    return both.filter(_differing(F.col("x.bits"), F.col("y.bits")) <= slack).select("a", "b")
+    both = both.select("a", "b", slack.alias("slack"), _differing(F.col("x.bits"), F.col("y.bits")).alias("differing"))
+    return both.filter("differing <= slack").drop("slack")
+
+
+def _chosen_hubs(likely: DataFrame) -> DataFrame:
+    """At most two hubs for each set: the closest, which links if any does, and
+    the first in the common order, which ties the hubs of a cluster together.
+    Whatever links this leaves out are found among the sets still apart."""
+    hubs = likely.groupBy("a").agg(F.min_by("b", "differing").alias("closest"), F.min_by("b", F.xxhash64("b")).alias("first"))
+    return hubs.select("a", F.explode(F.array_distinct(F.array("closest", "first"))).alias("b"))
 
 
 def verify_links(rows: DataFrame, pairs: DataFrame, spark: SparkSession, length: int, percent: int) -> DataFrame:
@@ -245,7 +255,7 @@ def find_duplicates(
     members = workspace.materialize(members, spark, "duplicate-members")
     stars = _meet_hubs(members, percent).unionByName(_meet_hubs(postings, percent))
     sets = distinct.select("id", "size", "bits")
-    likely = _likely_pairs(stars, sets, percent)
+    likely = _chosen_hubs(_likely_pairs(stars, sets, percent))
     links = workspace.materialize(verify_links(rows, likely, spark, length, percent), spark, "duplicate-links")
     found = connected_components(spark, links)
 
@@ -256,7 +266,7 @@ def find_duplicates(
     x, y = left.alias("x"), left.alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
                   & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
-    rest = _likely_pairs(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent)
+    rest = _likely_pairs(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent).select("a", "b")
     more = verify_links(rows, rest, spark, length, percent)
     found = connected_components(spark, found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
