@@ -26,8 +26,12 @@ def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, job: str) ->
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts whose language cannot be told: null, empty or letterless."""
-    found = language.identify_languages(spark, docs, language.fit_languages(docs))
+    """Drop texts whose language cannot be told: null, empty or letterless.
+    Documents without any language label are held to the same rule."""
+    trees = language.fit_languages(docs)
+    if not trees.languages:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_languages(spark, docs, trees)
     return _without(spark, docs, found.filter(F.col("lang_pred") == language.UNDETERMINED), "pipeline-languages")
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from eventide.llm.tables import read_table
 
 ORDER = 3
-# Training takes at most this many texts of each language and no longer ones.
+# Training takes at most this many texts of each language, and this much of each.
 TRAIN_TEXTS = 200
 TRAIN_TEXT_BYTES = 20_000
 UNDETERMINED = "und"
@@ -111,18 +111,21 @@ def fit_languages(
 ) -> ContextTrees:
     """Context trees from a bounded, seeded sample of each language's texts.
 
-    At most ``texts`` whole texts of up to ``text_bytes_limit`` bytes per
-    language reach the driver. Rows with a null or empty text or a null
-    language teach nothing.
+    At most ``texts`` texts per language reach the driver. A text of more than
+    ``text_bytes_limit`` bytes teaches by a slice of that size, at a seeded
+    place. Rows with a null or empty text or a null language teach nothing.
     """
     size = F.octet_length(F.col(text_col))
-    rows = labelled.filter(F.col(lang_col).isNotNull() & size.between(1, text_bytes_limit)).select(
-        F.col(lang_col).cast("string").alias("lang"), F.col(text_col).alias("text"), F.xxhash64(id_col).alias("order"))
+    start = F.pmod(F.xxhash64(F.lit("slice"), id_col), F.greatest(size - text_bytes_limit, F.lit(0)) + 1).cast("int") + 1
+    piece = F.substring(F.col(text_col).cast("binary"), start, F.lit(text_bytes_limit))
+    rows = labelled.filter(F.col(lang_col).isNotNull() & (size > 0)).select(
+        F.col(lang_col).cast("string").alias("lang"), piece.alias("text"), F.xxhash64(id_col).alias("order"))
     first = Window.partitionBy("lang").orderBy("order", "text")
     sample = rows.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= texts).select("lang", "text").collect()
     by_language: dict[str, list[str]] = {}
     for row in sample:
-        by_language.setdefault(row.lang, []).append(row.text)
+        # A slice can begin or end inside a character.
+        by_language.setdefault(row.lang, []).append(row.text.decode("utf-8", "ignore"))
     return ContextTrees(by_language)
 
 
