@@ -29,7 +29,10 @@ RECORD_SCHEMA = (
     "source_digest string, block_digest string, header string, block string"
 )
 _BREAK = "\r\n"
-_HIDDEN = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg)\b[^>]*>.*?(?:</\1\s*>|\Z)", re.S | re.I)
+# Comments, scripts and styles run to the end of the page if nothing closes them.
+_HIDDEN = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(?:noscript|template|svg)(?=[\s/>])[^>]*>", re.S | re.I)
+_PAIRED = re.compile(r"<(/?)(noscript|template|svg)(?=[\s/>])[^>]*>", re.I)
 _TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
 _LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _BLOCK = re.compile(
@@ -43,9 +46,28 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def visible(page: str) -> str:
+    """The page without comments, scripts, styles and hidden elements. Of a
+    hidden element that is never closed, or a self-closing svg, only the tag
+    goes."""
+    ends, opened = {}, {"noscript": [], "template": [], "svg": []}
+    for tag in _PAIRED.finditer(page):
+        starts = opened[tag[2].lower()]
+        if tag[1]:
+            if starts:
+                ends[starts.pop()] = tag.end()
+        elif not (tag[2].lower() == "svg" and tag[0].endswith("/>")):
+            starts.append(tag.start())
+    parts, at = [], 0
+    while found := _HIDDEN.search(page, at):
+        parts.append(page[at : found.start()])
+        at = ends.get(found.start(), found.end())
+    return " ".join([*parts, page[at:]])
+
+
 def plain_text(page: str) -> str:
     """Readable text of a page: scripts and comments go, blocks end lines."""
-    body = _TITLE.sub(" ", _HIDDEN.sub(" ", page))
+    body = _TITLE.sub(" ", visible(page))
     text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", body.replace("\n", " ").replace("\r", " "))))
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
@@ -53,7 +75,7 @@ def plain_text(page: str) -> str:
 
 def page_facts(page: str, uri: str) -> list[tuple[str, str]]:
     """Title and absolute links of a page, in order, each link once."""
-    seen = _HIDDEN.sub(" ", page)
+    seen = visible(page)
     title = _TITLE.search(seen)
     facts = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
     links = (html.unescape(a or b or c).strip() for a, b, c in _LINK.findall(seen))

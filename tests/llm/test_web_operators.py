@@ -3,6 +3,7 @@
 import re
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from eventide import workspace
@@ -36,6 +37,15 @@ def test_search_equals_all_products(spark):
     assert vector_search.search_exact(spark, table.limit(0), F.lit(True)).count() == 0
 
 
+@pytest.mark.parametrize("tag", [
+    '<svg class="i"/>', "<svg/>", "<noscript>", "<template>", "<svg>", "<svg-icon></svg-icon>", "<style-guide></style-guide>",
+    "<svg><style/><svg/><title>no</title><svg>no</svg>no</svg>", "<noscript><style>no</noscript>", "<template><template>no</template>no</template>"])
+def test_text_and_links_after_hidden_elements_stay(tag):
+    page = f"<p>one</p>{tag}<p>two</p><a href='/x'>three</a><svg>no</svg><noscript>no</noscript><template>no</template><p>four</p><script>no"
+    assert warc_derivatives.plain_text(page).split() == ["one", "two", "three", "four"]
+    assert warc_derivatives.page_facts(page, "http://h/") == [("outlink", "http://h/x")]
+
+
 def test_records_refer_to_their_response_and_form_warc_files(spark):
     page = "<title>T &amp; t</title><script>no()</script><p>One<br>two <a href='/x'>link</a></p>"
     rows = [("1", "<urn:uuid:1>", "http://h/a", "2024-01-01T00:00:00Z", "Server: s\r\nX: y", None, page), ("2", None, None, None, None, None, None)]
