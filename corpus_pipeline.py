@@ -1,8 +1,8 @@
 """Turn a documents table into token files for training.
 
 The stages drop texts without a language, keep one text of each near-duplicate
-group, drop texts that hold benchmark passages, mix the sources to their
-target weights and write token ids. Every stage reads what the one before it
+group, drop texts that hold benchmark passages, repeat texts of sources below
+their target weights and write token ids. Every stage reads what the one before it
 kept; all but the last return the columns of ``documents``.
 """
 
@@ -15,8 +15,10 @@ from eventide import workspace
 from eventide.llm import decontaminate, language, mixing, near_duplicates, token_shards
 from eventide.llm.tables import read_table, small_side
 
-# Share of the remaining words that enters the mix, each text once at most.
-MIX_SHARE = 0.9
+# Words of the mix as a share of the remaining words, and how often one text
+# may enter it. Half as many words again lift small languages to their weights.
+MIX_SHARE = 1.5
+MIX_EPOCHS = 4
 
 
 def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
@@ -54,9 +56,14 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Select texts so that domains, languages and sources reach their weights."""
-    mix = mixing.mix_sources(spark, mixing.with_tree_levels(docs), budget_share=MIX_SHARE, max_epochs=1)
-    return _without(spark, docs, mix.filter("copies = 0"), "pipeline-mix")
+    """Repeat texts so that domains, languages and sources approach their
+    weights. Every text stays at least once; those of branches below their
+    weight give up to MIX_EPOCHS equal rows."""
+    mix = mixing.mix_sources(spark, mixing.with_tree_levels(docs), budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
+    repeated = mix.filter("copies > 1").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
+    repeated = small_side(spark, repeated, "pipeline-mix")
+    copies = F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)).cast("int"))
+    return docs.join(repeated, docs["doc_id"] == repeated["_id"], "left").select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
