@@ -278,16 +278,26 @@ FLATTEN_WEATHER_SQL = (
     + f" FROM ({_WEATHER_DOCS.format(extra='')})"
 )
 
+_METERS_WITH_IDS = f"""
+SELECT {_METER_FIELDS.format(usage=_real('p[3]'))}, topic, "partition", "offset"
+FROM (SELECT key, topic, "partition", "offset", string_split(decode(value), ',') AS p FROM meter_records)
+"""
+
+# Copies of a delivered record share its id and every field.
+_READINGS_ONCE = f"""
+SELECT DISTINCT topic, "partition", "offset", key, time, location FROM ({_METERS_WITH_IDS})
+"""
+
 UNREGISTERED_METERS_SQL = f"""
 SELECT key, count(*) AS readings, min(time) AS first_time, max(time) AS last_time
-FROM ({DECODED_METERS}) m
+FROM ({_READINGS_ONCE}) m
 WHERE key IS NOT NULL AND NOT EXISTS (SELECT 1 FROM meter_sites s WHERE CAST(s.userId AS VARCHAR) = m.key)
 GROUP BY key
 """
 
 METER_LOCATION_MISMATCHES_SQL = rf"""
 SELECT l.key, s.location AS registered_location, l.location AS sent_location, l.readings
-FROM (SELECT key, location, count(*) AS readings FROM ({DECODED_METERS}) WHERE key IS NOT NULL GROUP BY key, location) l
+FROM (SELECT key, location, count(*) AS readings FROM ({_READINGS_ONCE}) WHERE key IS NOT NULL GROUP BY key, location) l
 JOIN meter_sites s ON CAST(s.userId AS VARCHAR) = l.key
 WHERE lower(regexp_replace(l.location, '^\s+|\s+$', '', 'g'))
       IS DISTINCT FROM lower(regexp_replace(s.location, '^\s+|\s+$', '', 'g'))
@@ -301,11 +311,6 @@ UNION ALL SELECT 'stale', count(*) FILTER (WHERE {_STAGE_ONE}) FROM meter_record
 UNION ALL SELECT 'refreshed', count(*) FROM meter_records
 """
 
-_METERS_WITH_IDS = f"""
-SELECT {_METER_FIELDS.format(usage=_real('p[3]'))}, topic, "partition", "offset"
-FROM (SELECT key, topic, "partition", "offset", string_split(decode(value), ',') AS p FROM meter_records)
-"""
-
 METER_READING_GAPS_SQL = f"""
 WITH once AS (SELECT DISTINCT topic, "partition", "offset", key, time FROM ({_METERS_WITH_IDS})
               WHERE key IS NOT NULL AND time IS NOT NULL),

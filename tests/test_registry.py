@@ -3,8 +3,10 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from eventide.functions.decode import decode_meters
 from eventide.plans import registry
-from eventide.plans.records import meters
+from eventide.schemas import RECORD_ID
+from eventide.sources.topics import read_records
 from tests.conftest import ODD, SF01
 
 
@@ -14,10 +16,11 @@ def _norm(s):
 
 @pytest.mark.parametrize("tables", [SF01, ODD])
 def test_registry_checks_match_brute_force(spark, tables):
-    readings = [tuple(r) for r in meters(spark, tables).collect()]
+    decoded = decode_meters(read_records(spark, os.path.join(tables, "meter_records.parquet")), keep=RECORD_ID).collect()
+    readings = {tuple(r[c] for c in RECORD_ID): (r["key"], r["time"], r["location"]) for r in decoded}.values()
     sites = {str(r["userId"]): r["location"] for r in spark.read.parquet(os.path.join(tables, "meter_sites.parquet")).collect()}
     per_key = defaultdict(list)
-    for k, t, _, _, _ in readings:
+    for k, t, _ in readings:
         if k is not None:
             per_key[k].append(t)
     expected_unreg = {
@@ -26,7 +29,7 @@ def test_registry_checks_match_brute_force(spark, tables):
     }
     got = {r["key"]: (r["readings"], r["first_time"], r["last_time"]) for r in registry.unregistered_meters(spark, tables).collect()}
     assert got == expected_unreg
-    labels = Counter((k, loc) for k, _, _, _, loc in readings if k is not None and k in sites)
+    labels = Counter((k, loc) for k, _, loc in readings if k is not None and k in sites)
     expected_mis = {
         (k, sites[k], loc, n) for (k, loc), n in labels.items() if _norm(loc) != _norm(sites[k])
     }
@@ -38,9 +41,7 @@ def test_registry_checks_match_brute_force(spark, tables):
 def test_usage_per_registered_location(spark, tables):
     import datetime as dt
 
-    from eventide.functions.decode import decode_meters
     from eventide.plans.records import observations
-    from eventide.sources.topics import read_records
 
     rows = decode_meters(read_records(spark, os.path.join(tables, "meter_records.parquet")), keep=("topic", "partition", "offset")).collect()
     once = {(r["topic"], r["partition"], r["offset"]): r for r in rows}.values()
