@@ -21,10 +21,16 @@ MIX_SHARE = 1.5
 MIX_EPOCHS = 4
 
 
-def _without(spark: SparkSession, docs: DataFrame, ids: DataFrame, job: str) -> DataFrame:
-    """Documents whose id is not in ``ids``; few ids are broadcast, so texts
-    are not shuffled. Rows with a null id stay."""
-    return docs.join(small_side(spark, ids.select("doc_id").distinct(), job), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """Add a key of id and text, so that texts that share an id, or have none,
+    are judged apart."""
+    return docs.withColumn("_key", F.xxhash64("doc_id", "text"))
+
+
+def _without(spark: SparkSession, keyed: DataFrame, found: DataFrame, job: str) -> DataFrame:
+    """Rows whose key is not in ``found``; few keys are broadcast, so texts are
+    not shuffled."""
+    return keyed.join(small_side(spark, found.select("_key").distinct(), job), "_key", "left_anti").select(*keyed.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -33,37 +39,48 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
     trees = language.fit_languages(docs)
     if not trees.languages:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = language.identify_languages(spark, docs, trees)
-    return _without(spark, docs, found.filter(F.col("lang_pred") == language.UNDETERMINED), "pipeline-languages")
+    keyed = _keyed(docs)
+    found = language.identify_languages(spark, keyed, trees, id_col="_key")
+    return _without(spark, keyed, found.filter(F.col("lang_pred") == language.UNDETERMINED), "pipeline-languages").drop("_key")
 
 
 def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the text with the smallest id of each near-duplicate group (shared
     five-word shingles, 80 percent), and one of the rows that share both id and
-    text. Different texts under one id all stay."""
-    found = near_duplicates.find_duplicates(spark, docs)
-    kept = _without(spark, docs, found.filter("component_id <> doc_id"), "pipeline-duplicates")
-    repeated = kept.groupBy("doc_id").count().filter("count > 1").select("doc_id")
-    repeated = small_side(spark, repeated, "pipeline-repeated")
-    once = kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id", "text"])
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).unionByName(once)
+    text. Different texts under one id are judged apart; they and texts without
+    an id rank behind the others of their group."""
+    version = F.xxhash64("text")
+    several = docs.groupBy(F.col("doc_id").alias("_id")).agg(F.min(version).alias("low"), F.max(version).alias("high"))
+    several = small_side(spark, several.filter("low < high").select("_id"), "pipeline-namesakes")
+    # Keys of 62 bits with the next bit set are greater than usual ids.
+    last = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2).bitwiseOR(F.lit(1 << 62))
+    keyed = docs.join(several, docs["doc_id"] == several["_id"], "left").select(
+        *docs.columns, F.when(F.col("doc_id").isNull() | F.col("_id").isNotNull(), last).otherwise(F.col("doc_id")).alias("_key"))
+    found = near_duplicates.find_duplicates(spark, keyed, id_col="_key")
+    kept = _without(spark, keyed, found.filter("component_id <> _key"), "pipeline-duplicates")
+    repeated = small_side(spark, found.groupBy("_key").count().filter("count > 1").select("_key"), "pipeline-repeated")
+    once = kept.join(repeated, "_key", "left_semi").select(*kept.columns).dropDuplicates(["_key"])
+    return kept.join(repeated, "_key", "left_anti").select(*kept.columns).unionByName(once).drop("_key")
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop texts that hold ten consecutive words of a benchmark item."""
-    found = decontaminate.find_passages(spark, docs, read_table(spark, tables_dir, "benchmark"))
-    return _without(spark, docs, found.filter("contaminated"), "pipeline-benchmark")
+    keyed = _keyed(docs)
+    found = decontaminate.find_passages(spark, keyed, read_table(spark, tables_dir, "benchmark"), id_col="_key")
+    return _without(spark, keyed, found.filter("contaminated"), "pipeline-benchmark").drop("_key")
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Repeat texts so that domains, languages and sources approach their
     weights. Every text stays at least once; those of branches below their
     weight give up to MIX_EPOCHS equal rows."""
-    mix = mixing.mix_sources(spark, mixing.with_tree_levels(docs), budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
-    repeated = mix.filter("copies > 1").groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("_copies"))
-    repeated = small_side(spark, repeated, "pipeline-mix")
+    keyed = _keyed(docs)
+    levels = mixing.with_tree_levels(keyed.withColumn("doc_id", F.col("_key")))
+    mix = mixing.mix_sources(spark, levels, budget_share=MIX_SHARE, max_epochs=MIX_EPOCHS)
+    repeated = mix.filter("copies > 1").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
+    repeated = small_side(spark, repeated.withColumnRenamed("doc_id", "_key"), "pipeline-mix")
     copies = F.sequence(F.lit(1), F.coalesce(F.col("_copies"), F.lit(1)).cast("int"))
-    return docs.join(repeated, docs["doc_id"] == repeated["_id"], "left").select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
+    return keyed.join(repeated, "_key", "left").select(*docs.columns, F.explode(copies).alias("_copy")).drop("_copy")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
