@@ -1,4 +1,4 @@
-"""Exact near-duplicate groups: a grouped prefix join on word shingles.
+"""Exact near-duplicate groups: a prefix join on word shingles, hubs first.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. In any fixed order of shingles, linked sets share one among their
