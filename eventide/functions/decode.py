@@ -11,17 +11,28 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from eventide.functions.fields import integer_field, real_field, split_fields
 from eventide.schemas import (
+    CONDITION_FIELDS,
     CURRENT_FIELDS,
     FLAT_WEATHER_COLUMNS,
+    LOCATION_FIELDS,
     OBSERVATION_CURRENT,
     OBSERVATION_LOCATION,
     WEATHER_DOCUMENT_SCHEMA,
 )
 
 
+# Paths of a weather document's text fields.
+_TEXT_PATHS = {
+    *[f"location.{n}" for n, t in LOCATION_FIELDS if t == StringType()],
+    *[f"current.{n}" for n, t in CURRENT_FIELDS if t == StringType()],
+    *[f"current.condition.{n}" for n, t in CONDITION_FIELDS if t == StringType()],
+}
+
+
 def utf8(col: Column | str) -> Column:
     """Bytes to UTF-8 text; null stays null and empty stays empty."""
     c = F.col(col) if isinstance(col, str) else col
@@ -81,7 +92,8 @@ def decode_meters(records: DataFrame, keep: Sequence[str] = (), raw_usage: bool
 def weather_document(value: Column) -> Column:
     """Parse a weather document written with single or double quotes.
 
-    A field of the wrong type is null on its own. A value that is null, or is
+    Text fields stay variants, which remember the type they were written in;
+    :func:`document_field` reads them. A field of the wrong type is null on its own. A value that is null, or is
     not one valid document (for example a printed ``None``), gives a null
     struct, so every field is null, including fields before the fault. The
     validity test uses the same lenient JSON reader as the parse. Text or a
@@ -92,6 +104,15 @@ def weather_document(value: Column) -> Column:
     return F.when(F.json_object_keys(value).isNotNull() & one_document, parsed)
 
 
+def document_field(document: str, path: str) -> Column:
+    """One field of a parsed weather document. A text field is null where the
+    document holds a number, a flag or an object in its place."""
+    value = F.col(f"{document}.{path}")
+    if path not in _TEXT_PATHS:
+        return value
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
 def decode_weather(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Parse weather documents and flatten them to ``key`` plus 23 fields."""
     parsed = records.select(
@@ -99,8 +120,8 @@ def decode_weather(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     )
     return parsed.select(
         "key",
-        *[F.col(f"_d.location.{n}").alias(n) for n in OBSERVATION_LOCATION],
-        *[F.col(f"_d.current.{n}").alias(n) for n in OBSERVATION_CURRENT],
+        *[document_field("_d", f"location.{n}").alias(n) for n in OBSERVATION_LOCATION],
+        *[document_field("_d", f"current.{n}").alias(n) for n in OBSERVATION_CURRENT],
         *keep,
     )
 
@@ -113,11 +134,11 @@ def flatten_weather_document(records: DataFrame, keep: Sequence[str] = ()) -> Da
     cols = []
     for name in FLAT_WEATHER_COLUMNS[1:]:
         if name.startswith("condition_"):
-            cols.append(F.col(f"_d.current.condition.{name[len('condition_'):]}").alias(name))
+            cols.append(document_field("_d", f"current.condition.{name[len('condition_'):]}").alias(name))
         elif name in dict(CURRENT_FIELDS):
-            cols.append(F.col(f"_d.current.{name}").alias(name))
+            cols.append(document_field("_d", f"current.{name}").alias(name))
         else:
-            cols.append(F.col(f"_d.location.{name}").alias(name))
+            cols.append(document_field("_d", f"location.{name}").alias(name))
     return parsed.select("key", *cols, *keep)
 
 

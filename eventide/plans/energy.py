@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventide import workspace
 from eventide.functions.decode import decode_meters, decode_weather
 from eventide.functions.time import DEFAULT_TIME_PATTERN, format_epoch, utc_midnight
-from eventide.operators import energy
+from eventide.operators import asof, energy, plausibility
 from eventide.operators.relational import (
     ascending_nulls_first,
     distinct_records,
@@ -240,3 +241,18 @@ def meter_reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     and extra readings, each delivered record counted once."""
     readings = delivered_readings(spark, tables_dir).filter(F.col("key").isNotNull() & F.col("time").isNotNull())
     return energy.reading_gaps(_once(readings, ["key", "time"]))
+
+
+def usage_with_latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivered reading with the newest earlier observation of its city."""
+    weather = decode_weather(records(spark, tables_dir, WEATHER_TOPIC_TABLE), keep=("timestamp", "partition", "offset"))
+    return asof.with_latest_weather(delivered_readings(spark, tables_dir), weather)
+
+
+def implausible_readings(spark: SparkSession, tables_dir: str, factor: float = plausibility.SPIKE_FACTOR) -> DataFrame:
+    """Readings that are negative or more than ``factor`` times the usual level
+    of their meter. Each delivered reading is judged once."""
+    once = _once(delivered_readings(spark, tables_dir), [*RECORD_ID, "key", "time", "usage", "location"])
+    usable = workspace.materialize(once.filter("key IS NOT NULL AND usage IS NOT NULL"), spark, "implausible-readings")
+    medians, small = checked_side(spark, plausibility.median_usage(usable), "usage-medians")
+    return plausibility.implausible_readings(usable, F.broadcast(medians) if small else medians, factor)

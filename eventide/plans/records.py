@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampNTZType
@@ -9,16 +11,18 @@ from pyspark.sql.types import TimestampNTZType
 from eventide.functions.decode import decode_envelope, decode_meters, decode_views, decode_weather, flatten_weather_document
 from eventide.functions.encode import encode_delimited, encode_weather_json
 from eventide.functions.time import ntz_to_epoch_seconds
-from eventide.operators import quality
+from eventide.operators import delivery, quality
 from eventide.operators.relational import non_null_count, row_count_by
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
 from eventide import workspace
+from eventide.schemas import RECORD_ID
 from eventide.sources.landed import keep_table, register_table
 from eventide.sources.topics import publish_records
 
 QUARANTINE_TABLE = "meter_quarantine"
 VALIDATION_TABLE = "meter_validation"
 EVENTS_TABLE = "events"
+LOST_TABLE = "lost_records"
 
 
 def views(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -176,3 +180,13 @@ def record_lateness_report(spark: SparkSession, tables_dir: str, late_after_s: f
     ]
     union = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return quality.lateness_report(union.distinct(), late_after_s)
+
+
+def topic_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition, the records that were lost or delivered twice. The
+    first and last offset of every loss are kept in the table ``lost_records``."""
+    union = reduce(DataFrame.union, [records(spark, tables_dir, name).select(*RECORD_ID) for name in TOPIC_TABLES])
+    blocks = workspace.materialize(delivery.offset_blocks(union), spark, "delivery-audit")
+    path = workspace.sub(workspace.run_folder(spark, "lost_records"), "runs")
+    runs = keep_table(spark, LOST_TABLE, delivery.missing_runs(blocks), path)
+    return delivery.delivery_audit(blocks, runs)

@@ -138,7 +138,7 @@ _JSON_TYPES = {
 
 def _jfield(path: str, t: str) -> str:
     if t == "VARCHAR":
-        return f"json_extract_string(doc, '{path}')"
+        return f"CASE WHEN json_type(doc, '{path}') = 'VARCHAR' THEN json_extract_string(doc, '{path}') END"
     return (
         f"CASE WHEN json_type(doc, '{path}') IN {_JSON_TYPES[t]} "
         f"THEN TRY_CAST(json_extract_string(doc, '{path}') AS {t}) END"

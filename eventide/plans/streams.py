@@ -156,43 +156,35 @@ def drop_landed_table(spark: SparkSession, tables_dir: str, landed: str | None =
     return read_json(spark, data, METER_SCHEMA)
 
 
-def _publish_in_order(records_df: DataFrame, folder: str, files: int) -> None:
-    """Write records to a topic folder as ``files`` files in offset order, the
-    way a topic is consumed, so a file stream can take them a few at a time."""
-    records_df.repartitionByRange(files, "partition", "offset").write.mode("append").parquet(folder)
-
-
 def resume_ingest_after_restart(
     spark: SparkSession, tables_dir: str, files: int = 8, stop_after: int = 2, restarts: int = 2
 ) -> DataFrame:
     """Stop the meter ingest mid-stream and restart it from its checkpoint.
 
-    The stream takes a share of the topic's files per micro-batch; the ingest
-    is stopped after ``stop_after`` batches, restarted with the same
-    checkpoint and folder ``restarts`` times, and finally run to the end. The
-    landed folder is returned: every record exactly once. A topic table
-    stored as a single file is first laid out as ``files`` files in offset
-    order so that it spans several micro-batches; a table already stored as
-    many files is read where it is.
+    The topic is laid out as ``files`` files in offset order, the way it is
+    consumed, and the stream takes one per micro-batch. The ingest is stopped
+    after ``stop_after`` batches, restarted with the same checkpoint and folder
+    ``restarts`` times, and finally run to the end. The landed folder is
+    returned: every record exactly once. The job fails if records are missing
+    from it, such as those of a file that vanished before it was read, which
+    a file stream passes over.
     """
     run = workspace.run_folder(spark, "resume_ingest_after_restart")
     topic, data, ckpt = (workspace.sub(run, p) for p in ("topic", "data", "checkpoint"))
-    raw = records(spark, tables_dir, METER_TOPIC_TABLE)
-    stored_files = len(raw.inputFiles())
-    if stored_files >= files:
-        topic, per_trigger = table_path(tables_dir, METER_TOPIC_TABLE), max(1, stored_files // files)
-    else:
-        _publish_in_order(raw, topic, files)
-        per_trigger = 1
+    records(spark, tables_dir, METER_TOPIC_TABLE).repartitionByRange(files, "partition", "offset").write.parquet(topic)
 
     def start(available_now: bool = True):
-        stream = read_topic_stream(spark, topic, max_files_per_trigger=per_trigger)
+        stream = read_topic_stream(spark, topic, max_files_per_trigger=1, fail_on_data_loss=True)
         return ingest(stream, decode_meters, data, ckpt, available_now=available_now)
 
+    expected = spark.read.parquet(topic).count()
     for _ in range(restarts):
         stop_after_batches(start(), stop_after)
     sinks.await_all(start())
-    return read_json(spark, data, METER_SCHEMA)
+    landed = read_json(spark, data, METER_SCHEMA)
+    if (found := landed.count()) != expected:
+        raise RuntimeError(f"{expected} records were sent and {found} landed")
+    return landed
 
 
 def landed_table_refresh(spark: SparkSession, tables_dir: str, boundary: _dt.datetime = STAGE_BOUNDARY) -> DataFrame:
@@ -210,12 +202,12 @@ def landed_table_refresh(spark: SparkSession, tables_dir: str, boundary: _dt.dat
     cut = F.lit(boundary)
 
     raw.filter(F.col("timestamp") < cut).write.mode("append").parquet(topic)
-    sinks.await_all(ingest(read_topic_stream(spark, topic), decode_meters, data, ckpt))
+    sinks.await_all(ingest(read_topic_stream(spark, topic, fail_on_data_loss=True), decode_meters, data, ckpt))
     register_table(spark, name, data, METER_SCHEMA)
     registered = spark.table(name).count()
 
     raw.filter(~(F.col("timestamp") < cut) | F.col("timestamp").isNull()).write.mode("append").parquet(topic)
-    sinks.await_all(ingest(read_topic_stream(spark, topic), decode_meters, data, ckpt))
+    sinks.await_all(ingest(read_topic_stream(spark, topic, fail_on_data_loss=True), decode_meters, data, ckpt))
     stale = spark.table(name).count()
     refresh_table(spark, name)
     refreshed = spark.table(name).count()

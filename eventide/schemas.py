@@ -15,6 +15,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 # The seven columns a topic reader delivers for each record.
@@ -96,11 +97,17 @@ CURRENT_FIELDS = [
     ("gust_kph", _D),
 ]
 
+
+def _as_written(fields) -> StructType:
+    """Fields as they are parsed: text as variants, so that a number in the place of text can be told from text."""
+    return StructType([
+        StructField(n, VariantType() if t == _S else _as_written(CONDITION_FIELDS) if isinstance(t, StructType) else t)
+        for n, t in fields
+    ])
+
+
 WEATHER_DOCUMENT_SCHEMA = StructType(
-    [
-        StructField("location", StructType([StructField(n, t) for n, t in LOCATION_FIELDS])),
-        StructField("current", StructType([StructField(n, t) for n, t in CURRENT_FIELDS])),
-    ]
+    [StructField("location", _as_written(LOCATION_FIELDS)), StructField("current", _as_written(CURRENT_FIELDS))]
 )
 
 # The 15 `current` fields kept by the observation table, in output order.

@@ -160,24 +160,25 @@ def start_distinct(
     The written rows serve as the memory, so no ids are held in state. Each
     micro-batch drops its own copies and those that earlier batches wrote. It
     looks them up by their ids alone, within the range of positions (the last
-    id column) that the batch has for each value of the first id column, which
-    must have few values, like a topic. A replayed batch is compared with the
+    id column) that the batch has for each value of the other id columns, which
+    must have few values, like a topic's partitions. Files are sorted
+    by the ids, so readers skip the parts outside those ranges. A replayed batch is compared with the
     same earlier batches and overwrites its own folder. Nulls equal each other.
     """
-    group, position = ids[0], ids[-1]
+    groups, position = list(ids[:-1]), ids[-1]
 
     def write(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.dropDuplicates(list(ids))
         if batch_id > 0:
-            spans = batch.groupBy(group).agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
+            spans = batch.groupBy(*groups).agg(F.min(position).alias("low"), F.max(position).alias("high")).collect()
             near = [
-                F.col(group).eqNullSafe(s[group]) & (F.col(position).between(s["low"], s["high"]) | F.col(position).isNull())
+                reduce(lambda a, g: a & F.col(g).eqNullSafe(s[g]), groups, F.col(position).between(s["low"], s["high"]) | F.col(position).isNull())
                 for s in spans
             ]
             written = batch.sparkSession.read.parquet(root).filter(F.col(BATCH) < batch_id)
             written = written.filter(reduce(lambda a, b: a | b, near, F.lit(False))).select(*[F.col(c).alias(f"_{c}") for c in ids])
             fresh = fresh.join(written, [fresh[c].eqNullSafe(written[f"_{c}"]) for c in ids], "left_anti")
-        fresh.write.mode("overwrite").parquet(sub(root, f"{BATCH}={batch_id}"))
+        fresh.sortWithinPartitions(*ids).write.mode("overwrite").parquet(sub(root, f"{BATCH}={batch_id}"))
 
     writer = stream.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)

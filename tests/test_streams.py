@@ -299,7 +299,7 @@ def test_stream_jobs_on_empty_topics(spark):
     assert latest.count() == 0 and latest.columns == OBSERVATION_SCHEMA.fieldNames()
 
 
-def test_resume_reads_multi_file_tables_in_place(spark):
+def test_resume_lands_multi_file_tables_once(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     read_records(spark, os.path.join(ODD, "meter_records.parquet")).repartition(16).write.parquet(
         os.path.join(folder, "meter_records.parquet")
@@ -309,6 +309,23 @@ def test_resume_reads_multi_file_tables_in_place(spark):
     assert helpers.multiset(landed.collect()) == helpers.multiset(batch.collect())
 
 
+def test_resume_fails_when_unread_files_vanish(spark, monkeypatch):
+    topics = []
+    read = streams.read_topic_stream
+    monkeypatch.setattr(streams, "read_topic_stream", lambda spark, topic, **kwargs: (topics.append(topic), read(spark, topic, **kwargs))[1])
+
+    def stop_and_lose(query, batches):
+        stop_after_batches(query, batches)
+        folder = topics[0].removeprefix("file://")
+        for name in os.listdir(folder):
+            if name.startswith("part-"):
+                os.remove(os.path.join(folder, name))
+
+    monkeypatch.setattr(streams, "stop_after_batches", stop_and_lose)
+    with pytest.raises(RuntimeError, match="landed"):
+        streams.resume_ingest_after_restart(spark, ODD, restarts=1)
+
+
 def test_sql_over_landed_tables(spark):
     streams.land_view_stream(spark, ODD)
     streams.land_meter_stream(spark, ODD)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.conftest import SF01
 
 from eventide import workspace
-from eventide.functions.decode import decode_meters, decode_weather
+from eventide.functions.decode import decode_meters, decode_weather, flatten_weather_document
 from eventide.functions.time import epoch_day, hour_start
 from eventide.plans.modeling import usage_temperature_regression
 from eventide.schemas import RECORD_SCHEMA
@@ -35,6 +35,16 @@ def test_invalid_weather_documents_give_nulls(spark, value):
     assert row["name"] is None and row["temp_f"] is None
 
 
+def test_text_fields_hold_text_alone(spark):
+    value = ('{"location": {"name": 123, "region": "12", "country": true, "tz_id": {"a": "b"}, "lat": 1.5, "localtime": "[1]"},'
+             ' "current": {"wind_dir": [1], "temp_f": 70, "condition": {"text": 5, "icon": "x", "code": 7}}}')
+    row = decode_weather(_records(spark, [value])).first()
+    assert [row[c] for c in ("name", "region", "country", "tz_id", "lat", "localtime", "wind_dir", "temp_f")] == [
+        None, "12", None, None, 1.5, "[1]", None, 70.0]
+    flat = flatten_weather_document(_records(spark, [value])).first()
+    assert (flat["condition_text"], flat["condition_icon"], flat["condition_code"]) == (None, "x", 7)
+
+
 def test_times_in_other_units_have_no_day_or_hour(spark):
     df = spark.createDataFrame([(1730419200,), (1730419200000,), (1730419200000000,), (10**17,)], "t long")
     rows = df.select(epoch_day(F.col("t")).alias("d"), hour_start(F.col("t")).alias("h")).collect()
