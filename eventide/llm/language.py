@@ -120,6 +120,11 @@ def fit_languages(
     piece = F.substring(F.col(text_col).cast("binary"), start, F.lit(text_bytes_limit))
     rows = labelled.filter(F.col(lang_col).isNotNull() & (size > 0)).select(
         F.col(lang_col).cast("string").alias("lang"), piece.alias("text"), F.xxhash64(id_col).alias("order"))
+    # Only texts near the front of the seeded order are shuffled: about four
+    # times as many as are taken, whatever the number of texts.
+    counts = F.broadcast(rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n")))
+    place = F.col("order").cast("double") / 2.0**64 + 0.5
+    rows = rows.join(counts, "lang").filter(place <= F.lit(4.0 * texts) / F.col("n")).drop("n")
     first = Window.partitionBy("lang").orderBy("order", "text")
     sample = rows.withColumn("nth", F.row_number().over(first)).filter(F.col("nth") <= texts).select("lang", "text").collect()
     by_language: dict[str, list[str]] = {}

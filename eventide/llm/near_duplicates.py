@@ -237,6 +237,13 @@ def find_duplicates(
     repeated rows each give a row. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    with workspace.scratch_tables(spark) as keep:
+        groups = keep(_component_of_each(spark, rows, length, percent), "duplicate-groups")
+    return groups.select(F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.col("component").alias("component_id"))
+
+
+def _component_of_each(spark: SparkSession, rows: DataFrame, length: int, percent: int) -> DataFrame:
+    """Shingle count and component of every row (id, text)."""
     levels = spark.sparkContext.broadcast(word_frequencies(spark, rows))
     described = workspace.materialize(describe_sets(rows, levels, length, percent), spark, "duplicate-described")
 
@@ -273,7 +280,7 @@ def find_duplicates(
     owners = distinct.select("print", F.col("id").alias("owner")).join(found.withColumnRenamed("id", "owner"), "owner", "left").select(
         "print", F.coalesce("component", "owner").alias("component"))
     return described.select("id", "size", "print").join(owners, "print", "left").select(
-        F.col("id").alias(id_col), F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+        "id", "size", F.coalesce("component", "id").alias("component"))
 
 
 def group_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

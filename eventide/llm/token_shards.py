@@ -177,7 +177,10 @@ def write_token_files(
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for part in _groups(texts):
-                coded = [x + end for x in encoder.encode(texts[part], b"".join)]
+                # Repeated texts lie side by side and are encoded once.
+                once = list(dict.fromkeys(texts[part]))
+                ids_of = dict(zip(once, encoder.encode(once, b"".join)))
+                coded = [ids_of[t] + end for t in texts[part]]
                 lengths = np.array([len(x) // 4 for x in coded], np.int64)
                 words, size, blocks = pack(np.frombuffer(b"".join(coded), "<u4"), lengths)
                 cut = np.append(0, np.cumsum(blocks))

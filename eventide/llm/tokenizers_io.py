@@ -17,8 +17,10 @@ from functools import lru_cache
 
 from pyspark.sql import SparkSession
 
-# Remembered words per Python worker; about 200 bytes each.
-MEMO_WORDS = 1_900_000
+# Remembered words per Python worker; about 200 bytes each. Only words that
+# come again are kept; a byte for each of MET_SLOTS hashes tells them.
+MEMO_WORDS = 1_000_000
+MET_SLOTS = 1 << 23
 
 # ASCII marks that never belong to the word before them; an apostrophe may.
 _END_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -55,6 +57,7 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.of_ids = of_ids
         self.memo: dict[str, object] = {}
+        self.met = bytearray(MET_SLOTS)
 
     def whole(self, text: str):
         return self.of_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -74,22 +77,33 @@ class WordEncoder:
             word = part[1:] if part[:1] in (" ", "\n") else part
             if word and _solid(word[0]) and _solid(word[-1]):
                 stem = part.rstrip(_END_MARKS)
-                ends[part] = (stem, part[len(stem):]) if stem[-1:].isalnum() else (part, "")
+                # Lower-casing may end a letter in a combining mark, which joins the marks after it.
+                ends[part] = (stem, part[len(stem):]) if stem[-1:].lower()[-1:].isalnum() else (part, "")
         todo = list({x for pair in ends.values() for x in pair if x and x not in self.memo})
         encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
         found = {x: self.of_ids(e.ids) for x, e in zip(todo, encoded)}
         value = lambda x: found[x] if x in found else self.memo[x]
         return found | {part: value(stem) + value(marks) for part, (stem, marks) in ends.items() if marks}
 
+    def remember(self, new: dict[str, object]) -> None:
+        """Keep values of words met before, until the memory is full."""
+        if len(self.memo) + len(new) > MEMO_WORDS:
+            return
+        met, last = self.met, MET_SLOTS - 1
+        for word, value in new.items():
+            slot = hash(word) & last
+            if met[slot]:
+                self.memo[word] = value
+            else:
+                met[slot] = 1
+
     def encode(self, texts: list[str], join) -> list:
         """``join`` of the values of each text's parts."""
         cut = [self.parts(t) for t in texts]
         values = [list(map(self.memo.get, parts)) for parts in cut]
         gaps = [[i for i, v in enumerate(vs) if v is None] for vs in values]
         new = self.learn({parts[i] for parts, at in zip(cut, gaps) for i in at})
-        # When it is full, the words met first, the frequent ones among them, stay.
-        if len(self.memo) + len(new) <= MEMO_WORDS:
-            self.memo.update(new)
+        self.remember(new)
         out = []
         for text, parts, vs, at in zip(texts, cut, values, gaps):
             for i in at:

@@ -29,12 +29,13 @@ RECORD_SCHEMA = (
     "source_digest string, block_digest string, header string, block string"
 )
 _BREAK = "\r\n"
-# Comments, scripts and styles run to the end of the page if nothing closes them.
-_HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style)(?=[\s/>])[^>]*>.*?(?:</\1\s*>|\Z)|<(?:noscript|template|svg)(?=[\s/>])[^>]*>", re.S | re.I)
+_HIDDEN = re.compile(r"<(script|style|noscript|template|svg)(?=[\s/>])[^>]*>", re.I)
+_CLOSED = {tag: re.compile(rf"</{tag}\s*>", re.I) for tag in ("script", "style", "title")}
 _PAIRED = re.compile(r"<(/?)(noscript|template|svg)(?=[\s/>])[^>]*>", re.I)
-_TITLE = re.compile(r"<title\b[^>]*>(.*?)</title\s*>", re.S | re.I)
-_LINK = re.compile(r"""<a\s[^>]*?\bhref\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_TITLE = re.compile(r"<title\b[^>]*>", re.I)
+_ANCHOR = re.compile(r"<a\s[^>]*>", re.I)
+_HREF = re.compile(r"\bhref\s*=\s*", re.I)
+_VALUE = re.compile(r""""([^"]*)"|'([^']*)'|([^\s"'>]+)""")
 _BLOCK = re.compile(
     r"</?(?:address|article|aside|blockquote|body|br|dd|div|dl|dt|fieldset|figure|footer|form|h[1-6]|head|header|hr|html"
     r"|li|main|nav|ol|p|pre|section|table|td|th|title|tr|ul)\b[^>]*>", re.I)
@@ -46,29 +47,75 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _tags_end(page: str) -> int:
+    """End of the last tag. A search for tags that stops there never runs on
+    from an open tag to the end of a long page."""
+    return page.rfind(">") + 1
+
+
 def visible(page: str) -> str:
-    """The page without comments, scripts, styles and hidden elements. Of a
-    hidden element that is never closed, or a self-closing svg, only the tag
-    goes."""
-    ends, opened = {}, {"noscript": [], "template": [], "svg": []}
-    for tag in _PAIRED.finditer(page):
+    """The page without comments, scripts, styles and hidden elements. A
+    comment, script or style that nothing closes runs to the end of the page. Of
+    another hidden element that is never closed, or a self-closing svg, only the
+    tag goes."""
+    ends, opened, last = {}, {"noscript": [], "template": [], "svg": []}, _tags_end(page)
+    for tag in _PAIRED.finditer(page, 0, last):
         starts = opened[tag[2].lower()]
         if tag[1]:
             if starts:
                 ends[starts.pop()] = tag.end()
         elif not (tag[2].lower() == "svg" and tag[0].endswith("/>")):
             starts.append(tag.start())
-    parts, at = [], 0
-    while found := _HIDDEN.search(page, at):
-        parts.append(page[at : found.start()])
-        at = ends.get(found.start(), found.end())
+    parts, at, comment = [], 0, page.find("<!--")
+    found = _HIDDEN.search(page, 0, last)
+    while found or comment >= 0:
+        if comment >= 0 and (not found or comment < found.start()):
+            start, end = comment, page.find("-->", comment + 4) + 3
+            end = end if end > 2 else len(page)
+        else:
+            start, end = found.start(), ends.get(found.start(), found.end())
+            if closing := _CLOSED.get(found[1].lower()):
+                close = closing.search(page, found.end())
+                end = close.end() if close else len(page)
+        parts.append(page[at:start])
+        at = end
+        if 0 <= comment < at:
+            comment = page.find("<!--", at)
+        if found and found.start() < at:
+            found = _HIDDEN.search(page, at, last)
     return " ".join([*parts, page[at:]])
 
 
+def _titles(page: str) -> list[tuple[int, int, int, int]]:
+    """Start, start of the text, end of the text and end of each title."""
+    found, at, last = [], 0, _tags_end(page)
+    while (tag := _TITLE.search(page, at, last)) and (close := _CLOSED["title"].search(page, tag.end())):
+        found.append((tag.start(), tag.end(), close.start(), close.end()))
+        at = close.end()
+    return found
+
+
+def _links(page: str) -> Iterator[str]:
+    """Targets of the page's anchors, as written."""
+    at, last = 0, _tags_end(page)
+    while tag := _ANCHOR.search(page, at, last):
+        at = tag.end()
+        href = _HREF.search(page, tag.start(), tag.end())
+        if href and (value := _VALUE.match(page, href.end())):
+            yield value[1] or value[2] or value[3] or ""
+            at = max(at, value.end())
+
+
 def plain_text(page: str) -> str:
     """Readable text of a page: scripts and comments go, blocks end lines."""
-    body = _TITLE.sub(" ", visible(page))
-    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", body.replace("\n", " ").replace("\r", " "))))
+    seen = visible(page)
+    parts, at = [], 0
+    for start, _, _, end in _titles(seen):
+        parts.append(seen[at:start])
+        at = end
+    body = " ".join([*parts, seen[at:]]).replace("\n", " ").replace("\r", " ")
+    last = _tags_end(body)
+    text = html.unescape(_TAG.sub("", _BLOCK.sub("\n", body[:last])) + body[last:])
     lines = (" ".join(line.split()) for line in text.split("\n"))
     return "\n".join(line for line in lines if line)
 
@@ -76,9 +123,8 @@ def plain_text(page: str) -> str:
 def page_facts(page: str, uri: str) -> list[tuple[str, str]]:
     """Title and absolute links of a page, in order, each link once."""
     seen = visible(page)
-    title = _TITLE.search(seen)
-    facts = [("title", " ".join(html.unescape(title[1]).split()))] if title else []
-    links = (html.unescape(a or b or c).strip() for a, b, c in _LINK.findall(seen))
+    facts = [("title", " ".join(html.unescape(seen[a:b]).split())) for _, a, b, _ in _titles(seen)[:1]]
+    links = (html.unescape(link).strip() for link in _links(seen))
     return facts + [("outlink", link) for link in dict.fromkeys(_absolute(uri, x) for x in links if x)]
 
 

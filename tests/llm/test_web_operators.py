@@ -1,6 +1,7 @@
 """Url rules, WARC records and vector search, on rows made up for the tests."""
 
 import re
+import time
 
 import numpy as np
 import pytest
@@ -46,6 +47,17 @@ def test_text_and_links_after_hidden_elements_stay(tag):
     assert warc_derivatives.page_facts(page, "http://h/") == [("outlink", "http://h/x")]
 
 
+@pytest.mark.parametrize("piece", [
+    "<a ", "<a href ", "<title>", "<script ", "<svg ", "<p ", "</title ", "<!-", "<a href='", "<noscript>", "&", "<a x> "])
+@pytest.mark.parametrize("end", ["", ">"])
+def test_long_pages_of_open_tags_take_no_time(piece, end):
+    # Hostile pages made up for the test, of a megabyte each.
+    page = piece * (1_000_000 // len(piece)) + end
+    start = time.process_time()
+    warc_derivatives.plain_text(page), warc_derivatives.page_facts(page, "http://h/")
+    assert time.process_time() - start < 5
+
+
 def test_records_refer_to_their_response_and_form_warc_files(spark):
     page = "<title>T &amp; t</title><script>no()</script><p>One<br>two <a href='/x'>link</a></p>"
     rows = [("1", "<urn:uuid:1>", "http://h/a", "2024-01-01T00:00:00Z", "Server: s\r\nX: y", None, page), ("2", None, None, None, None, None, None)]
