@@ -64,9 +64,12 @@ def keep_one_of_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop texts that hold ten consecutive words of a benchmark item."""
+    """Drop texts that hold ten consecutive words of a benchmark item. Items
+    of fewer words are too common in clean texts to remove any."""
     keyed = _keyed(docs)
-    found = decontaminate.find_passages(spark, keyed, read_table(spark, tables_dir, "benchmark"), id_col="_key")
+    items = read_table(spark, tables_dir, "benchmark")
+    items = items.filter(F.size(decontaminate.passage_words(F.col("text"))) >= decontaminate.SPAN)
+    found = decontaminate.find_passages(spark, keyed, items, id_col="_key")
     return _without(spark, keyed, found.filter("contaminated"), "pipeline-benchmark").drop("_key")
 
 
@@ -101,5 +104,6 @@ def run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply all stages to ``documents``; each result is written and reread."""
     docs = read_table(spark, tables_dir, "documents")
     for name, stage in STAGES:
-        docs = workspace.materialize(stage(spark, docs, tables_dir), spark, f"pipeline-{name}")
+        with workspace.scratch_tables(spark) as keep:
+            docs = keep(stage(spark, docs, tables_dir), f"pipeline-{name}")
     return docs
