@@ -16,7 +16,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from eventide import session
+from eventide import session, workspace
 from eventide.jobs import catalog
 
 
@@ -71,11 +71,12 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(str(exc))
     spark = SparkSession.builder.appName(f"eventide-{args.job}").getOrCreate()
     session.fit_to_input(spark, args.tables_dir)
-    result = job(spark, args.tables_dir, **params)
-    if args.output:
-        result.write.mode("overwrite").format(args.format).save(args.output)
-    else:
-        result.show(args.rows, truncate=False)
+    with workspace.scratch_tables(spark):
+        result = job(spark, args.tables_dir, **params)
+        if args.output:
+            result.write.mode("overwrite").format(args.format).save(args.output)
+        else:
+            result.show(args.rows, truncate=False)
     return 0
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventide.workspace import sub
+from eventide.workspace import delete, sub
 
 VERSION = "version"
 BATCH = "batch_id"
@@ -34,12 +34,6 @@ def _start(writer, checkpoint: str, name: str | None, available_now: bool, proce
     return writer.start()
 
 
-def _delete(spark: SparkSession, path: str) -> None:
-    """Remove a folder through Hadoop's file system API (any storage scheme)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
-
-
 def _finished_versions(spark: SparkSession, root: str, label: str = VERSION) -> list[int]:
     """Versions (or batches) under ``root`` whose write finished; only those
     hold the ``_SUCCESS`` file that Spark writes last."""
@@ -73,7 +67,7 @@ def start_snapshots(
             written.append(batch_id)
         if keep_versions is not None:
             while len(written) > max(1, keep_versions):
-                _delete(batch.sparkSession, sub(root, f"{VERSION}={written.pop(0)}"))
+                delete(batch.sparkSession, sub(root, f"{VERSION}={written.pop(0)}"))
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)
@@ -118,9 +112,9 @@ def start_changelog(
         # A replay of this batch folds the earlier base and the changes after
         # it again, so only what that base has replaced is removed.
         while changes and changes[0] <= earlier:
-            _delete(spark, sub(root, CHANGES, f"{BATCH}={changes.pop(0)}"))
+            delete(spark, sub(root, CHANGES, f"{BATCH}={changes.pop(0)}"))
         while bases[0] < earlier:
-            _delete(spark, sub(root, BASE, f"{VERSION}={bases.pop(0)}"))
+            delete(spark, sub(root, BASE, f"{VERSION}={bases.pop(0)}"))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)
@@ -222,7 +216,7 @@ def start_merge(
             written.append(batch_id)
         if keep_versions is not None:
             while len(written) > max(1, keep_versions):
-                _delete(spark, sub(root, f"{VERSION}={written.pop(0)}"))
+                delete(spark, sub(root, f"{VERSION}={written.pop(0)}"))
 
     writer = stream.writeStream.outputMode("append").foreachBatch(write)
     return _start(writer, checkpoint, name, available_now, processing_time)

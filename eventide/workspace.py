@@ -7,11 +7,14 @@ takes its own sub-folder so reruns never mix their files.
 
 from __future__ import annotations
 
+import contextlib
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "eventide"
 
@@ -47,10 +50,47 @@ def sub(folder: str, *parts: str) -> str:
     return posixpath.join(folder, *parts)
 
 
-def materialize(df, spark: SparkSession, job: str, name: str = "table"):
+def delete(spark: SparkSession, path: str) -> None:
+    """Remove a folder through Hadoop's file system API (any storage scheme)."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(jvm_path, True)
+
+
+# Tables stored inside the innermost open block of scratch tables.
+_stored: ContextVar[list[str] | None] = ContextVar("stored", default=None)
+
+
+def materialize(df: DataFrame, spark: SparkSession, job: str, name: str = "table") -> DataFrame:
     """Write a DataFrame to a fresh folder under the checkpoint root and read
     it back. Later steps reuse the stored rows instead of recomputing them, the
     lineage is cut, and a lost executor costs a re-read, not a recompute."""
     path = sub(run_folder(spark, job), name)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Remove the tables that :func:`materialize` stores inside this block.
+
+    The block gets a function that stores its result the same way but keeps
+    it; results that are not stored must not be used after the block.
+    """
+    outer, own = _stored.get(), []
+    token = _stored.set(own)
+
+    def keep(df: DataFrame, job: str) -> DataFrame:
+        inner = _stored.set(outer)
+        try:
+            return materialize(df, spark, job)
+        finally:
+            _stored.reset(inner)
+
+    try:
+        yield keep
+    finally:
+        _stored.reset(token)
+        for path in own:
+            delete(spark, path)

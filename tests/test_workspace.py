@@ -1,3 +1,5 @@
+import os
+
 from eventide import workspace
 from tests import helpers
 
@@ -16,6 +18,18 @@ def test_materialize_round_trip(spark):
     assert stored.count() == 2
 
 
+def test_scratch_tables_go_and_results_stay(spark):
+    df = spark.range(3)
+    path = lambda table: table.inputFiles()[0].removeprefix("file://")
+    with workspace.scratch_tables(spark) as keep_outer:
+        with workspace.scratch_tables(spark) as keep:
+            inner = path(workspace.materialize(df, spark, "scratch"))
+            middle = path(keep(df, "scratch"))
+        assert not os.path.exists(inner) and os.path.exists(middle)
+        outer = path(keep_outer(df, "scratch"))
+    assert not os.path.exists(middle) and os.path.exists(outer)
+
+
 class _Conf:
     def __init__(self):
         self.values = {}
