@@ -66,13 +66,18 @@ def _slots(words: np.ndarray) -> np.ndarray:
     return (words >> np.uint64(64 - COUNTERS.bit_length() + 1)).astype(np.int64)
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Fewer texts at a time than Spark sends, to bound the memory of a worker."""
+    return (batch.slice(at, 1000) for batch in batches for at in range(0, batch.num_rows, 1000))
+
+
 def word_frequencies(spark: SparkSession, rows: DataFrame) -> np.ndarray:
     """Frequency class (about 8 per power of two) of each word counter, over
     all texts. The result has COUNTERS bytes."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = np.zeros(COUNTERS, np.int64)
-        for batch in batches:
+        for batch in _slices(batches):
             for text in batch.column("text").to_pylist():
                 np.add.at(held, _slots(word_hashes(text)), 1)
         slot = np.flatnonzero(held)
@@ -105,7 +110,7 @@ def describe_sets(rows: DataFrame, levels, length: int, percent: int) -> DataFra
     ])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             sizes, prints, prefixes, bitmaps, sketches = [], [], [], [], []
             for text in batch.column("text").to_pylist():
                 words = word_hashes(text)

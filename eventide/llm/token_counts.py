@@ -80,16 +80,16 @@ def count_tokens(
     schema = T.StructType([rows.schema["id"], T.StructField("n_bytes", T.LongType()), T.StructField("n_tokens", T.LongType())])
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = word_encoder(definition.value, len)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                texts = part.column("text").to_pylist()
-                short = encoder.encode([t if len(t) <= chunk else "" for t in texts], sum)
-                tokens = [n if len(t) <= chunk else count_huge(encoder.tokenizer, t, chunk) for n, t in zip(short, texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64())],
-                    names=schema.names)
+        with word_encoder(definition.value, len) as encoder:
+            for batch in batches:
+                for at in range(0, batch.num_rows, 500):
+                    part = batch.slice(at, 500)
+                    texts = part.column("text").to_pylist()
+                    short = encoder.encode([t if len(t) <= chunk else "" for t in texts], sum)
+                    tokens = [n if len(t) <= chunk else count_huge(encoder.tokenizer, t, chunk) for n, t in zip(short, texts)]
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("id"), pa.array([len(t.encode()) for t in texts], pa.int64()), pa.array(tokens, pa.int64())],
+                        names=schema.names)
 
     return rows.mapInArrow(count, schema).select(
         F.col("id").alias(id_col), "n_bytes", "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))

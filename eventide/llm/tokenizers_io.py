@@ -11,9 +11,11 @@ from __future__ import annotations
 import os
 import posixpath
 import sys
+import threading
 import unicodedata
 from array import array
-from functools import lru_cache
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -21,6 +23,7 @@ from pyspark.sql import SparkSession
 # come again are kept; a byte for each of MET_SLOTS hashes tells them.
 MEMO_WORDS = 1_000_000
 MET_SLOTS = 1 << 23
+IDLE_SECONDS = 2.0
 
 # ASCII marks that never belong to the word before them; an apostrophe may.
 _END_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -113,10 +116,31 @@ class WordEncoder:
         return out
 
 
-@lru_cache(maxsize=1)
-def word_encoder(definition: str, of_ids) -> WordEncoder:
-    """The encoder of this Python worker, kept with its words between tasks."""
-    return WordEncoder(definition, of_ids)
+_kept: dict[tuple, WordEncoder] = {}
+_idle: list[threading.Timer] = []
+_lock = threading.Lock()
+
+
+@contextmanager
+def word_encoder(definition: str, of_ids) -> Iterator[WordEncoder]:
+    """The encoder of this Python worker, with the words of its earlier tasks.
+    A worker that does other work for IDLE_SECONDS gives their memory back."""
+    with _lock:
+        for timer in _idle:
+            timer.cancel()
+        _idle.clear()
+        encoder = _kept.pop((definition, of_ids), None)
+        _kept.clear()
+    encoder = encoder or WordEncoder(definition, of_ids)
+    try:
+        yield encoder
+    finally:
+        with _lock:
+            _kept[definition, of_ids] = encoder
+            timer = threading.Timer(IDLE_SECONDS, _kept.clear)
+            timer.daemon = True
+            timer.start()
+            _idle.append(timer)
 
 
 def ids_as_bytes(ids: list[int]) -> bytes:
