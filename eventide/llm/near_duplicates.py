@@ -255,11 +255,12 @@ def _component_of_each(spark: SparkSession, rows: DataFrame, length: int, percen
     distinct = described.filter("size > 0").groupBy("print").agg(
         F.min("id").alias("id"), F.min_by(F.struct("size", "prefix", "bits", "sketch"), "id").alias("s")).select("print", "id", "s.*")
     distinct = workspace.materialize(distinct, spark, "duplicate-distinct")
-    entries = distinct.select("id", "size", F.explode("prefix").alias("key"))
+    # Most prefix shingles occur in one set alone. They go before anything is
+    # added to the entries, which are by far the largest table here.
+    entries = distinct.select("id", F.explode("prefix").alias("key"))
     shared = entries.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).filter("low < high").select("key")
-    entries = distinct.select(
-        "id", "size", F.explode("prefix").alias("key"), *[F.get("sketch", F.lit(i)).alias(w) for i, w in enumerate(_WORDS)])
-    postings = workspace.materialize(entries.join(small_side(spark, shared, "duplicate-keys"), "key"), spark, "duplicate-postings")
+    sketches = distinct.select("id", "size", *[F.get("sketch", F.lit(i)).alias(w) for i, w in enumerate(_WORDS)])
+    postings = workspace.materialize(entries.join(shared, "key").join(sketches, "id"), spark, "duplicate-postings")
 
     # Groups: the same size and the same shared part of the prefix.
     members = postings.groupBy("id", "size", *_WORDS).agg(F.sort_array(F.collect_list("key")).alias("keys"))
