@@ -17,10 +17,10 @@ from eventide import workspace
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
 from eventide.operators import engagement
 from eventide.plans.inputs import METER_TOPIC_TABLE, TOPIC_TABLES, VIEW_TOPIC_TABLE, WEATHER_TOPIC_TABLE, records, table_path
-from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
+from eventide.schemas import METER_SCHEMA, OBSERVATION_SCHEMA, QUARANTINE_SCHEMA, RECORD_ID, RECORD_SCHEMA, VIEW_SCHEMA
 from eventide.sources.landed import drop_table, land_json, read_json, refresh_table, register_table
-from eventide.sources.topics import KafkaConnection, read_topic_stream
-from eventide.streaming import sinks, state
+from eventide.sources.topics import KafkaConnection, kafka_read_options, read_topic_stream
+from eventide.streaming import compaction, hourly, replay, sinks, state
 from eventide.streaming.ingest import ingest, stop_after_batches
 
 # Catalog names of the landed datasets.
@@ -28,6 +28,8 @@ VIEW_TABLE = "view_events"
 METER_TABLE = "energy_readings"
 WEATHER_TABLE = "weather_observations"
 DELIVERED_TABLE = "delivered_records"
+DROPPED_TABLE = "dropped_views"
+REPLAY_QUARANTINE_TABLE = "replay_quarantine"
 
 # Stage boundary used when landing the meter topic in two drops.
 STAGE_BOUNDARY = _dt.datetime(2024, 11, 16, tzinfo=_dt.timezone.utc)
@@ -329,3 +331,51 @@ def latest_weather_per_city(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     table = _or_empty(spark, sinks.read_latest_snapshot(spark, root), stream.schema)
     return table.select(*OBSERVATION_SCHEMA.fieldNames())
+
+
+def hourly_views_watermarked(spark: SparkSession, tables_dir: str, allowed_hours: int = hourly.ALLOWED_HOURS, **source) -> DataFrame:
+    """Views per category and hour of viewing, counted from the stream. Records
+    that come more than ``allowed_hours`` after the end of their hour, or whose
+    time lies that far ahead, are kept in the table ``dropped_views`` instead."""
+    root = workspace.run_folder(spark, "hourly_views_watermarked")
+    views = decode_views(_topic(spark, tables_dir, VIEW_TOPIC_TABLE, **source), keep=(*RECORD_ID, "timestamp"))
+    sinks.await_all(hourly.start_hourly_counts(views, workspace.sub(root, "views"), workspace.sub(root, "checkpoint"), allowed_hours))
+    dropped = workspace.sub(root, "views", hourly.DROPPED)
+    register_table(spark, DROPPED_TABLE, dropped, hourly.judge_times(views).schema, fmt="parquet")
+    return hourly.read_hourly_counts(spark, workspace.sub(root, "views"))
+
+
+def compact_landed_readings(spark: SparkSession, tables_dir: str, boundary: _dt.datetime = STAGE_BOUNDARY) -> DataFrame:
+    """Land the meter topic in two stages and merge its small files by day after
+    each: the second run takes only what the second stage landed."""
+    run = workspace.run_folder(spark, "compact_landed_readings")
+    topic, data, compacted = (workspace.sub(run, p) for p in ("topic", "data", "compacted"))
+    raw = records(spark, tables_dir, METER_TOPIC_TABLE)
+    early = F.coalesce(F.col("timestamp") < F.lit(boundary), F.lit(False))
+    for stage in (early, ~early):
+        raw.filter(stage).write.mode("append").parquet(topic)
+        sinks.await_all(ingest(read_topic_stream(spark, topic, fail_on_data_loss=True), decode_meters, data, workspace.sub(run, "checkpoint")))
+        sinks.await_all(compaction.start_compaction(spark, data, METER_SCHEMA, compacted, workspace.sub(run, "compaction")))
+    return compaction.read_compacted(spark, compacted, METER_SCHEMA)
+
+
+def replay_meter_topic(
+    spark: SparkSession, tables_dir: str, since: _dt.datetime = STAGE_BOUNDARY, destination: str | None = None,
+    target: KafkaConnection | None = None, **source,
+) -> DataFrame:
+    """Publish the meter topic's valid readings from ``since`` on to a new topic,
+    without copies and retries, and return them decoded. Other records go to the
+    table ``replay_quarantine``. ``target`` names the broker of ``destination``."""
+    run = workspace.run_folder(spark, "replay_meter_topic")
+    staged, judged, quarantine = (workspace.sub(run, p) for p in ("staged", "judged", "quarantine"))
+    topic = destination or workspace.sub(run, "replayed_readings")
+    raw = _topic(spark, tables_dir, METER_TOPIC_TABLE, **{"starting_time": since, **source})
+    sinks.await_all(sinks.start_distinct(raw, staged, workspace.sub(run, "staging"), RECORD_ID))
+    replay.without_retries(spark.read.schema(RECORD_SCHEMA).parquet(staged)).select(*RECORD_SCHEMA.fieldNames()).write.parquet(judged)
+    stream = read_topic_stream(spark, judged, max_files_per_trigger=FILES_PER_TRIGGER)
+    sinks.await_all(replay.start_publishing(stream, topic, quarantine, workspace.sub(run, "publishing"), target))
+    register_table(
+        spark, REPLAY_QUARANTINE_TABLE, quarantine, QUARANTINE_SCHEMA, fmt="parquet")
+    if target is not None:
+        return decode_meters(spark.read.format("kafka").options(**kafka_read_options(topic, target)).load())
+    return decode_meters(spark.read.schema(RECORD_SCHEMA).parquet(topic))

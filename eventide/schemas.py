@@ -34,6 +34,9 @@ RECORD_SCHEMA = StructType(
 # Identity of a delivered record: copies of a fetch share these three values.
 RECORD_ID = ("topic", "partition", "offset")
 
+# Records that failed a check, as they came, with the reason.
+QUARANTINE_SCHEMA = StructType([RECORD_SCHEMA[c] for c in ("key", "value", "partition", "offset")] + [StructField("reason", StringType())])
+
 VIEW_SCHEMA = StructType(
     [
         StructField("key", StringType()),

@@ -34,7 +34,15 @@ def _start(writer, checkpoint: str, name: str | None, available_now: bool, proce
     return writer.start()
 
 
-def _finished_versions(spark: SparkSession, root: str, label: str = VERSION) -> list[int]:
+def start_batches(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str | None = None, processing_time: str | None = None,
+) -> StreamingQuery:
+    """Give each micro-batch and its id to ``write``, which may see one again
+    after a failure. Without ``processing_time`` the query ends with its input."""
+    return _start(stream.writeStream.foreachBatch(write), checkpoint, name, True, processing_time)
+
+
+def finished_versions(spark: SparkSession, root: str, label: str = VERSION) -> list[int]:
     """Versions (or batches) under ``root`` whose write finished; only those
     hold the ``_SUCCESS`` file that Spark writes last."""
     marks = spark._jvm.org.apache.hadoop.fs.Path(sub(root, f"{label}=*", "_SUCCESS"))
@@ -76,7 +84,7 @@ def start_snapshots(
 def read_latest_snapshot(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
     """The newest finished version written by :func:`start_snapshots` or
     :func:`start_merge`, or the newest one older than ``before``."""
-    versions = [v for v in _finished_versions(spark, root) if before is None or v < before]
+    versions = [v for v in finished_versions(spark, root) if before is None or v < before]
     return spark.read.parquet(sub(root, f"{VERSION}={max(versions)}")) if versions else None
 
 
@@ -122,14 +130,14 @@ def start_changelog(
 
 def _newest_base(spark: SparkSession, root: str, before: int | None) -> int:
     """Batch up to which a changelog is folded; -1 if it never was."""
-    return max((v for v in _finished_versions(spark, sub(root, BASE)) if before is None or v < before), default=-1)
+    return max((v for v in finished_versions(spark, sub(root, BASE)) if before is None or v < before), default=-1)
 
 
 def fold_changelog(spark: SparkSession, root: str, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
     """The last emitted row of every group in a changelog; None if it is empty.
     With ``before`` only a base older than that batch is used."""
     base, log = _newest_base(spark, root, before), sub(root, CHANGES)
-    later = [sub(log, f"{BATCH}={b}") for b in _finished_versions(spark, log, BATCH) if b > base]
+    later = [sub(log, f"{BATCH}={b}") for b in finished_versions(spark, log, BATCH) if b > base]
     parts = [spark.read.option("basePath", log).parquet(*later)] if later else []
     if base >= 0:
         parts.append(spark.read.parquet(sub(root, BASE, f"{VERSION}={base}")).withColumn(BATCH, F.lit(base)))
