@@ -19,9 +19,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Remembered words per Python worker; about 200 bytes each. Only words that
-# come again are kept; a byte for each of MET_SLOTS hashes tells them.
-MEMO_WORDS = 1_000_000
+# Remembered words per Python worker; about 200 bytes each. Beyond FREE_WORDS
+# only words that come again are kept; a byte for each of MET_SLOTS hashes tells them.
+MEMO_WORDS = 1_400_000
+FREE_WORDS = 800_000
 MET_SLOTS = 1 << 23
 IDLE_SECONDS = 2.0
 
@@ -89,7 +90,11 @@ class WordEncoder:
         return found | {part: value(stem) + value(marks) for part, (stem, marks) in ends.items() if marks}
 
     def remember(self, new: dict[str, object]) -> None:
-        """Keep values of words met before, until the memory is full."""
+        """Keep values of new words, later only of words met before, until the
+        memory is full."""
+        if len(self.memo) + len(new) <= FREE_WORDS:
+            self.memo.update(new)
+            return
         if len(self.memo) + len(new) > MEMO_WORDS:
             return
         met, last = self.met, MET_SLOTS - 1
