@@ -1,4 +1,4 @@
-"""Exact near-duplicate groups: a prefix join on word shingles, hubs first.
+"""Exact near-duplicate groups: a grouped prefix join on word shingles.
 
 Two texts link when the Jaccard similarity of their shingle sets reaches a
 threshold. In any fixed order of shingles, linked sets share one among their
@@ -6,11 +6,13 @@ first few (the prefix). Rare shingles go first, judged by the frequency of
 their rarest word, so passages that many texts share rarely meet.
 
 1. Texts with equal sets collapse into one.
-2. Sets with the same size and the same shared prefix form a group. Members
-   are compared with a few hubs of their group and of each prefix shingle.
-   Comparisons grow with the prefix entries, not with pairs.
-3. Links join sets into components. Only sets of different components that
-   share a prefix shingle are still compared, which makes the result exact.
+2. Sets with the same size and the same shared prefix collapse into a group.
+3. Sets are compared with a few hubs of their group and of each prefix shingle,
+   and links join them into components. This settles large clusters with a
+   fixed number of comparisons a set, where pairs would grow with the square.
+4. Groups that share a prefix shingle and still span components are paired.
+   Sizes, and bits that all members of a group agree on, rule out most pairs.
+   Only the others expand to their members, which makes the result exact.
 
 Before full sets are compared, sizes and parity bitmaps rule out most pairs: a
 bit differs only if the sets do, so many differing bits prove a low similarity.
@@ -184,6 +186,37 @@ def _meet_hubs(lists: DataFrame, percent: int) -> DataFrame:
     return met.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
 
 
+def _unsettled_pairs(spark: SparkSession, postings: DataFrame, members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of sets in different components that may link.
+
+    ``members`` names the group of each set in ``key``. A group has one entry for
+    each shingle of its prefix, however many members it has. Groups are paired
+    over these, filtered, and only then expanded.
+    """
+    placed = members.withColumnRenamed("key", "group").join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    placed = workspace.materialize(placed, spark, "duplicate-placed")
+    groups = placed.groupBy("group").agg(
+        F.min("id").alias("id"), F.min("component").alias("low"), F.max("component").alias("high"), F.min("size").alias("size"),
+        *[F.bit_and(w).alias(f"all_{w}") for w in _WORDS], *[F.bit_or(w).alias(f"any_{w}") for w in _WORDS])
+    groups = workspace.materialize(groups, spark, "duplicate-groups-left")
+    entries = postings.select("id", "key").join(groups.select("id", "group", "low", "high"), "id")
+    open_keys = entries.groupBy("key").agg(F.min("low").alias("low"), F.max("high").alias("high")).filter("low < high").select("key")
+    left = entries.select("id", "key").join(open_keys, "key", "left_semi").join(groups, "id")
+    left = workspace.materialize(left, spark, "duplicate-open")
+
+    x, y = left.alias("x"), left.alias("y")
+    differing = sum(F.bit_count(F.expr(f"(x.all_{w} & ~y.any_{w}) | (y.all_{w} & ~x.any_{w})")) for w in _WORDS)
+    pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") >= F.col("y.group"))
+                   & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high"))
+                   & (differing <= _slack(F.col("x.size"), F.col("y.size"), percent)))
+    pairs = pairs.select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
+    x, y = placed.alias("x"), placed.alias("y")
+    expanded = pairs.join(x, F.col("g") == F.col("x.group")).join(
+        y, (F.col("h") == F.col("y.group")) & (F.col("x.component") != F.col("y.component"))
+        & ((F.col("g") != F.col("h")) | (F.col("x.id") > F.col("y.id"))) & _may_link("x", "y", percent))
+    return expanded.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+
+
 def _likely_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Distinct pairs (a, b) that the full bitmaps leave open, with the number
     of differing bits."""
@@ -239,7 +272,7 @@ def find_duplicates(
     shingles of ``length`` words; a shorter text is one shingle. The component
     is the smallest id that links reach. Null and wordless texts have no
     shingles and no links. Ids must be integers and belong to one text each;
-    repeated rows each give a row. Other columns are ignored.
+    repeated rows each give a row. Rows without an id link only to equal sets. Other columns are ignored.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     with workspace.scratch_tables(spark) as keep:
@@ -272,14 +305,7 @@ def _component_of_each(spark: SparkSession, rows: DataFrame, length: int, percen
     links = workspace.materialize(verify_links(rows, likely, spark, length, percent), spark, "duplicate-links")
     found = connected_components(spark, links)
 
-    # What is left: sets of different components that share a prefix shingle.
-    placed = postings.join(found, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_keys = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = workspace.materialize(placed.join(open_keys.select("key"), "key", "left_semi"), spark, "duplicate-open")
-    x, y = left.alias("x"), left.alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.id") > F.col("y.id"))
-                  & (F.col("x.component") != F.col("y.component")) & _may_link("x", "y", percent))
-    rest = _likely_pairs(rest.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")), sets, percent).select("a", "b")
+    rest = _likely_pairs(_unsettled_pairs(spark, postings, members, found, percent), sets, percent).select("a", "b")
     more = verify_links(rows, rest, spark, length, percent)
     found = connected_components(spark, found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
 
