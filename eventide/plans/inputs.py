@@ -19,6 +19,8 @@ ANALYSIS_CITY = "Mirapur Bharatvar"
 ANALYSIS_METER = "31000007"
 ANALYSIS_DAY = "2024-11-06"
 RUN_DATE = "2024-12-01"
+# First day (UTC) of the week whose usage is forecast.
+FORECAST_WEEK = "2024-11-24"
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
 SAMPLE_TRAIN_SHARE = 0.8

@@ -8,17 +8,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import workspace
-from eventide.functions.time import utc_midnight
-from eventide.operators import energy, model
-from eventide.operators.relational import ascending_nulls_first, value_at_position
-from eventide.plans.energy import city_pairs
-from eventide.plans.inputs import ANALYSIS_CITY, RUN_DATE, SAMPLE_TRAIN_SHARE, SPLIT_SEED, TRAIN_SHARE
+from eventide.functions.decode import decode_weather
+from eventide.functions.time import day_bounds, utc_midnight
+from eventide.operators import energy, forecast, model
+from eventide.operators.relational import ascending_nulls_first, distinct_records, value_at_position
+from eventide.plans.energy import city_pairs, delivered_readings
+from eventide.plans.inputs import (
+    ANALYSIS_CITY, FORECAST_WEEK, RUN_DATE, SAMPLE_TRAIN_SHARE, SPLIT_SEED, TRAIN_SHARE, WEATHER_TOPIC_TABLE, records,
+)
 from eventide.plans.records import meters, observations
 from eventide.plans.sizing import checked_side
-from eventide.schemas import PAIR_COLUMNS
+from eventide.schemas import PAIR_COLUMNS, RECORD_ID
 from eventide.sources.landed import keep_table
 
 SAMPLE_SIZES_TABLE = "sample_meter_sizes"
+FORECAST_QUALITY_TABLE = "usage_forecast_quality"
 
 log = logging.getLogger("eventide")
 
@@ -174,3 +178,35 @@ def sample_meter_features(
         spark, SAMPLE_SIZES_TABLE, model.split_sizes(out), workspace.sub(workspace.run_folder(spark, "sample_meter_sizes"), "sizes")
     )
     return out
+
+
+def forecast_city_usage(spark: SparkSession, tables_dir: str, week: str = FORECAST_WEEK, save_to: str | None = None) -> DataFrame:
+    """Forecast each city's hourly usage for the seven days from ``week`` and
+    set it beside what was measured.
+
+    Only readings before the week are learned from; its weather is used. The
+    city levels and the model are kept under ``save_to`` (a fresh folder by
+    default) for later weeks, and r2 and mse over the week in the table
+    ``usage_forecast_quality``. Without earlier readings there is nothing to
+    learn, and every forecast is 0.
+    """
+    first = day_bounds(week)[0] // 3600
+    readings = distinct_records(delivered_readings(spark, tables_dir), [*RECORD_ID, "time", "usage", "location"])
+    weather = decode_weather(records(spark, tables_dir, WEATHER_TOPIC_TABLE), keep=RECORD_ID)
+    weather = distinct_records(weather, [*RECORD_ID, "name", "localtime_epoch", *forecast.WEATHER])
+    hours = workspace.materialize(forecast.city_hours(readings, weather), spark, "forecast-hours")
+    past, ahead = hours.filter(F.col("hour") < first), hours.filter(F.col("hour").between(first, first + 7 * 24 - 1))
+
+    folder = save_to or workspace.run_folder(spark, "usage_forecast")
+    levels_path = workspace.sub(folder, "levels")
+    forecast.city_levels(past).write.mode("overwrite").parquet(levels_path)
+    levels = spark.read.parquet(levels_path)
+    if levels.isEmpty():
+        return ahead.select("city", F.timestamp_seconds(F.col("hour") * 3600).alias("hour_start"),
+                            F.col("usage").alias("actual_usage"), F.lit(0.0).alias("predicted_usage"))
+    fitted = forecast.fit_forecast(past, levels)
+    fitted.write().overwrite().save(workspace.sub(folder, "model"))
+    result = workspace.materialize(forecast.forecast(fitted, levels, ahead), spark, "usage-forecast")
+    quality = model.regression_metrics(result, "actual_usage", "predicted_usage")
+    keep_table(spark, FORECAST_QUALITY_TABLE, quality, workspace.sub(workspace.run_folder(spark, "usage_forecast_quality"), "quality"))
+    return result

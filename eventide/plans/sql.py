@@ -320,3 +320,20 @@ SELECT key, DATE '1970-01-01' + CAST(floor(slot * 900 / 86400) AS INTEGER) AS da
        96 - count(*) AS missing_slots, CAST(sum(n) - count(*) AS BIGINT) AS extra_readings
 FROM slots GROUP BY key, day
 """
+
+RECOMMEND_CATEGORIES_SQL = f"""
+WITH likes AS (
+    SELECT DISTINCT key, lower(regexp_replace(category, '^\\s+|\\s+$', '', 'g')) AS category
+    FROM ({DECODED_VIEWS}) WHERE liked = 1 AND key IS NOT NULL AND regexp_matches(category, '\\S')
+), shared AS (
+    SELECT a.category AS liked, b.category AS other, count(*) AS viewers
+    FROM likes a JOIN likes b ON a.key = b.key AND a.category <> b.category GROUP BY ALL
+), scores AS (
+    SELECT key, other AS category, sum(viewers) AS score
+    FROM likes JOIN shared ON category = liked GROUP BY ALL
+)
+SELECT key, CAST(row_number() OVER (PARTITION BY key ORDER BY score DESC, category) AS INTEGER) AS rank,
+       category, CAST(score AS BIGINT) AS score
+FROM scores ANTI JOIN likes USING (key, category)
+QUALIFY rank <= 3
+"""
