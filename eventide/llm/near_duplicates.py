@@ -174,6 +174,13 @@ def _may_link(a: str, b: str, percent: int) -> Column:
     return differing <= _slack(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
 
 
+def _groups_may_link(a: str, b: str, percent: int) -> Column:
+    """True unless sizes, or bits that all members of each group agree on,
+    prove that no member of one links to a member of the other."""
+    differing = sum(F.bit_count(F.expr(f"({a}.all_{w} & ~{b}.any_{w}) | ({b}.all_{w} & ~{a}.any_{w})")) for w in _WORDS)
+    return differing <= _slack(F.col(f"{a}.size"), F.col(f"{b}.size"), percent)
+
+
 def _meet_hubs(lists: DataFrame, percent: int) -> DataFrame:
     """Pairs (a, b) of each row a with the hubs b of its key that may link to
     it. Hubs are drawn by hash; a cluster has several, so sets near its middle
@@ -205,13 +212,17 @@ def _unsettled_pairs(spark: SparkSession, postings: DataFrame, members: DataFram
     left = workspace.materialize(left, spark, "duplicate-open")
 
     x, y = left.alias("x"), left.alias("y")
-    differing = sum(F.bit_count(F.expr(f"(x.all_{w} & ~y.any_{w}) | (y.all_{w} & ~x.any_{w})")) for w in _WORDS)
     pairs = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.group") >= F.col("y.group"))
-                   & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high"))
-                   & (differing <= _slack(F.col("x.size"), F.col("y.size"), percent)))
+                   & (F.least("x.low", "y.low") < F.greatest("x.high", "y.high")) & _groups_may_link("x", "y", percent))
     pairs = pairs.select(F.col("x.group").alias("g"), F.col("y.group").alias("h")).distinct()
-    x, y = placed.alias("x"), placed.alias("y")
-    expanded = pairs.join(x, F.col("g") == F.col("x.group")).join(
+
+    # A member goes on only if it may link to some member of the other group.
+    single = placed.select("*", *[F.col(w).alias(f"{kind}_{w}") for w in _WORDS for kind in ("all", "any")]).alias("x")
+    facing = pairs.join(groups.alias("y"), F.col("h") == F.col("y.group")).join(
+        single, (F.col("g") == F.col("x.group")) & _groups_may_link("x", "y", percent)
+        & ((F.col("y.low") < F.col("y.high")) | (F.col("x.component") != F.col("y.low"))))
+    x, y = facing.select("g", "h", "x.id", "x.size", "x.component", *[f"x.{w}" for w in _WORDS]).alias("x"), placed.alias("y")
+    expanded = x.join(
         y, (F.col("h") == F.col("y.group")) & (F.col("x.component") != F.col("y.component"))
         & ((F.col("g") != F.col("h")) | (F.col("x.id") > F.col("y.id"))) & _may_link("x", "y", percent))
     return expanded.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
