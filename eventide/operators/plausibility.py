@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventide.operators.sweep import ranked, store_in_ranges
@@ -28,6 +28,14 @@ def median_usage(readings: DataFrame) -> DataFrame:
 def implausible_readings(readings: DataFrame, medians: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
     """Readings below zero, or otherwise more than ``factor`` times the median
     of their meter."""
-    reason = F.when(F.col("usage") < 0, "negative").when(F.col("usage") > factor * F.col("median_usage"), "spike")
-    return readings.join(medians, "key").withColumn("reason", reason).filter("reason IS NOT NULL").select(
+    return readings.join(medians, "key").withColumn("reason", _reason(factor)).filter("reason IS NOT NULL").select(
         *RECORD_ID, "key", "time", "usage", "location", "median_usage", "reason")
+
+
+def plausible_readings(readings: DataFrame, medians: DataFrame, factor: float = SPIKE_FACTOR) -> DataFrame:
+    """All other readings."""
+    return readings.join(medians, "key").filter(_reason(factor).isNull()).select(*readings.columns)
+
+
+def _reason(factor: float) -> Column:
+    return F.when(F.col("usage") < 0, "negative").when(F.col("usage") > factor * F.col("median_usage"), "spike")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventide import workspace
 from eventide.functions.decode import decode_meters, decode_weather
-from eventide.functions.time import DEFAULT_TIME_PATTERN, format_epoch, utc_midnight
-from eventide.operators import asof, energy, plausibility
+from eventide.functions.time import DEFAULT_TIME_PATTERN, day_bounds, format_epoch, utc_midnight
+from eventide.operators import asof, energy, plausibility, series
 from eventide.operators.relational import (
     ascending_nulls_first,
     distinct_records,
@@ -26,12 +28,14 @@ from eventide.plans.inputs import (
     METER_TOPIC_TABLE,
     PREVIEW_ROWS,
     RUN_DATE,
+    SERIES_DAYS,
     WEATHER_TOPIC_TABLE,
     records,
 )
 from eventide.plans.records import meters, observations
 from eventide.plans.sizing import checked_side
 from eventide.schemas import OBSERVATION_FIELDS, RECORD_ID
+from eventide.streaming import restatement
 
 # Distinct observed seconds are 8-byte values; a few million stay small.
 OBSERVED_SECONDS_BROADCAST_ROWS = 4_000_000
@@ -252,7 +256,38 @@ def usage_with_latest_weather(spark: SparkSession, tables_dir: str) -> DataFrame
 def implausible_readings(spark: SparkSession, tables_dir: str, factor: float = plausibility.SPIKE_FACTOR) -> DataFrame:
     """Readings that are negative or more than ``factor`` times the usual level
     of their meter. Each delivered reading is judged once."""
+    return plausibility.implausible_readings(*readings_with_medians(spark, tables_dir), factor)
+
+
+def readings_with_medians(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Delivered readings with a key and usage, once each, and the median usage
+    of every meter."""
     once = _once(delivered_readings(spark, tables_dir), [*RECORD_ID, "key", "time", "usage", "location"])
     usable = workspace.materialize(once.filter("key IS NOT NULL AND usage IS NOT NULL"), spark, "implausible-readings")
     medians, small = checked_side(spark, plausibility.median_usage(usable), "usage-medians")
-    return plausibility.implausible_readings(usable, F.broadcast(medians) if small else medians, factor)
+    return usable, F.broadcast(medians) if small else medians
+
+
+def regular_meter_series(spark: SparkSession, tables_dir: str, first: str = SERIES_DAYS[0], end: str = SERIES_DAYS[1]) -> DataFrame:
+    """Every meter's usage in even 15-minute slots from the day ``first`` up to
+    midnight at the start of ``end``, with gaps filled along straight lines."""
+    once = _once(delivered_readings(spark, tables_dir), [*RECORD_ID, "key", "time", "usage"])
+    return series.regular_series(once, day_bounds(first)[0], day_bounds(end)[0])
+
+
+def restate_daily_usage(spark: SparkSession, tables_dir: str, root: str | None = None, through: str | None = None) -> DataFrame:
+    """Every published version of each meter's daily usage, after all nights up to
+    ``through`` (by default, until every record is seen).
+
+    With the ``root`` of earlier runs only the nights since then are worked
+    through.
+    """
+    root = root or workspace.sub(workspace.run_folder(spark, "restate_daily_usage"), "versions")
+    raw = records(spark, tables_dir, METER_TOPIC_TABLE)
+    if through is None:
+        newest = raw.agg(F.max(F.unix_seconds("timestamp"))).first()[0]
+        if newest is None:
+            return restatement.read_daily_usage(spark, root)
+        through = dt.date(1970, 1, 1) + dt.timedelta(days=newest // 86400 + 1)
+    restatement.publish_daily_usage(decode_meters(raw, keep=(*RECORD_ID, "timestamp")), root, through)
+    return restatement.read_daily_usage(spark, root)

@@ -21,6 +21,8 @@ ANALYSIS_DAY = "2024-11-06"
 RUN_DATE = "2024-12-01"
 # First day (UTC) of the week whose usage is forecast.
 FORECAST_WEEK = "2024-11-24"
+# First day of the even meter series and the day after its last.
+SERIES_DAYS = ("2024-11-01", "2024-12-01")
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.7
 SAMPLE_TRAIN_SHARE = 0.8

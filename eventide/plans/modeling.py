@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from eventide import workspace
 from eventide.functions.decode import decode_weather
 from eventide.functions.time import day_bounds, utc_midnight
-from eventide.operators import energy, forecast, model
+from eventide.operators import day_shapes, energy, forecast, model, plausibility
 from eventide.operators.relational import ascending_nulls_first, distinct_records, value_at_position
-from eventide.plans.energy import city_pairs, delivered_readings
+from eventide.plans.energy import city_pairs, delivered_readings, readings_with_medians
 from eventide.plans.inputs import (
     ANALYSIS_CITY, FORECAST_WEEK, RUN_DATE, SAMPLE_TRAIN_SHARE, SPLIT_SEED, TRAIN_SHARE, WEATHER_TOPIC_TABLE, records,
 )
@@ -210,3 +210,10 @@ def forecast_city_usage(spark: SparkSession, tables_dir: str, week: str = FORECA
     quality = model.regression_metrics(result, "actual_usage", "predicted_usage")
     keep_table(spark, FORECAST_QUALITY_TABLE, quality, workspace.sub(workspace.run_folder(spark, "usage_forecast_quality"), "quality"))
     return result
+
+
+def group_meters_by_day_shape(spark: SparkSession, tables_dir: str, groups: int = day_shapes.GROUPS) -> DataFrame:
+    """Meters grouped by the hours of the day at which they use most. Implausible
+    readings are left out."""
+    profiles = day_shapes.day_profiles(plausibility.plausible_readings(*readings_with_medians(spark, tables_dir)))
+    return day_shapes.group_profiles(workspace.materialize(profiles, spark, "day-profiles"), groups)
