@@ -28,7 +28,10 @@ TOP = 5
 # Queries of a block, on average. A block is broadcast with its cutoffs: 4,096
 # queries of 1,000 components take about 33 MB.
 QUERY_BLOCK = 4_096
+# Rows that meet a block at once, and the most scores that they may have with it:
+# each of the few arrays of scores then takes 16 MB.
 _ROWS = 2_048
+_CELLS = 1 << 21
 _SCORES = "query_id long, vec_id long, score long"
 
 
@@ -80,10 +83,11 @@ def _search(rows: DataFrame, block, k: int, cutoffs=None) -> DataFrame:
         ids, queries = block.value
         width = queries.shape[1]
         half = width // 2
+        step = max(1, min(_ROWS, _CELLS // len(ids)))
         held = [np.zeros(0, np.int64)] * 3
         for batch in batches:
-            for at in range(0, batch.num_rows, _ROWS):
-                part = batch.slice(at, _ROWS)
+            for at in range(0, batch.num_rows, step):
+                part = batch.slice(at, step)
                 vec, x = np.asarray(part.column("id"), np.int64), _matrix(part.column("vector"), width)
                 left, right = _products(queries[:, :half], x[:, :half]), _products(queries[:, half:], x[:, half:])
                 own = ids[:, None] == vec[None, :]
