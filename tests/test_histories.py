@@ -13,8 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventide.functions.decode import decode_meters, decode_views, decode_weather
-from eventide.operators import delivery
-from eventide.operators.sweep import RANGE, store_in_ranges
+from eventide.operators import delivery, sweep
+from eventide.operators.sweep import RANGE, range_per_task, store_in_ranges
 from eventide.plans import energy, engagement, records
 from eventide.schemas import RECORD_ID, RECORD_SCHEMA
 from eventide.sources.topics import read_records
@@ -50,6 +50,23 @@ def test_a_large_key_spans_ranges(spark, many_ranges):
     assert stored.filter("key = 'hot'").select(RANGE).distinct().count() >= 6 and max(sizes) < 1000
 
 
+def test_larger_tables_get_more_ranges_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sweep, "TASK_ROWS", 100)
+    rows = spark.range(4000).select(F.lit("hot").alias("key"), "id")
+    stored = store_in_ranges(rows, "key", ["id"], "ranges-test")
+    placed = range_per_task(stored).groupBy(F.spark_partition_id().alias("task"), RANGE).count().collect()
+    assert len(placed) == len({r["task"] for r in placed}) == len({r[RANGE] for r in placed}) >= 35
+    assert sum(r["count"] for r in placed) == 4000 and max(r["count"] for r in placed) < 300
+
+
+def test_windows_in_ranges_need_no_further_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(sweep, "TASK_ROWS", 100)
+    stored = store_in_ranges(spark.range(1000).select(F.lit("hot").alias("key"), "id"), "key", ["id"], "ranges-test")
+    numbered = range_per_task(stored).withColumn("n", F.row_number().over(sweep.within_range("key", ["id"])))
+    plan = numbered.groupBy(RANGE, "key").agg(F.max("n"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
 @pytest.mark.parametrize("tables", [SF01, ODD])
 def test_latest_weather_equals_a_search_per_reading(spark, tables, many_ranges):
     seen = defaultdict(list)
@@ -120,6 +137,13 @@ def test_implausible_readings_against_statistics(spark, tables, many_ranges):
     assert expected and len(found) == len(expected) and {tuple(r) for r in found} == expected
 
 
+@pytest.mark.parametrize("check", [
+    test_latest_weather_equals_a_search_per_reading, test_sessions_equal_a_walk_per_viewer, test_implausible_readings_against_statistics])
+def test_histories_larger_than_a_task(spark, monkeypatch, many_ranges, check):
+    monkeypatch.setattr(sweep, "TASK_ROWS", 1000)
+    check(spark, SF01, many_ranges)
+
+
 def test_losses_that_span_blocks(spark):
     # Blocks of four offsets: a loss inside one, one over two whole blocks, copies, and a partition of one record.
     offsets = {("t", 0): [5, 6, 6, 9, 11], ("t", 1): [0, 1, 2, 3, 16, 17, 17, 17, 23, 24], ("T", 0): [7], (None, 0): [1, 3]}
