@@ -144,6 +144,11 @@ def test_histories_larger_than_a_task(spark, monkeypatch, many_ranges, check):
     check(spark, SF01, many_ranges)
 
 
+def test_a_session_larger_than_a_task(spark, monkeypatch, many_ranges, tmp_path):
+    monkeypatch.setattr(sweep, "TASK_ROWS", 100)
+    test_a_session_that_crosses_ranges_stays_whole(spark, tmp_path, many_ranges)
+
+
 def test_losses_that_span_blocks(spark):
     # Blocks of four offsets: a loss inside one, one over two whole blocks, copies, and a partition of one record.
     offsets = {("t", 0): [5, 6, 6, 9, 11], ("t", 1): [0, 1, 2, 3, 16, 17, 17, 17, 23, 24], ("T", 0): [7], (None, 0): [1, 3]}
