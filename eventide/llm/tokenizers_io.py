@@ -1,7 +1,7 @@
 """Fast exact use of a tokenizer from the tokenizers library inside tasks.
 
 Tokenizers that split text before merging never join a word with the space or
-line break in front of the next one. A text can therefore be cut before single
+line break in front of the next one. A text can therefore be cut before runs of
 spaces and line breaks and the parts encoded on their own. Words repeat, so
 their ids are remembered; a text that cannot be cut this way is encoded whole.
 """
@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import os
 import posixpath
-import sys
 import threading
 import unicodedata
-from array import array
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 # Remembered words per Python worker; about 200 bytes each. Beyond FREE_WORDS
@@ -25,6 +26,8 @@ MEMO_WORDS = 1_400_000
 FREE_WORDS = 800_000
 MET_SLOTS = 1 << 23
 IDLE_SECONDS = 2.0
+# New words in one call of the tokenizer.
+_JOINT_WORDS = 100
 
 # ASCII marks that never belong to the word before them; an apostrophe may.
 _END_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
@@ -58,7 +61,11 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        added = self.tokenizer.get_added_tokens_decoder()
+        self.special = [t.content for t in added.values()]
+        # A token that is read anywhere and takes nothing from the text around it.
+        plain = (i for i, t in added.items() if not (t.lstrip or t.rstrip or t.single_word or t.normalized))
+        self.between = next(plain, None)
         self.of_ids = of_ids
         self.memo: dict[str, object] = {}
         self.met = bytearray(MET_SLOTS)
@@ -66,28 +73,40 @@ class WordEncoder:
     def whole(self, text: str):
         return self.of_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def parts(self, text: str) -> list[str]:
-        """Parts of a text, each but the first with its leading space or line
-        break; one part if the text holds a special string."""
-        if "\0" in text or any(x in text for x in self.special):
-            return [text + " "]  # what ends in a space never stands alone
-        return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-
-    def learn(self, parts: set[str]) -> dict[str, object]:
+    def values_of(self, words: list[str]) -> list:
+        """Values of words that hold no special string, each as if encoded on
+        its own. Many are encoded at a time, with a special token after each."""
+        encode = lambda texts: [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if words and self.between is not None:
+            token = self.tokenizer.id_to_token(self.between)
+            joint = encode([token.join(words[i : i + _JOINT_WORDS]) + token for i in range(0, len(words), _JOINT_WORDS)])
+            ids = np.concatenate([np.array(x, "<u4") for x in joint])
+            ends = np.flatnonzero(ids == self.between).tolist()
+            if len(ends) == len(words):
+                return [self.of_ids(ids[a:b]) for a, b in zip([0, *(e + 1 for e in ends)], ends)]
+        return [self.of_ids(x) for x in encode(words)]
+
+    def learn(self, parts: list[str]) -> dict[str, object]:
         """Values of new parts, without those that must not stand alone. Marks
         that end a word are split from it, so each word is encoded once."""
-        ends: dict[str, tuple[str, str]] = {}
+        memo, todo, ends = self.memo, {}, {}
         for part in parts:
-            word = part[1:] if part[:1] in (" ", "\n") else part
-            if word and _solid(word[0]) and _solid(word[-1]):
+            word = part.lstrip(" \n")
+            # Only the start or end of a text leaves a part without a word.
+            if not word or word.isalnum():
+                todo[part] = None
+            elif _solid(word[0]) and _solid(word[-1]):
                 stem = part.rstrip(_END_MARKS)
                 # Lower-casing may end a letter in a combining mark, which joins the marks after it.
-                ends[part] = (stem, part[len(stem):]) if stem[-1:].lower()[-1:].isalnum() else (part, "")
-        todo = list({x for pair in ends.values() for x in pair if x and x not in self.memo})
-        encoded = self.tokenizer.encode_batch_fast(todo, add_special_tokens=False)
-        found = {x: self.of_ids(e.ids) for x, e in zip(todo, encoded)}
-        value = lambda x: found[x] if x in found else self.memo[x]
-        return found | {part: value(stem) + value(marks) for part, (stem, marks) in ends.items() if marks}
+                if len(stem) < len(part) and stem[-1:].lower()[-1:].isalnum():
+                    ends[part] = stem, part[len(stem):]
+                else:
+                    todo[part] = None
+        todo.update((x, None) for pair in ends.values() for x in pair if x not in memo)
+        found = dict(zip(todo, self.values_of(list(todo))))
+        value = lambda x: found[x] if x in found else memo[x]
+        found.update([(part, value(stem) + value(marks)) for part, (stem, marks) in ends.items()])
+        return found
 
     def remember(self, new: dict[str, object]) -> None:
         """Keep values of new words, later only of words met before, until the
@@ -106,18 +125,29 @@ class WordEncoder:
                 met[slot] = 1
 
     def encode(self, texts: list[str], join) -> list:
-        """``join`` of the values of each text's parts."""
-        cut = [self.parts(t) for t in texts]
-        values = [list(map(self.memo.get, parts)) for parts in cut]
-        gaps = [[i for i, v in enumerate(vs) if v is None] for vs in values]
-        new = self.learn({parts[i] for parts, at in zip(cut, gaps) for i in at})
+        """``join`` of the values of each text's parts: what stands between the
+        starts of its runs of spaces and line breaks."""
+        cut = ["" if "\0" in t or any(x in t for x in self.special) else t for t in texts]
+        column = pa.array(cut, pa.large_string())
+        for found, put in ((" ", "\0 "), ("\n", "\0\n"), (" \0", " "), ("\n\0", "\n")):
+            column = pc.replace_substring(column, found, put)
+        parts = pc.split_pattern(column, "\0")
+        coded = parts.flatten().dictionary_encode()
+        different = pa.ListArray.from_arrays(pa.array([0, len(coded.dictionary)], pa.int32()), coded.dictionary)
+        words = pc.binary_join(different, pa.scalar("\0", pa.large_string()))[0].as_py().split("\0")
+        values = list(map(self.memo.get, words))
+        gaps = [i for i, value in enumerate(values) if value is None]
+        new = self.learn([words[i] for i in gaps])
         self.remember(new)
+        for i in gaps:
+            values[i] = new.get(words[i])
+        known = np.array(values, object)
+        codes, ends = np.asarray(coded.indices), np.cumsum(pc.list_value_length(parts)).tolist()
         out = []
-        for text, parts, vs, at in zip(texts, cut, values, gaps):
-            for i in at:
-                vs[i] = new.get(parts[i])
-            alone = all(vs[i] is not None for i in at)
-            out.append(join(vs if alone else [self.whole(text)]))
+        for text, kept, a, b in zip(texts, cut, [0, *ends], ends):
+            found = known[codes[a:b]].tolist()
+            alone = len(kept) == len(text) and None not in found
+            out.append(join(found if alone else [self.whole(text)]))
         return out
 
 
@@ -148,6 +178,6 @@ def word_encoder(definition: str, of_ids) -> Iterator[WordEncoder]:
             _idle.append(timer)
 
 
-def ids_as_bytes(ids: list[int]) -> bytes:
+def ids_as_bytes(ids) -> bytes:
     """Ids as little-endian unsigned 32-bit integers."""
-    return array("I", ids).tobytes() if sys.byteorder == "little" else b"".join(i.to_bytes(4, "little") for i in ids)
+    return np.asarray(ids, "<u4").tobytes()
