@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -52,11 +53,12 @@ def leaf_budgets(
     budget left by those before it would overfill it.
     """
     tree = leaves.withColumn("capacity", F.col("tokens") * F.lit(max_epochs)).withColumn("budget", F.lit(float(budget)))
-    schema = ", ".join(f"{c} string" for c in levels) + ", weight double"
+    # An Arrow table reaches Spark without Python workers, which would keep their memory.
+    schema = pa.schema([*[(c, pa.string()) for c in levels], ("weight", pa.float64())])
     for depth in range(1, len(levels) + 1):
         path, parent = list(levels[:depth]), list(levels[: depth - 1])
-        named = [(*p, *[None] * (len(levels) - depth), float(w)) for p, w in weights if len(p) == depth]
-        given = spark.createDataFrame(named, schema).select(*path, "weight")
+        named = [{**dict(zip(path, p)), "weight": float(w)} for p, w in weights if len(p) == depth]
+        given = spark.createDataFrame(pa.Table.from_pylist(named, schema)).select(*path, "weight")
         nodes = tree.groupBy(*path).agg(F.sum("capacity").alias("capacity"), F.first("budget").alias("budget"))
         same = [nodes[c].eqNullSafe(given[c]) for c in path]
         nodes = nodes.join(F.broadcast(given), same, "left").select(

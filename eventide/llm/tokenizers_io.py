@@ -159,7 +159,9 @@ _lock = threading.Lock()
 @contextmanager
 def word_encoder(definition: str, of_ids) -> Iterator[WordEncoder]:
     """The encoder of this Python worker, with the words of its earlier tasks.
-    A worker that does other work for IDLE_SECONDS gives their memory back."""
+    A worker that does other work for IDLE_SECONDS gives their memory back.
+    What Arrow set aside for cutting texts goes back after every task: only the
+    thread that used it can free it, and the worker may never encode again."""
     with _lock:
         for timer in _idle:
             timer.cancel()
@@ -170,6 +172,7 @@ def word_encoder(definition: str, of_ids) -> Iterator[WordEncoder]:
     try:
         yield encoder
     finally:
+        pa.default_memory_pool().release_unused()
         with _lock:
             _kept[definition, of_ids] = encoder
             timer = threading.Timer(IDLE_SECONDS, _kept.clear)
